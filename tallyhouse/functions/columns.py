@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -22,6 +23,11 @@ def named(expressions: Mapping[str, Column]) -> list[Column]:
     return [expression.alias(name) for name, expression in expressions.items()]
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested list or map as a single literal of the given type."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def sum_if(condition: Column, value: ColumnOrName) -> Column:
     """Aggregate: the sum over the rows that meet the condition; null without values."""
     return F.sum(F.when(condition, as_column(value)))

@@ -1,22 +1,20 @@
 """Customer months whose figures move together in a way that they normally do not.
 
-A balance that jumps when a product is added is ordinary. The same jump without a new product, or volumes that
-rise in one source and fall in the other, point to a faulty load. The model is the mean and covariance of all
-monthly movements, and a month's score is its Mahalanobis distance from that mean.
+A balance that jumps when a product is added is ordinary. The same jump without a new product, or volume that
+rises in one source and falls in the other, points to a faulty load. So months are sorted into nine situations,
+by whether deposit and credit products were dropped, kept or added. The model learns the mean and covariance
+of the movements in each situation, and a month scores by its Mahalanobis distance within its own.
 """
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import add_all
+from tallyhouse.functions.columns import add_all, constant
 from tallyhouse.functions.dates import end_of_month, month_index
 from tallyhouse.functions.money import cents
-from tallyhouse.models.regression import LinearModel
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.operators.series import MONTH
 from tallyhouse.plans.accounts import LABELS, PERIOD, category_totals, is_category, read_accounts, with_customer
@@ -24,19 +22,24 @@ from tallyhouse.plans.ledger import read_volumes
 from tallyhouse.plans.volumes.monthly import monthly_volumes
 from tallyhouse.sources.workspace import materialize
 
-# Each figure, and the size below which its changes hardly count: 1,000 dollars in cents, or one product.
-FIGURES = {"dep_bal": 100_000, "crd_bal": 100_000, "txn_vol": 100_000, "volume": 100_000, "dep_prd": 1, "crd_prd": 1}
+FIGURES = ("dep_bal", "crd_bal", "txn_vol", "volume")
 MOVES = [f"{figure}_move" for figure in FIGURES]
+SITUATIONS = 9
+
+# Changes among amounts below a thousand dollars hardly count.
+_SMALL_AMOUNT_CENTS = 100_000
 
-# Keeps the covariance invertible when a figure never moves, or two always move alike.
-_VARIANCE_FLOOR = 1e-4
+# Every situation starts as if it had seen this many months of wide, unrelated moves. That keeps a rare one
+# from raising alarms, and every covariance invertible.
+_PRIOR_MONTHS = 2
+_PRIOR_VARIANCE = 0.25
 
 
 def monthly_movements(accounts: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Per customer month after its first: each figure's change since the last report, from -1 to 1.
+    """Per customer month after its first: its ``situation``, and each figure's move on a scale from -1 to 1.
 
-    A change is measured against the sum of both months' sizes, so it exists for zero and negative figures
-    too. Incoming ``volume`` that is not reported in both months has not moved.
+    A move is measured from the closer of the last two reports, so the return from a one-month fault is not a
+    second one. Incoming ``volume`` that is not reported has not moved.
     """
     monthly = (
         with_customer(accounts)
@@ -44,51 +47,66 @@ def monthly_movements(accounts: DataFrame, volumes: DataFrame) -> DataFrame:
         .agg(
             *category_totals(),
             F.zeroifnull(F.sum(cents("txn_vol"))).alias("txn_vol"),
-            *(F.size(F.collect_set(F.when(is_category(k), F.col("prod_id")))).alias(f"{k}_prd") for k in LABELS),
+            *(F.size(F.collect_set(F.when(is_category(kind), F.col("prod_id")))).alias(kind) for kind in LABELS),
         )
         .join(monthly_volumes(volumes), ["uen", MONTH], "left")
     )
-    before = F.lag(F.struct(*FIGURES)).over(Window.partitionBy("uen").orderBy(MONTH))
-    moves = [
-        f"zeroifnull(({figure} - before.{figure}) / (abs({figure}) + abs(before.{figure}) + {floor})) AS {figure}_move"
-        for figure, floor in FIGURES.items()
-    ]
-    return monthly.withColumn("before", before).where("before IS NOT NULL").selectExpr("uen", MONTH, *moves)
+    in_time = Window.partitionBy("uen").orderBy(MONTH)
+
+    def move(name: str) -> Column:
+        now = F.col(name)
+        last, second_last = (
+            (now - before) / (F.abs(now) + F.abs(before) + _SMALL_AMOUNT_CENTS)
+            for before in (F.lag(name, reports).over(in_time) for reports in (1, 2))
+        )
+        return F.zeroifnull(F.when(F.abs(second_last) < F.abs(last), second_last).otherwise(last))
+
+    deposits, credit = (F.signum(move(kind)).cast("int") + 1 for kind in LABELS)
+    return monthly.select(
+        "uen",
+        MONTH,
+        (3 * deposits + credit).alias("situation"),
+        *(move(figure).alias(name) for figure, name in zip(FIGURES, MOVES)),
+        F.row_number().over(in_time).alias("report_no"),
+    ).where("report_no > 1")
 
 
 def score_movements(movements: DataFrame) -> DataFrame:
     """Add each month's ``score`` and its ``main_cause``, the figure that the other moves explain least."""
-    mean, precision = _learn_normal_movement(movements)
-    pulls = [
-        LinearModel(float(-weights @ mean), dict(zip(MOVES, map(float, weights)))).value() for weights in precision
-    ]
-    squared_distance = add_all((F.col(move) - float(usual)) * pull for move, usual, pull in zip(MOVES, mean, pulls))
-    surprises: list[Column] = [
-        F.struct((F.abs(pull) / float(scale)).alias("size"), F.lit(figure).alias("figure"))
-        for figure, pull, scale in zip(FIGURES, pulls, np.sqrt(precision.diagonal()))
+    means, precisions = _learn_normal_movements(movements)
+    mean = constant(means.tolist(), "array<array<double>>")[F.col("situation")]
+    precision = constant(precisions.tolist(), "array<array<array<double>>>")[F.col("situation")]
+    gaps = [F.col(name) - mean[i] for i, name in enumerate(MOVES)]
+    unexplained = [add_all(precision[i][j] * gap for j, gap in enumerate(gaps)) for i in range(len(gaps))]
+    squared_distance = add_all(gap * part for gap, part in zip(gaps, unexplained))
+    surprises = [
+        F.struct((F.abs(part) / F.sqrt(precision[i][i])).alias("size"), F.lit(FIGURES[i]).alias("figure"))
+        for i, part in enumerate(unexplained)
     ]
     return movements.withColumns(
-        {"score": F.sqrt(F.greatest(squared_distance, F.lit(0.0))), "main_cause": F.greatest(*surprises)["figure"]}
+        {"score": F.sqrt(F.abs(squared_distance)), "main_cause": F.greatest(*surprises)["figure"]}
     )
 
 
 def unusual_months(accounts: DataFrame, volumes: DataFrame, per_period: int = 25) -> DataFrame:
-    """The most unusual customers of each period, in order, with the movements behind their scores."""
+    """The most unusual customers of each period, in order, with the moves behind their scores."""
     scored = score_movements(materialize(monthly_movements(accounts, volumes)))
     worst = top_k(scored, [MONTH], [F.desc("score"), "uen"], per_period, "position")
     return worst.select(end_of_month(MONTH).alias(PERIOD), "position", "uen", "score", "main_cause", *MOVES)
 
 
-def _learn_normal_movement(movements: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean movement and the inverse of the covariance, from one distributed aggregate."""
+def _learn_normal_movements(movements: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Each situation's mean move and inverse covariance, from one distributed aggregate of nine rows."""
     size = len(MOVES)
-    covariances = [f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(MOVES, 2)]
-    moments = movements.selectExpr(*(f"avg({move})" for move in MOVES), *covariances).first()
-    moments = np.array([value or 0.0 for value in moments]).round(9)
-    upper = np.zeros((size, size))
-    upper[np.triu_indices(size)] = moments[size:]
-    covariance = upper + np.triu(upper, 1).T
-    return moments[:size], np.linalg.inv(covariance + _VARIANCE_FLOOR * np.eye(size))
+    moments = [f"avg({name})" for name in MOVES] + [f"avg({a} * {b})" for a in MOVES for b in MOVES]
+    prior = _PRIOR_VARIANCE * np.eye(size)
+    means, covariances = np.zeros((SITUATIONS, size)), np.tile(prior, (SITUATIONS, 1, 1))
+    for situation, months, *values in movements.groupBy("situation").agg(F.count("*"), *map(F.expr, moments)).collect():
+        means[situation] = values[:size]
+        observed = np.reshape(values[size:], (size, size)) - np.outer(values[:size], values[:size])
+        covariances[situation] = (months * observed + _PRIOR_MONTHS * prior) / (months + _PRIOR_MONTHS)
+    # The last digits depend on the order of the rows. Dropping them makes the ranking repeatable.
+    return means.round(6), np.linalg.inv(covariances).round(6)
 
 
 def unusual_customer_months(spark: SparkSession, data_dir: str, *, per_period: int = 25) -> DataFrame:

@@ -28,11 +28,12 @@ def with_running_total(rows: DataFrame, key: str, order: Sequence[str], value: s
 
 def _sum_in_slices(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Cut the ordered rows into even slices, sum within each, and add what the key's earlier slices hold."""
+    slices = shuffle_width(rows.sparkSession)
     # The input partition breaks ties, so that even a run of exact copies is cut. Slice borders come from a
     # sample, so they are fixed by materializing before the rows are read twice.
     sliced = materialize(
         rows.withColumn("_input", F.spark_partition_id())
-        .repartitionByRange(4 * shuffle_width(rows.sparkSession), key, *order, "_input")
+        .repartitionByRange(slices, key, *order, "_input")
         .withColumn("_slice", F.spark_partition_id())
     )
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -43,7 +44,9 @@ def _sum_in_slices(rows: DataFrame, key: str, order: Sequence[str], value: str,
         .select(F.struct(key, "_slice").alias("_part"), F.sum(value).over(earlier).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    local = sliced.withColumns({"_local": _sum_so_far(value, [key, "_slice"], order), "_part": F.struct(key, "_slice")})
+    local = sliced.repartitionById(slices, "_slice").withColumns(
+        {"_local": _sum_so_far(value, [key, "_slice"], order), "_part": F.struct(key, "_slice")}
+    )
     total = F.coalesce(F.col("_local") + F.col("_carried"), "_local", "_carried")
     return local.join(F.broadcast(carried), "_part", "left").select(*rows.columns, total.alias(name))
 

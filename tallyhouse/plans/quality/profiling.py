@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from tallyhouse.functions.columns import quoted
+from tallyhouse.functions.columns import constant, quoted
 from tallyhouse.plans.accounts import CATEGORY, PERIOD, read_accounts
 from tallyhouse.session import shuffle_width
 from tallyhouse.sources.tables import read_table
@@ -37,7 +35,7 @@ def column_profile(table: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("summary.sketch")).alias("distinct_est"),
         )
     )
-    layout = F.from_json(F.lit(json.dumps(table.dtypes)), "array<array<string>>")
+    layout = constant(table.dtypes, "array<array<string>>")
     columns = table.sparkSession.range(1, numPartitions=1).select(F.posexplode(layout).alias("place", "column"))
     return (
         columns.join(totals, "place", "left")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # A key needs more rows than this before it is worth splitting over several tasks.
@@ -28,15 +27,30 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine the data is small, and time goes into claiming memory pages and compiling generated code.
+_SINGLE_MACHINE_DEFAULTS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+        "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    ),
+}
+
 
 def build_session(
     app_name: str = "tallyhouse", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. Jobs also run on any session that the caller already has."""
-    conf = SparkConf().setAppName(app_name).setAll(list({**_SESSION_DEFAULTS, **(settings or {})}.items()))
+    builder = SparkSession.builder.appName(app_name).config(map=_SESSION_DEFAULTS)
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master).config(map=_SINGLE_MACHINE_DEFAULTS if is_single_machine(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_single_machine(master: str) -> bool:
+    """Whether a master URL runs everything in one process."""
+    return master == "local" or master.startswith("local[")
 
 
 def setting(spark: SparkSession, name: str) -> int:

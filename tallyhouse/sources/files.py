@@ -24,6 +24,10 @@ class Folder:
         """Whether there is a folder at this path, as opposed to a file or nothing."""
         return self._file_system.isDirectory(self._root)
 
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the operating system, rather than HDFS or an object store."""
+        return self._file_system.getUri().getScheme() == "file"
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._root)

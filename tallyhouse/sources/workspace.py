@@ -5,13 +5,13 @@ Nothing here lives on an executor, so losing one costs at most the tasks that it
 
 from __future__ import annotations
 
-import re
 import tempfile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.functions.columns import named
+from tallyhouse.session import is_single_machine
 from tallyhouse.sources.files import Folder, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not folder and not is_single_machine(context.master):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()

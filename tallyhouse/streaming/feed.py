@@ -32,5 +32,5 @@ def stream_feed_validation(
         .option("path", f"{folder.path}/quarantine/table")
         .option("checkpointLocation", f"{folder.path}/quarantine/checkpoint")
     )
-    catch_up(spark, record.writer(), quarantine)
+    catch_up(folder, record.writer(), quarantine)
     return record.read()

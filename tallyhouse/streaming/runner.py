@@ -30,6 +30,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A mounted file system renames atomically and Hadoop already checksums its files. Spark's own safeguards for
+# both would start dozens of shell processes for every checkpoint file there.
+_MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def key_bucket(*keys: str) -> Column:
     """A partition for tables that have no period to go by."""
@@ -70,7 +79,9 @@ class UpsertSink:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch into the partitions that it touches."""
-        changes = self._stamped(self._summarize(batch), batch_id).persist()
+        # A stateful stream turns adaptive execution off in its own session. The union moves the batch to the caller's.
+        rows = no_rows(self._folder.spark, batch.schema).union(batch)
+        changes = self._stamped(self._summarize(rows), batch_id).persist()
 
         def merged(stored: DataFrame) -> DataFrame:
             fresh = changes.join(stored.where(F.col(_BATCH) >= batch_id), self._same_key(changes, stored), "left_anti")
@@ -91,7 +102,7 @@ class UpsertSink:
 
     def run(self) -> DataFrame:
         """Take in all that has arrived, and return the table."""
-        catch_up(self._folder.spark, self.writer())
+        catch_up(self._folder, self.writer())
         return self.read()
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -101,11 +112,12 @@ class UpsertSink:
         return [left[key].eqNullSafe(right[key]) for key in self._keys]
 
 
-def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Run the streams side by side until each has processed everything that has arrived."""
+def catch_up(folder: Folder, *writers: DataStreamWriter) -> None:
+    """Run the streams that write to a folder side by side, until each has processed all that has arrived."""
+    settings = _STATE_SETTINGS | (_MOUNTED_FOLDER_SETTINGS if folder.is_mounted() else {})
     queries = []
     try:
-        with _unless_set(spark, _STATE_SETTINGS):
+        with _unless_set(folder.spark, settings):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
