@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+T = TypeVar("T")
+
+_GROUP_WIDTH = 8
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -53,8 +57,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def narrow_groups(columns: Sequence[T]) -> list[Sequence[T]]:
+    """A wide table's columns, a few at a time. Code generated for them all at once is too large to run fast."""
+    return [columns[start : start + _GROUP_WIDTH] for start in range(0, len(columns), _GROUP_WIDTH)]
+
+
 def fingerprint(names: Iterable[str]) -> list[Column]:
     """A 128-bit fingerprint of the named columns, as two longs."""
     # The hash skips nulls, so without the flags a value could move to a neighbouring column unnoticed.
-    parts = ", ".join(f"{column}, {column} IS NULL" for column in map(quoted, names))
-    return [F.expr(f"xxhash64({seed}, {parts})") for seed in (1, 2)]
+    parts = [f"{column}, {column} IS NULL" for column in map(quoted, names)]
+    structs = ", ".join(f"struct({', '.join(group)})" for group in narrow_groups(parts))
+    return [F.expr(f"xxhash64({seed}, {structs})") for seed in (1, 2)]

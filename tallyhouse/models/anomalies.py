@@ -52,23 +52,24 @@ def monthly_movements(accounts: DataFrame, volumes: DataFrame) -> DataFrame:
         .join(monthly_volumes(volumes), ["uen", MONTH], "left")
     )
     in_time = Window.partitionBy("uen").orderBy(MONTH)
+    report = F.struct(*FIGURES, *LABELS)
+    compared = monthly.withColumns({"last": F.lag(report).over(in_time), "second_last": F.lag(report, 2).over(in_time)})
 
     def move(name: str) -> Column:
         now = F.col(name)
         last, second_last = (
             (now - before) / (F.abs(now) + F.abs(before) + _SMALL_AMOUNT_CENTS)
-            for before in (F.lag(name, reports).over(in_time) for reports in (1, 2))
+            for before in (F.col("last")[name], F.col("second_last")[name])
         )
         return F.zeroifnull(F.when(F.abs(second_last) < F.abs(last), second_last).otherwise(last))
 
     deposits, credit = (F.signum(move(kind)).cast("int") + 1 for kind in LABELS)
-    return monthly.select(
+    return compared.where("last IS NOT NULL").select(
         "uen",
         MONTH,
         (3 * deposits + credit).alias("situation"),
         *(move(figure).alias(name) for figure, name in zip(FIGURES, MOVES)),
-        F.row_number().over(in_time).alias("report_no"),
-    ).where("report_no > 1")
+    )
 
 
 def score_movements(movements: DataFrame) -> DataFrame:

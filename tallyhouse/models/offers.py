@@ -1,24 +1,30 @@
 """The products that each customer is most likely to take up next.
 
 A candidate scores by how common it is in the customer's industry, raised by how much more often than by chance
-it goes together with the products that the customer already has. Customers are compared through these two
-tables, whose size depends on the product range alone, and never with one another.
+it goes together with the products that the customer already has. Customers are never compared with one another.
+Those with the same industry and products share a profile, and each profile is scored once against a table of
+weights whose size depends on the product range alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.lists import distinct_list
+from tallyhouse.operators.joins import lookup_join, skew_join
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.operators.series import dated_between
+from tallyhouse.operators.unions import union_all
 from tallyhouse.periods import DateLike, month_end
 from tallyhouse.plans.accounts import PERIOD, read_accounts
 from tallyhouse.plans.products.adoption import with_industry
+from tallyhouse.session import shuffle_width
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.workspace import materialize, materialize_and_measure
 
 CUTOFF = "2023-12-31"
+HORIZON_MONTHS = 12
 
 # An industry's own mix outweighs the bank's once it has more holdings than this.
 _INDUSTRY_PRIOR = 20
@@ -39,51 +45,74 @@ def rank_offers(accounts: DataFrame, entities: DataFrame, cutoff: DateLike, coun
     histories = (
         dated_between(accounts, PERIOD, last=cutoff)
         .groupBy("uen")
-        .agg(F.collect_set("prod_id").alias("held"), (F.max(PERIOD) == cutoff).alias("is_current"))
+        .agg(distinct_list("prod_id").alias("held"), (F.max(PERIOD) == cutoff).alias("is_current"))
     )
-    histories, measured = materialize_and_measure(with_industry(histories, entities), holdings=F.sum(F.size("held")))
-    holdings = histories.select("industry", "held", F.explode("held").alias("prod_id"))
-    popularity = materialize(holdings.groupBy("prod_id").agg((F.count("*") / measured["holdings"]).alias("overall")))
+    profile = F.to_json(F.struct("industry", "held"))
+    histories = materialize(with_industry(histories, entities).withColumn("profile", profile))
+    profiles = histories.groupBy("profile", "industry", "held").agg(F.count("*").alias("customers"))
+    customers = histories.where("is_current AND uen IS NOT NULL").select("uen", "profile")
+    offers = skew_join(customers, _best_candidates(profiles, count), ["profile"], "inner")
 
-    customers = histories.where("is_current AND uen IS NOT NULL")
-    by_industry = customers.join(_industry_shares(histories, popularity), "industry")
-    by_holding = customers.withColumn("own", F.explode("held")).join(_lifts(holdings, popularity), "own")
+    later = dated_between(accounts, PERIOD, month_end(cutoff, 1), month_end(cutoff, HORIZON_MONTHS))
+    taken = later.select("uen", "prod_id", F.lit(True).alias("is_taken")).distinct()
+    return offers.join(taken, ["uen", "prod_id"], "left").select("uen", "position", "prod_id", "is_taken").fillna(False)
+
+
+def _best_candidates(profiles: DataFrame, count: int) -> DataFrame:
+    """Learn the weights of every trait, an industry or a held product, and rank each profile's candidates."""
+    profiles, measured = materialize_and_measure(profiles, holdings=F.sum(F.size("held") * F.col("customers")))
+    holdings = profiles.withColumn("prod_id", F.explode("held"))
+    popularity = holdings.groupBy("prod_id").agg((F.sum("customers") / measured["holdings"]).alias("overall"))
+    weights = materialize(union_all(_industry_shares(profiles, holdings, popularity), _lifts(holdings, popularity)))
+
+    traits = F.array_append(F.transform("held", _product_trait), _industry_trait())
+    # A fixed width, because Spark would size the tasks by the few profiles rather than their many candidates.
+    spread = profiles.repartition(shuffle_width(profiles.sparkSession), "profile")
     scores = (
-        by_industry.unionByName(by_holding, allowMissingColumns=True)
+        lookup_join(spread.select("profile", "held", F.explode(traits).alias("trait")), weights, ["trait"], "inner")
         .where(~F.array_contains("held", F.col("prod_id")))
-        .groupBy("uen", "prod_id")
+        .groupBy("profile", "prod_id")
         .agg((F.max("share") * (1 + F.zeroifnull(F.sum("lift")) / _LIFT_UNITS)).alias("score"))
     )
-    offers = top_k(scores, ["uen"], [F.desc("score"), "prod_id"], count, "position")
+    return top_k(scores, ["profile"], [F.desc("score"), "prod_id"], count, "position")
 
-    later = dated_between(accounts, PERIOD, month_end(cutoff, 1), month_end(cutoff, 12))
-    taken = later.select("uen", "prod_id", F.lit(True).alias("is_taken")).distinct()
-    return offers.join(taken, ["uen", "prod_id"], "left").select("uen", "position", "prod_id", "is_taken").fillna(False)
 
-
-def _industry_shares(histories: DataFrame, popularity: DataFrame) -> DataFrame:
+def _industry_shares(profiles: DataFrame, holdings: DataFrame, popularity: DataFrame) -> DataFrame:
     """Every product's share of each industry's holdings, drawn towards its share of all holdings."""
-    holders = histories.select("industry", F.explode("held").alias("prod_id")).groupBy("industry", "prod_id").count()
+    holders = holdings.groupBy("industry", "prod_id").agg(F.sum("customers").alias("holders"))
     product_range = popularity.agg(F.collect_list(F.struct("prod_id", "overall"))).scalar()
-    share = (F.zeroifnull("count") + _INDUSTRY_PRIOR * F.col("overall")) / (F.col("holdings") + _INDUSTRY_PRIOR)
+    share = (F.zeroifnull("holders") + _INDUSTRY_PRIOR * F.col("overall")) / (F.col("holdings") + _INDUSTRY_PRIOR)
     return (
-        histories.groupBy("industry")
-        .agg(F.sum(F.size("held")).alias("holdings"))
+        profiles.groupBy("industry")
+        .agg(F.sum(F.size("held") * F.col("customers")).alias("holdings"))
         .withColumn("products", product_range)
         .select("industry", "holdings", F.inline("products"))
         .join(holders, ["industry", "prod_id"], "left")
-        .select("industry", "prod_id", share.alias("share"))
+        .select(_industry_trait().alias("trait"), "prod_id", share.alias("share"))
     )
 
 
 def _lifts(holdings: DataFrame, popularity: DataFrame) -> DataFrame:
-    """How many times more often than by chance the holders of ``own`` also hold ``prod_id``."""
+    """How many times more often than by chance the holders of one product also hold ``prod_id``."""
     together = (
-        holdings.select("prod_id", F.explode("held").alias("own")).where("own != prod_id").groupBy("own", "prod_id").count()
+        holdings.withColumn("own", F.explode("held"))
+        .where("own != prod_id")
+        .groupBy("own", "prod_id")
+        .agg(F.sum("customers").alias("holders"))
+    )
+    expected = F.sum("holders").over(Window.partitionBy("own")) * F.col("overall")
+    lift = F.floor(F.col("holders") / (expected + _PAIR_PRIOR) * _LIFT_UNITS)
+    return together.join(popularity, "prod_id").select(
+        _product_trait(F.col("own")).alias("trait"), "prod_id", lift.alias("lift")
     )
-    expected = F.sum("count").over(Window.partitionBy("own")) * F.col("overall")
-    lift = F.col("count") / (expected + _PAIR_PRIOR)
-    return together.join(popularity, "prod_id").select("own", "prod_id", F.floor(lift * _LIFT_UNITS).alias("lift"))
+
+
+def _industry_trait() -> Column:
+    return F.concat(F.lit("industry "), "industry")
+
+
+def _product_trait(prod_id: Column) -> Column:
+    return F.concat(F.lit("product "), prod_id.cast("string"))
 
 
 def next_product_offers(spark: SparkSession, data_dir: str, *, cutoff: DateLike = CUTOFF, count: int = 3) -> DataFrame:

@@ -7,6 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import is_small
+from tallyhouse.sources.workspace import materialize_and_measure
+
 VALID_FROM = "valid_from"
 
 
@@ -16,21 +19,21 @@ class Timeline:
     ``history`` has one row per key and ``valid_from``. ``bucket`` maps a time to an integer that never falls
     as time goes on, such as its day or month. Each version is listed under every bucket in which it is in
     force, which turns the search for the latest version into an equi-join that compares a row only with the
-    few versions of its own bucket. The joined rows are neither sorted nor grouped.
+    few versions of its own bucket. The versions are broadcast if they measure small enough, so that the
+    joined rows are not even shuffled.
     """
 
     def __init__(self, history: DataFrame, key: str, bucket: Callable[[Column], Column]):
         self._bucket = bucket
-        first_bucket = bucket(F.col(VALID_FROM))
-        # The latest versions never expire. They are listed up to this bucket, where all later rows look too.
-        self._last_bucket = F.lit(history.agg(F.max(first_bucket)).first()[0]).cast("int")
+        first_bucket = bucket(F.col("_from"))
         until = F.lead(VALID_FROM).over(Window.partitionBy(key).orderBy(VALID_FROM))
+        spans = history.withColumn("_until", until).withColumnsRenamed({key: "_key", VALID_FROM: "_from"})
+        spans, measured = materialize_and_measure(spans, last_bucket=F.max(first_bucket))
+        # The latest versions never expire. They are listed up to this bucket, where all later rows look too.
+        self._last_bucket = F.lit(measured["last_bucket"]).cast("int")
         buckets = F.sequence(first_bucket, F.coalesce(bucket(F.col("_until")), self._last_bucket))
-        self._versions = (
-            history.withColumn("_until", until)
-            .withColumn("_bucket", F.explode(buckets))
-            .withColumnsRenamed({key: "_key", VALID_FROM: "_from"})
-        )
+        versions = spans.withColumn("_bucket", F.explode(buckets))
+        self._versions = F.broadcast(versions) if is_small(versions) else versions
 
     def attach(self, rows: DataFrame, key: Column, at: Column) -> DataFrame:
         """Add the values in force for ``key`` at the time ``at``; null before the key's first version."""

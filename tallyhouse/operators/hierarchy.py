@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.iteration import keep
+from tallyhouse.operators.unions import union_all
 
 
 def roll_up_hierarchy(nodes: DataFrame) -> DataFrame:
@@ -67,9 +68,7 @@ def _double_reach(state: DataFrame, reach: int) -> DataFrame:
     )
     handed_up = open_nodes.select(F.col("ancestor").alias("node"), "size", "total")
     return (
-        state.where(~is_open)
-        .unionByName(moved)
-        .unionByName(handed_up, allowMissingColumns=True)
+        union_all(state.where(~is_open), moved, handed_up)
         .groupBy("node")
         .agg(
             *(F.max(name).alias(name) for name in ("value", "ancestor", "steps")),

@@ -51,10 +51,15 @@ def fan_out_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys).join(other, keys, "left").drop(_SALT)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows, measured as text rather than estimated, are within the size limit for a broadcast."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= setting(rows.sparkSession, BROADCAST_MAX_BYTES)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join to a side that is usually small: broadcast if it measures small enough, salted if not."""
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= setting(rows.sparkSession, BROADCAST_MAX_BYTES):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return skew_join(rows, lookup, keys, how)
 

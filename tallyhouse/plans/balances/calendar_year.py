@@ -13,8 +13,15 @@ from tallyhouse.functions.lists import distinct_list, spell_out, tally, union_of
 from tallyhouse.functions.money import from_cents
 from tallyhouse.functions.ratios import relative_change
 from tallyhouse.operators.series import dated_between
-from tallyhouse.plans.accounts import EXTRACT_CATEGORY, EXTRACT_LABELS, EXTRACT_PERIOD, EXTRACT_RATE
-from tallyhouse.plans.accounts import balance_terms, with_customer
+from tallyhouse.plans.accounts import (
+    EXTRACT_CATEGORY,
+    EXTRACT_LABELS,
+    EXTRACT_PERIOD,
+    EXTRACT_RATE,
+    balance_terms,
+    with_customer,
+)
+from tallyhouse.session import shuffle_width
 from tallyhouse.sources.schemas import DATE_OR_TEXT, NUMBER, TEXT, require_columns
 from tallyhouse.sources.tables import read_table, register_tables
 
@@ -47,7 +54,9 @@ def compare_calendar_years(extract: DataFrame, year: int) -> DataFrame:
         measures.append(F.zeroifnull(sum_if(is_in_span, "rows")).alias(f"{span}_size"))
     products = counted.groupBy("uen").agg(*measures)
 
-    return periods.join(products, "uen").select(
+    # A customer's lists make each of its rows as large as its two years, so its periods go to different tasks.
+    compact = periods.join(products, "uen").repartition(shuffle_width(extract.sparkSession), "uen", EXTRACT_PERIOD)
+    return compact.select(
         *_balance_columns(),
         spell_out("curr_tally").alias("prd_curr"),
         spell_out("prev_tally").alias("prd_prev"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.series import dated_between
+from tallyhouse.operators.unions import union_all
 from tallyhouse.plans.accounts import with_customer
 from tallyhouse.sources.tables import read_table
 
@@ -34,8 +35,7 @@ def read_volume_layouts(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def read_volume_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both layouts as one table, with nulls in the columns that the archive lacks."""
-    current, archive = read_volume_layouts(spark, data_dir)
-    return current.unionByName(archive, allowMissingColumns=True)
+    return union_all(*read_volume_layouts(spark, data_dir))
 
 
 def incoming_postings(postings: DataFrame) -> DataFrame:

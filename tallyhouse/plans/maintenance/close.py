@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.defaults import AS_OF
+from tallyhouse.operators.unions import union_all
 from tallyhouse.periods import DateLike, month_end
 from tallyhouse.plans.accounts import ROLLUP_COLUMNS, read_accounts
 from tallyhouse.plans.balances.currencies import CURRENT_BALANCE_COLUMNS, non_revolving_balances
@@ -83,7 +84,7 @@ def run_close(jobs: Mapping[str, CloseJob], as_of: date, output: Folder) -> Data
             )
         )
 
-    return reduce(DataFrame.union, side_by_side(spark, *(partial(finish, name, job) for name, job in jobs.items())))
+    return union_all(*side_by_side(spark, *(partial(finish, name, job) for name, job in jobs.items())))
 
 
 def month_end_close(

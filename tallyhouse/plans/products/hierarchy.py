@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.lists import distinct_list, union_of
 from tallyhouse.functions.money import cents, from_cents
+from tallyhouse.operators.unions import union_all
 from tallyhouse.plans.accounts import PERIOD, PRODUCT_LEVELS, read_accounts
 from tallyhouse.sources.sinks import overwrite_table
 
@@ -15,19 +17,38 @@ from tallyhouse.sources.sinks import overwrite_table
 def hierarchy_totals(accounts: DataFrame) -> DataFrame:
     """Per period, the accounts, customers and balances under every node, from the grand total at depth 0.
 
-    ``depth`` tells a subtotal from a level that is null in the data.
+    ``depth`` tells a subtotal from a level that is null in the data. A rollup with distinct counts would copy
+    every row fifteen times. Here holders are counted by the set of leaves that they hold, and only these few
+    counts are handed up the hierarchy, once to each node above the set.
     """
-    levels = len(PRODUCT_LEVELS)
-    nodes = [[PERIOD, *PRODUCT_LEVELS[:depth]] for depth in range(levels + 1)]
-    balance = cents("balance")
-    totals = accounts.groupingSets(nodes, PERIOD, *PRODUCT_LEVELS).agg(
-        (levels - F.bit_count(F.grouping_id())).alias("depth"),
-        F.count_distinct("acct_id").alias("account_cnt"),
-        F.count_distinct("uen").alias("customer_cnt"),
-        from_cents(F.sum(balance)).alias("bal_cad"),
-        from_cents(F.sum(balance * F.col("exg_rate_val"))).alias("bal_usd"),
+    leaf, balance = F.array(*PRODUCT_LEVELS), cents("balance")
+
+    def holders(key: str, name: str) -> DataFrame:
+        held = accounts.where(F.col(key).isNotNull()).groupBy(PERIOD, key).agg(distinct_list(leaf).alias("leaves"))
+        return held.groupBy(PERIOD, "leaves").agg(F.count("*").alias(name))
+
+    balances = (
+        accounts.groupBy(PERIOD, *PRODUCT_LEVELS)
+        .agg(F.sum(balance).alias("bal_cad"), F.sum(balance * F.col("exg_rate_val")).alias("bal_usd"))
+        .select(PERIOD, F.array(leaf).alias("leaves"), "bal_cad", "bal_usd")
+    )
+    totals = (
+        union_all(holders("acct_id", "account_cnt"), holders("uen", "customer_cnt"), balances)
+        .withColumn("node", F.explode(union_of(F.transform("leaves", _nodes_down_to))))
+        .groupBy(PERIOD, "node")
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("account_cnt", "customer_cnt")),
+            *(from_cents(F.sum(name)).alias(name) for name in ("bal_cad", "bal_usd")),
+        )
     )
-    return totals.select(PERIOD, "depth", *PRODUCT_LEVELS, "account_cnt", "customer_cnt", "bal_cad", "bal_usd")
+    levels = [F.get("node", place).alias(level) for place, level in enumerate(PRODUCT_LEVELS)]
+    return totals.select(
+        PERIOD, F.size("node").alias("depth"), *levels, "account_cnt", "customer_cnt", "bal_cad", "bal_usd"
+    )
+
+
+def _nodes_down_to(leaf: Column) -> Column:
+    return F.array(*(F.slice(leaf, 1, depth) for depth in range(len(PRODUCT_LEVELS) + 1)))
 
 
 def distinct_product_levels(

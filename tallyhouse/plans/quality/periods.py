@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import iso_date, month_index, shift_month_end
+from tallyhouse.operators.unions import union_all
 from tallyhouse.plans.accounts import EXTRACT_PERIOD, PERIOD, read_accounts, with_customer
 from tallyhouse.sources.tables import read_table
 
@@ -23,9 +23,8 @@ TEXT_PERIODS = {
 
 def period_text_statuses(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per named source of ``(uen, period text)``: rows that are missing, malformed, off-cycle or month-ends."""
-    rows = reduce(
-        DataFrame.union,
-        (table.toDF("uen", "text").withColumn("table_name", F.lit(name)) for name, table in sources.items()),
+    rows = union_all(
+        *(table.toDF("uen", "text").withColumn("table_name", F.lit(name)) for name, table in sources.items())
     )
     day = F.col("day")
     status = (

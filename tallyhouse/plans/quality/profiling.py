@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from tallyhouse.functions.columns import constant, quoted
+from tallyhouse.functions.columns import constant, narrow_groups, quoted
+from tallyhouse.operators.unions import union_all
 from tallyhouse.plans.accounts import CATEGORY, PERIOD, read_accounts
 from tallyhouse.session import shuffle_width
 from tallyhouse.sources.tables import read_table
@@ -21,37 +24,41 @@ PERCENTILE_ACCURACY = 2_000
 
 
 def column_profile(table: DataFrame) -> DataFrame:
-    """One row per column of any table: its type, exact null and blank counts, and estimated cardinality."""
-    # Each task's sketches are merged in two steps, first by slice and then by column, because a single final
-    # task would have to read a megabyte from every task of the scan.
-    scan_slice = F.spark_partition_id() % shuffle_width(table.sparkSession)
-    summaries = F.expr(f"array({', '.join(map(_column_summary, table.schema))})")
-    slices = table.withColumn("_slice", scan_slice).groupBy("_slice").agg(summaries.alias("summaries"))
-    totals = (
-        slices.select(F.posexplode("summaries").alias("place", "summary"))
-        .groupBy("place")
-        .agg(
-            *(F.sum(f"summary.{name}").alias(name) for name in ("row_cnt", "null_cnt", "blank_cnt")),
-            F.hll_sketch_estimate(F.hll_union_agg("summary.sketch")).alias("distinct_est"),
-        )
+    """One row per column of any table: its type, exact null and blank counts, and estimated cardinality.
+
+    Each group of columns is a scan of its own, so a columnar file is still read only once.
+    """
+    summaries = union_all(*(_summaries(table, fields) for fields in narrow_groups(table.schema.fields)))
+    totals = summaries.groupBy("column_name").agg(
+        *(F.sum(name).alias(name) for name in ("row_cnt", "null_cnt", "blank_cnt")),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_est"),
     )
-    layout = constant(table.dtypes, "array<array<string>>")
-    columns = table.sparkSession.range(1, numPartitions=1).select(F.posexplode(layout).alias("place", "column"))
+    layout = constant(dict(table.dtypes), "map<string,string>")
+    columns = table.sparkSession.range(1, numPartitions=1).select(F.explode(layout).alias("column_name", "data_type"))
+    return columns.join(totals, "column_name", "left").fillna(0)
+
+
+def _summaries(table: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """Counts and a sketch per column and slice of the scan. Slices keep one task from merging every sketch."""
+    values, summaries = [], []
+    for place, field in enumerate(fields):
+        column = quoted(field.name)
+        # Hashing lets the sketch take any type, and count empty text as the value that it is.
+        values.append(f"nvl2({column}, xxhash64({column}), NULL) AS hash_{place}")
+        is_blank = f"trim({column}) = ''" if isinstance(field.dataType, StringType) else "false"
+        values.append(f"{is_blank} AS blank_{place}")
+        counts = f"count(*) row_cnt, count(*) - count(hash_{place}) null_cnt, count_if(blank_{place}) blank_cnt"
+        summaries.append(f"struct({counts}, hll_sketch_agg(hash_{place}, {SKETCH_LOG_REGISTERS}) sketch)")
+    names = F.lit([field.name for field in fields])
     return (
-        columns.join(totals, "place", "left")
-        .select(F.col("column")[0].alias("column_name"), F.col("column")[1].alias("data_type"), *totals.columns[1:])
-        .fillna(0)
+        table.selectExpr(f"spark_partition_id() % {shuffle_width(table.sparkSession)} AS slice", *values)
+        .groupBy("slice")
+        .agg(F.map_from_arrays(names, F.expr(f"array({', '.join(summaries)})")).alias("summaries"))
+        .select(F.explode("summaries").alias("column_name", "summary"))
+        .select("column_name", "summary.*")
     )
 
 
-def _column_summary(field: StructField) -> str:
-    column = quoted(field.name)
-    blanks = f"count_if(trim({column}) = '')" if isinstance(field.dataType, StringType) else "0L"
-    # Hashing lets the sketch take any type, and count empty text as the value that it is.
-    sketch = f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_LOG_REGISTERS})"
-    return f"struct(count(*) row_cnt, count(*) - count({column}) null_cnt, {blanks} blank_cnt, {sketch} sketch)"
-
-
 def balance_percentiles(accounts: DataFrame) -> DataFrame:
     """Per period, category and currency: the exact extremes and the estimated percentiles of the balances."""
     estimates = F.percentile_approx("balance", list(PERCENTILES.values()), PERCENTILE_ACCURACY)

@@ -15,9 +15,11 @@ def repeated_keys(accounts: DataFrame) -> DataFrame:
 
     Versions are compared over all columns, by a fingerprint, so that the wide rows are never shuffled.
     """
-    versions = F.count_distinct(*fingerprint(accounts.columns))
+    high, low = fingerprint(accounts.columns)
+    versions = F.count_distinct("high", "low")
     return (
-        accounts.groupBy("acct_id", PERIOD)
+        accounts.select("acct_id", PERIOD, "balance", high.alias("high"), low.alias("low"))
+        .groupBy("acct_id", PERIOD)
         .agg(
             F.count("*").alias("row_cnt"),
             versions.alias("version_cnt"),

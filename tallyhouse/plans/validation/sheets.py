@@ -16,6 +16,7 @@ from tallyhouse.functions.lists import distinct_list
 from tallyhouse.functions.money import amounts, cents, from_cents
 from tallyhouse.functions.ratios import relative_change
 from tallyhouse.operators.series import MONTH, dated_on, month_calendar
+from tallyhouse.operators.unions import union_all
 from tallyhouse.periods import DateLike, as_date, month_ends
 from tallyhouse.plans.accounts import PERIOD, has_deposit_type, read_accounts
 from tallyhouse.plans.ledger import EXTERNAL_CREDITS, read_volumes
@@ -43,10 +44,10 @@ class Sources(NamedTuple):
         """
         accounts, loans, volumes = (dated_on(of_customer(table, uen), PERIOD, days) for table in self)
         deposit = F.when(has_deposit_type(), cents("balance"))
-        return (
-            accounts.select("uen", PERIOD, deposit.alias("dep"), F.col("lvl3_prod_dsc").alias("prd"))
-            .unionByName(loans.select("uen", PERIOD, cents("balance_new_1").alias("loan")).distinct(), True)
-            .unionByName(volumes.select("uen", PERIOD, cents(EXTERNAL_CREDITS).alias("txn")), True)
+        return union_all(
+            accounts.select("uen", PERIOD, deposit.alias("dep"), F.col("lvl3_prod_dsc").alias("prd")),
+            loans.select("uen", PERIOD, cents("balance_new_1").alias("loan")).distinct(),
+            volumes.select("uen", PERIOD, cents(EXTERNAL_CREDITS).alias("txn")),
         )
 
 
@@ -55,8 +56,7 @@ def validation_sheet(sources: Sources, uen: str, start: DateLike, end: DateLike)
     calendar = month_calendar(sources.accounts.sparkSession, start, end)
     blank_months = calendar.select(F.lit(uen).alias("uen"), end_of_month(MONTH).alias(PERIOD))
     monthly = (
-        sources.facts(month_ends(start, end), uen)
-        .unionByName(blank_months, allowMissingColumns=True)
+        union_all(sources.facts(month_ends(start, end), uen), blank_months)
         .groupBy("uen", PERIOD)
         .agg(*(F.sum(name).alias(name) for name in ("dep", "loan", "txn")), distinct_list("prd").alias("products"))
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from tallyhouse.defaults import VOLUME_RATE
 from tallyhouse.functions.columns import add_all
 from tallyhouse.functions.money import cents, from_cents
 from tallyhouse.functions.ratios import percent_change
+from tallyhouse.operators.unions import union_all
 from tallyhouse.plans.accounts import PERIOD
 from tallyhouse.plans.ledger import month_column, read_volume_layouts, read_volumes
 from tallyhouse.sources.schemas import DATE_OR_TEXT, NUMBER, TEXT, require_columns
@@ -76,7 +76,7 @@ def mixed_layout_volumes(layouts: Iterable[DataFrame], rate: float = VOLUME_RATE
         width = F.lit(len(available_months(volumes))).alias("month_columns")
         return result.select("uen", PERIOD, width, *result.columns[2:])
 
-    return reduce(DataFrame.unionByName, map(one_layout, layouts))
+    return union_all(*map(one_layout, layouts))
 
 
 def incoming_volume_wide(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import VOLUME_RATE
@@ -15,28 +15,28 @@ from tallyhouse.operators.as_of import Timeline
 from tallyhouse.plans.accounts import PERIOD
 from tallyhouse.plans.ledger import incoming_postings
 from tallyhouse.plans.rates import known_rates
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.tables import FILES_PER_BATCH, read_stream, read_table
 from tallyhouse.sources.workspace import output_folder
-from tallyhouse.streaming.runner import UpsertSink
+from tallyhouse.streaming.deliveries import DeliveryLog
+from tallyhouse.streaming.runner import Transformation, UpsertSink
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives. For a stream in update mode.
+def _read_postings(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+    postings = read_stream(spark, data_dir, "postings", files_per_batch)
+    return postings.withColumns({"posted_dt": utc_date("posted_ts"), "amount": cents("amount")})
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate merges copies before the
-    shuffle, and a row is new while all its deliveries carry the time of the same batch.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
 
+def _keep_totals(
+    postings: DataFrame, folder: Folder, keys: Sequence[str], partition: Column, increments: Transformation
+) -> DataFrame:
+    """Add the increments of each batch's new postings to the stored totals."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
-def _add_up(rows: DataFrame, keys: Sequence[str], figures: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
+    deliveries = DeliveryLog(folder / "deliveries", "posting_id", "posted_dt")
+    return UpsertSink(postings, folder, keys, partition, increments, add_up, deliveries).run()
 
 
 def _monthly_increments(credits: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def _monthly_increments(credits: DataFrame) -> DataFrame:
 def _daily_increments(postings: DataFrame, rates: Timeline) -> DataFrame:
     return (
         rates.attach(postings, F.lit("CAD"), F.col("posted_ts"))
-        .groupBy(utc_date("posted_ts").alias("posted_dt"), "txn_tp")
+        .groupBy("posted_dt", "txn_tp")
         .agg(
             F.count("*").alias("posting_cnt"),
             F.count_if(F.col("usd_rate").isNull()).alias("no_rate_cnt"),
@@ -69,25 +69,13 @@ def stream_monthly_incoming_volume(
     output: str | None = None,
 ) -> DataFrame:
     """Keep each customer's incoming volume per month of value date, counting every posting once."""
-    credits = incoming_postings(read_stream(spark, data_dir, "postings", files_per_batch)).select(
-        "posting_id",
-        "uen",
-        F.last_day("value_dt").alias(PERIOD),
-        utc_date("posted_ts").alias("posted_dt"),
-        cents("amount").alias("amount"),
+    credits = incoming_postings(_read_postings(spark, data_dir, files_per_batch)).select(
+        "posting_id", "posted_dt", "uen", F.last_day("value_dt").alias(PERIOD), "amount"
     )
-    keys = ["uen", PERIOD]
-    totals = UpsertSink(
-        first_deliveries(credits),
-        output_folder(spark, output),
-        keys,
-        partition=F.col(PERIOD),
-        summarize=_monthly_increments,
-        combine=partial(_add_up, keys=keys, figures=["posting_cnt", "amount_cents", "backdated_cnt"]),
-    ).run()
+    totals = _keep_totals(credits, output_folder(spark, output), ["uen", PERIOD], F.col(PERIOD), _monthly_increments)
     cad = from_cents("amount_cents")
     return totals.select(
-        *keys, "posting_cnt", cad.alias("inc_trx_cad"), (cad * rate).alias("inc_trx_usd"), "backdated_cnt"
+        "uen", PERIOD, "posting_cnt", cad.alias("inc_trx_cad"), (cad * rate).alias("inc_trx_usd"), "backdated_cnt"
     )
 
 
@@ -95,19 +83,14 @@ def stream_daily_usd_volume(
     spark: SparkSession, data_dir: str, *, files_per_batch: int = FILES_PER_BATCH, output: str | None = None
 ) -> DataFrame:
     """Keep totals per UTC day and transaction type, converting each posting at the rate known when it was booked."""
-    postings = read_stream(spark, data_dir, "postings", files_per_batch).select(
-        "posting_id", "posted_ts", "txn_tp", cents("amount").alias("amount")
-    )
-    rates = known_rates(read_table(spark, data_dir, "fx_rates").where("ccy = 'CAD'"))
-    keys, counts = ["posted_dt", "txn_tp"], ["posting_cnt", "no_rate_cnt"]
-    totals = UpsertSink(
-        first_deliveries(postings),
-        output_folder(spark, output),
-        keys,
-        partition=F.year("posted_dt"),
-        summarize=partial(_daily_increments, rates=rates),
-        combine=partial(_add_up, keys=keys, figures=[*counts, "cad_cents", "usd_cents"]),
-    ).run()
-    return totals.select(
-        *keys, *counts, from_cents("cad_cents").alias("amount_cad"), from_cents("usd_cents").alias("amount_usd")
+    postings = _read_postings(spark, data_dir, files_per_batch).drop("uen", "acct_id", "value_dt")
+    quotes = read_table(spark, data_dir, "fx_rates").where("ccy = 'CAD'")
+    increments = partial(_daily_increments, rates=known_rates(quotes))
+    keys = ["posted_dt", "txn_tp"]
+    return _keep_totals(postings, output_folder(spark, output), keys, F.year("posted_dt"), increments).select(
+        *keys,
+        "posting_cnt",
+        "no_rate_cnt",
+        from_cents("cad_cents").alias("amount_cad"),
+        from_cents("usd_cents").alias("amount_usd"),
     )

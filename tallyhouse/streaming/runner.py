@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.ranking import greatest_per_key
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.sinks import no_rows
+from tallyhouse.streaming.deliveries import DeliveryLog
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -28,6 +29,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # A mounted file system renames atomically and Hadoop already checksums its files. Spark's own safeguards for
@@ -49,9 +51,11 @@ class UpsertSink:
     """A table with one row per key, into which every batch of a stream is merged.
 
     ``summarize`` turns a batch into one row per key; by default the batch already is that. ``combine`` turns a
-    key's stored row and its new row into one; by default the new row wins. Rows carry the number of the last
-    batch that they include, so a batch that is replayed after a stop is not applied twice. ``partition`` must
-    depend on the keys alone.
+    key's stored row and its new row into one; by default the new row wins. With ``deliveries``, rows that the
+    source delivered before are dropped first. ``partition`` must depend on the keys alone.
+
+    Stored rows carry the number of the last batch that they include, so a batch that is replayed after a stop
+    is not applied twice.
     """
 
     def __init__(
@@ -62,13 +66,15 @@ class UpsertSink:
         partition: Column,
         summarize: Transformation | None = None,
         combine: Transformation | None = None,
+        deliveries: DeliveryLog | None = None,
     ):
         self._stream = stream
         self._folder = folder
         self._keys = list(keys)
         self._partition = partition
         self._summarize = summarize or (lambda batch: batch)
-        self._combine = combine or (lambda rows: greatest_per_key(rows, keys, [_BATCH]))
+        self._combine = combine
+        self._deliveries = deliveries
         layout = self._stamped(self._summarize(no_rows(folder.spark, stream.schema)), 0).schema
         self._table = PartitionedTable(folder / "table", layout, _PART)
 
@@ -81,16 +87,13 @@ class UpsertSink:
         """Merge one batch into the partitions that it touches."""
         # A stateful stream turns adaptive execution off in its own session. The union moves the batch to the caller's.
         rows = no_rows(self._folder.spark, batch.schema).union(batch)
+        if self._deliveries:
+            rows = self._deliveries.first_deliveries(rows, batch_id)
         changes = self._stamped(self._summarize(rows), batch_id).persist()
-
-        def merged(stored: DataFrame) -> DataFrame:
-            fresh = changes.join(stored.where(F.col(_BATCH) >= batch_id), self._same_key(changes, stored), "left_anti")
-            return self._stamped(self._combine(stored.unionByName(fresh)), batch_id)
-
         try:
             partitions = self._table.partitions_of(changes)
             if self._table.has_any(partitions):
-                self._table.merge(partitions, merged)
+                self._table.merge(partitions, partial(self._merged, changes=changes, batch_id=batch_id))
             else:
                 self._table.replace(partitions, changes)
         finally:
@@ -105,11 +108,17 @@ class UpsertSink:
         catch_up(self._folder, self.writer())
         return self.read()
 
+    def _merged(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+        if self._combine is None:
+            return self._without_keys_of(stored, changes).unionByName(changes)
+        unapplied = self._without_keys_of(changes, stored.where(F.col(_BATCH) >= batch_id))
+        return self._stamped(self._combine(stored.unionByName(unapplied).drop(_BATCH, _PART)), batch_id)
+
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumns({_BATCH: F.lit(batch_id).cast("long"), _PART: self._partition})
 
-    def _same_key(self, left: DataFrame, right: DataFrame) -> list[Column]:
-        return [left[key].eqNullSafe(right[key]) for key in self._keys]
+    def _without_keys_of(self, rows: DataFrame, other: DataFrame) -> DataFrame:
+        return rows.join(other, [rows[key].eqNullSafe(other[key]) for key in self._keys], "left_anti")
 
 
 def catch_up(folder: Folder, *writers: DataStreamWriter) -> None:
