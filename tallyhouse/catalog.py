@@ -25,6 +25,7 @@ from tallyhouse.plans.customers.groups import linked_customer_groups, ultimate_p
 from tallyhouse.plans.customers.lifecycle import customer_lifecycle_counts
 from tallyhouse.plans.deposits.branches import branch_balance_report
 from tallyhouse.plans.deposits.concentration import deposit_decile_migration, top_depositors
+from tallyhouse.plans.deposits.dormancy import dormant_deposit_accounts
 from tallyhouse.plans.deposits.movements import deposit_balance_bridge, deposit_growth_fx_split
 from tallyhouse.plans.maintenance.backfill import rollup_backfill
 from tallyhouse.plans.maintenance.close import month_end_close
@@ -42,7 +43,9 @@ from tallyhouse.plans.products.baskets import frequent_product_bundles, product_
 from tallyhouse.plans.products.hierarchy import distinct_product_levels, product_hierarchy_totals
 from tallyhouse.plans.products.holdings import product_adoption_lists, products_gained_and_lost
 from tallyhouse.plans.products.lookup import normalized_product_lookup, product_lookup_coverage
-from tallyhouse.plans.quality.exchange_rates import exchange_rate_audit
+from tallyhouse.plans.quality.exchange_rates import currency_assumption_audit, exchange_rate_audit
+from tallyhouse.plans.quality.labels import label_spelling_audit
+from tallyhouse.plans.quality.loads import source_load_controls
 from tallyhouse.plans.quality.periods import missing_period_gaps, period_text_check
 from tallyhouse.plans.quality.profiling import approx_balance_percentiles, source_column_profile
 from tallyhouse.plans.quality.repeats import repeated_snapshot_keys
@@ -66,7 +69,11 @@ from tallyhouse.plans.volumes.monthly import (
 )
 from tallyhouse.plans.volumes.reshape import build_wide_transactions, unpivot_wide_transactions
 from tallyhouse.plans.volumes.trailing import trailing_metric_running_join, trailing_metric_total
-from tallyhouse.plans.volumes.wide import incoming_volume_mixed_layouts, incoming_volume_wide
+from tallyhouse.plans.volumes.wide import (
+    incoming_volume_like_for_like,
+    incoming_volume_mixed_layouts,
+    incoming_volume_wide,
+)
 from tallyhouse.streaming.corrections import stream_corrections_upsert
 from tallyhouse.streaming.feed import stream_feed_validation
 from tallyhouse.streaming.postings import stream_daily_usd_volume, stream_monthly_incoming_volume
@@ -77,104 +84,109 @@ Job = Callable[..., DataFrame]
 
 SUBJECTS: dict[str, tuple[Job, ...]] = {
     "balances": (
-        trailing_average_balances,
+        customer_rolling_rollup,
+        last_report_rollup,
         calendar_year_comparison,
         borrower_linkage_target,
         current_balances_by_currency,
-        all_currency_balances,
         customer_yoy_by_currency,
         account_metrics_report,
-        last_report_rollup,
-        customer_rolling_rollup,
+        all_currency_balances,
+        trailing_average_balances,
     ),
     "volumes": (
         incoming_volume_monthly,
+        incoming_volume_wide,
+        incoming_volume_mixed_layouts,
+        incoming_volume_like_for_like,
         year_to_date_incoming_volume,
         incoming_volume_spikes,
-        build_wide_transactions,
-        unpivot_wide_transactions,
         trailing_metric_total,
         trailing_metric_running_join,
-        incoming_volume_wide,
-        incoming_volume_mixed_layouts,
+        build_wide_transactions,
+        unpivot_wide_transactions,
     ),
     "products": (
+        product_adoption_lists,
+        distinct_product_levels,
+        normalized_product_lookup,
+        product_lookup_coverage,
+        product_hierarchy_totals,
+        products_gained_and_lost,
         product_penetration_rates,
         adoption_cohort_retention,
         approx_trailing_product_holders,
         product_pair_affinity,
         frequent_product_bundles,
-        distinct_product_levels,
-        product_hierarchy_totals,
-        product_adoption_lists,
-        products_gained_and_lost,
-        normalized_product_lookup,
-        product_lookup_coverage,
     ),
     "validation": (
-        reconcile_deposits,
-        reconcile_term_loans,
-        reconcile_incoming_volume,
-        validation_sample,
-        customer_validation_sheet,
-        customer_scorecard,
         validate_deposit_balances,
         validate_term_loan_balances,
-        validate_products_held,
         validate_transaction_running_sum,
+        validate_products_held,
+        customer_validation_sheet,
+        customer_scorecard,
+        validation_sample,
+        reconcile_deposits,
+        reconcile_term_loans,
+        reconcile_incoming_volume,
     ),
     "quality": (
-        exchange_rate_audit,
+        source_column_profile,
+        source_load_controls,
         period_text_check,
+        repeated_snapshot_keys,
         missing_period_gaps,
-        source_column_profile,
+        label_spelling_audit,
+        exchange_rate_audit,
+        currency_assumption_audit,
         approx_balance_percentiles,
-        repeated_snapshot_keys,
     ),
     "deposits": (
-        branch_balance_report,
-        top_depositors,
-        deposit_decile_migration,
         deposit_balance_bridge,
         deposit_growth_fx_split,
+        top_depositors,
+        deposit_decile_migration,
+        branch_balance_report,
+        dormant_deposit_accounts,
     ),
     "credit": (
-        revolving_utilization,
-        facility_lead_times,
         loan_maturity_ladder,
         risk_class_migration,
+        revolving_utilization,
+        facility_lead_times,
     ),
     "customers": (
+        customer_lifecycle_counts,
         linked_customer_groups,
         ultimate_parent_exposure,
-        customer_lifecycle_counts,
     ),
     "maintenance": (
-        rollup_backfill,
         month_end_close,
-        unify_source_layouts,
-        clean_flags_and_durations,
+        rollup_backfill,
+        account_feed_ingest,
         account_snapshot_upsert,
         restated_balance_refresh,
-        account_feed_ingest,
-        account_attribute_history,
         publish_period_partitions,
+        account_attribute_history,
+        unify_source_layouts,
+        clean_flags_and_durations,
     ),
     "streaming": (
-        stream_corrections_upsert,
         stream_feed_validation,
+        stream_corrections_upsert,
         stream_monthly_incoming_volume,
         stream_daily_usd_volume,
         stream_last_report_balances,
         stream_product_adoption,
     ),
     "models": (
-        unusual_customer_months,
+        customer_segments,
         deposit_attrition_scores,
         credit_default_scores,
-        incoming_volume_forecast,
         next_product_offers,
-        customer_segments,
+        incoming_volume_forecast,
+        unusual_customer_months,
     ),
 }
 

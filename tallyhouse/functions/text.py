@@ -21,6 +21,11 @@ def fold(text: ColumnOrName) -> Column:
     return F.trim(F.lower(as_column(text).cast("string")))
 
 
+def currency_code(text: ColumnOrName) -> Column:
+    """A currency code in upper case, without leading and trailing spaces."""
+    return F.upper(F.trim(text))
+
+
 def key_part(text: ColumnOrName, null_stand_in: str = NULL_STAND_IN) -> Column:
     """One part of a composite key: folded, and never null, so that nulls match each other."""
     return F.coalesce(fold(text), F.lit(null_stand_in))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import hot_keys, is_among
+from tallyhouse.operators.skew import hot_keys, in_ranges, is_among
 from tallyhouse.session import shuffle_width
 from tallyhouse.sources.workspace import materialize
 
@@ -29,13 +29,8 @@ def with_running_total(rows: DataFrame, key: str, order: Sequence[str], value: s
 def _sum_in_slices(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Cut the ordered rows into even slices, sum within each, and add what the key's earlier slices hold."""
     slices = shuffle_width(rows.sparkSession)
-    # The input partition breaks ties, so that even a run of exact copies is cut. Slice borders come from a
-    # sample, so they are fixed by materializing before the rows are read twice.
-    sliced = materialize(
-        rows.withColumn("_input", F.spark_partition_id())
-        .repartitionByRange(slices, key, *order, "_input")
-        .withColumn("_slice", F.spark_partition_id())
-    )
+    # Slice borders come from a sample, so they are fixed by materializing before the rows are read twice.
+    sliced = materialize(in_ranges(rows, [key, *order], slices).withColumn("_slice", F.spark_partition_id()))
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first key of a slice can have begun earlier, so this has at most one row per slice.
     carried = (

@@ -1,7 +1,9 @@
-"""Finding the keys that are too large for one task."""
+"""Finding and cutting the groups that are too large for one task."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -30,6 +32,14 @@ def overloaded_keys(loads: DataFrame, key: str) -> list:
     return [row[key] for row in heaviest if row["load"] * most > overall.get["load"]]
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """The rows sorted across and within tasks. Unlike ``orderBy``, this also cuts a long run of equal rows."""
+    columns = [*order, "_input"]
+    numbered = rows.withColumn("_input", F.spark_partition_id())
+    ranges = numbered.repartitionByRange(tasks, *columns) if tasks else numbered.repartitionByRange(*columns)
+    return ranges.drop("_input").sortWithinPartitions(*order)
+
+
 def is_among(key: str, values: list) -> Column:
     """Whether the key is one of the values. Unlike ``isin`` it matches null and is never null itself."""
     listed = F.col(key).isin([value for value in values if value is not None])

@@ -25,8 +25,9 @@ EXTRACT_PERIOD = "rpt_prd_end_date"
 EXTRACT_CATEGORY = "level_1_product_description"
 EXTRACT_RATE = "cad_to_us_exchange_rate"
 
-# Account type codes: demand or savings and term deposits, and term loans.
-DEPOSIT_ACCOUNT_TYPES = ("D", "T")
+# Account type codes: D for demand or savings accounts, T for term deposits, L for term loans.
+DEMAND_ACCOUNT_TYPE = "D"
+DEPOSIT_ACCOUNT_TYPES = (DEMAND_ACCOUNT_TYPE, "T")
 TERM_LOAN_ACCOUNT_TYPE = "L"
 
 BALANCES = ("dep_bal_usd", "dep_bal_cad", "crd_bal_usd", "crd_bal_cad")

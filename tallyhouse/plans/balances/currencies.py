@@ -9,11 +9,11 @@ from tallyhouse.defaults import AS_OF
 from tallyhouse.functions.columns import sum_if
 from tallyhouse.functions.money import cents, from_cents
 from tallyhouse.functions.ratios import ratio
-from tallyhouse.functions.text import fold
+from tallyhouse.functions.text import currency_code
 from tallyhouse.operators.series import dated_on
 from tallyhouse.periods import DateLike, month_end
 from tallyhouse.plans.accounts import CATEGORY, LABELS, PERIOD, read_accounts, with_customer
-from tallyhouse.plans.rates import month_end_rates
+from tallyhouse.plans.rates import month_end_rates, usd_value
 from tallyhouse.sources.schemas import DATE_OR_TEXT, NUMBER, TEXT, require_columns
 from tallyhouse.sources.tables import read_table
 
@@ -60,9 +60,9 @@ def at_published_rates(accounts: DataFrame, quotes: DataFrame) -> DataFrame:
 
     Currency codes ignore case and padding. ``unconverted_cnt`` counts the balances left out for lack of a rate.
     """
-    currency, period = fold("ccy"), F.col(PERIOD)
+    currency, period = currency_code("ccy"), F.col(PERIOD)
     rates = month_end_rates(quotes.withColumn("ccy", currency))
-    rate = F.when(currency == "usd", 1.0).otherwise(F.col("usd_rate"))
+    rate = usd_value(currency)
     totals = (
         rates.attach(with_customer(accounts), currency, period)
         .groupBy("uen", PERIOD, CATEGORY)
@@ -71,7 +71,7 @@ def at_published_rates(accounts: DataFrame, quotes: DataFrame) -> DataFrame:
             F.count(F.when(rate.isNull(), F.col("balance"))).alias("unconverted_cnt"),
         )
     )
-    return rates.attach(totals, F.lit("cad"), period).select(
+    return rates.attach(totals, F.lit("CAD"), period).select(
         "uen", PERIOD, CATEGORY, "bal_usd", ratio("bal_usd", "usd_rate").alias("bal_cad"), "unconverted_cnt"
     )
 

@@ -12,7 +12,7 @@ from tallyhouse.functions.money import cents, from_cents
 from tallyhouse.operators.series import MONTH, date_span, dated_on, pair_months
 from tallyhouse.periods import DateLike, month_end
 from tallyhouse.plans.accounts import PERIOD, is_category, read_accounts, with_customer
-from tallyhouse.plans.rates import month_end_rates
+from tallyhouse.plans.rates import month_end_rates, usd_value
 from tallyhouse.sources.tables import read_table
 
 
@@ -64,8 +64,8 @@ def growth_and_fx_effects(accounts: DataFrame, quotes: DataFrame, as_of: DateLik
     )
     rates = month_end_rates(quotes)
     for span, day in days.items():
-        rate = F.when(currency == "USD", 1.0).otherwise(F.col("usd_rate"))
-        positions = rates.attach(positions, currency, F.lit(day)).withColumn(f"{span}_rate", rate).drop("usd_rate")
+        quoted = rates.attach(positions, currency, F.lit(day))
+        positions = quoted.withColumn(f"{span}_rate", usd_value(currency)).drop("usd_rate")
     prev, curr, prev_rate, curr_rate = map(F.col, ("prev", "curr", "prev_rate", "curr_rate"))
     effects = {
         "prev_usd": prev * prev_rate,

@@ -10,7 +10,7 @@ from tallyhouse.operators.unions import union_all
 from tallyhouse.plans.accounts import with_customer
 from tallyhouse.sources.tables import read_table
 
-CREDIT = "CREDIT"
+CREDIT, DEBIT = "CREDIT", "DEBIT"
 
 # A wide row holds the credits of its own month (1) and of each month before it.
 WIDE_MONTHS = range(1, 19)

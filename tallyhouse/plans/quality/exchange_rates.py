@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import cents, from_cents
-from tallyhouse.plans.accounts import PERIOD, read_accounts
-from tallyhouse.plans.rates import month_end_rates
+from tallyhouse.functions.money import amounts, cents, convert, from_cents
+from tallyhouse.functions.text import currency_code
+from tallyhouse.plans.accounts import CATEGORY, LABELS, PERIOD, read_accounts, with_customer
+from tallyhouse.plans.rates import month_end_rates, usd_value
 from tallyhouse.sources.tables import read_table
 
 
@@ -38,6 +39,38 @@ def rate_audit(accounts: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def currency_misstatements(accounts: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per period and currency, how far the rollups' USD figures are off because they read every balance as CAD.
+
+    It covers the rows that the rollups convert: customers' deposits and credit with a balance and a row rate.
+    ``usd_published`` values the same rows at their own currency's rate, and is null without a quote.
+    """
+    currency, balance = currency_code("ccy"), cents("balance")
+    totals = (
+        with_customer(accounts)
+        .where(F.col(CATEGORY).isin(*LABELS.values()))
+        .dropna(subset=["balance", "exg_rate_val"])
+        .groupBy(PERIOD, currency.alias("ccy"))
+        .agg(
+            F.count("*").alias("row_cnt"),
+            F.sum(balance).alias("balance_total"),
+            F.sum(convert(balance, "exg_rate_val")).alias("usd_reported"),
+        )
+    )
+    published = convert("balance_total", usd_value(F.col("ccy")))
+    return (
+        month_end_rates(quotes.withColumn("ccy", currency))
+        .attach(totals, F.col("ccy"), F.col(PERIOD))
+        .withColumns({"usd_published": published, "overstatement": F.col("usd_reported") - published})
+        .select(PERIOD, "ccy", "row_cnt", *amounts("balance_total", "usd_reported", "usd_published", "overstatement"))
+    )
+
+
 def exchange_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size the effect of missing or wrong row rates on the USD totals."""
     return rate_audit(read_accounts(spark, data_dir), read_table(spark, data_dir, "fx_rates"))
+
+
+def currency_assumption_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size the error that comes from reading USD and foreign balances as CAD."""
+    return currency_misstatements(read_accounts(spark, data_dir), read_table(spark, data_dir, "fx_rates"))

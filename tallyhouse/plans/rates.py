@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_index, utc_day_number
@@ -20,6 +20,11 @@ def known_rates(quotes: DataFrame) -> Timeline:
     return _timeline(quotes.withColumn(VALID_FROM, F.col("published_ts")), by_day=True)
 
 
+def usd_value(currency: Column) -> Column:
+    """The USD value of one unit on a row with an attached ``usd_rate``. USD itself needs no quote."""
+    return F.when(currency == "USD", 1.0).otherwise(F.col("usd_rate"))
+
+
 def _timeline(quotes: DataFrame, by_day: bool = False) -> Timeline:
     usable = quotes.where("usd_rate > 0")
     best = greatest_per_key(usable, ["ccy", VALID_FROM], ["rate_dt", "published_ts", "usd_rate"])

@@ -49,9 +49,11 @@ def running_credits(volumes: DataFrame, start: DateLike, end: DateLike, uen: str
     rows = dated_between(of_customer(volumes, uen), PERIOD, start, end).select(
         "uen", PERIOD, cents(EXTERNAL_CREDITS).alias(EXTERNAL_CREDITS)
     )
+    summed = with_running_total(rows, "uen", [PERIOD, EXTERNAL_CREDITS], EXTERNAL_CREDITS, "running_sum")
+    # A task number as the last sort key lets the sort cut even a long run of equal rows.
     return (
-        with_running_total(rows, "uen", [PERIOD, EXTERNAL_CREDITS], EXTERNAL_CREDITS, "running_sum")
-        .orderBy(PERIOD, "uen", EXTERNAL_CREDITS, "running_sum")
+        summed.withColumn("task", F.spark_partition_id())
+        .orderBy(PERIOD, "uen", EXTERNAL_CREDITS, "running_sum", "task")
         .select("uen", *amounts(EXTERNAL_CREDITS), PERIOD, *amounts("running_sum"))
     )
 

@@ -1,4 +1,4 @@
-"""Incoming volume read across the monthly columns of each row. These jobs need no shuffle."""
+"""Incoming volume read across the monthly columns of each row."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import VOLUME_RATE
-from tallyhouse.functions.columns import add_all
-from tallyhouse.functions.money import cents, from_cents
-from tallyhouse.functions.ratios import percent_change
+from tallyhouse.functions.columns import add_all, sum_if
+from tallyhouse.functions.money import amounts, cents, from_cents
+from tallyhouse.functions.ratios import percent_change, relative_change
+from tallyhouse.operators.series import dated_between
 from tallyhouse.operators.unions import union_all
-from tallyhouse.plans.accounts import PERIOD
+from tallyhouse.plans.accounts import PERIOD, with_customer
 from tallyhouse.plans.ledger import month_column, read_volume_layouts, read_volumes
 from tallyhouse.sources.schemas import DATE_OR_TEXT, NUMBER, TEXT, require_columns
 from tallyhouse.sources.sinks import overwrite_table
@@ -79,6 +80,30 @@ def mixed_layout_volumes(layouts: Iterable[DataFrame], rate: float = VOLUME_RATE
     return union_all(*map(one_layout, layouts))
 
 
+def like_for_like_growth(volumes: DataFrame) -> DataFrame:
+    """Per customer and month: the last six months' volume against the same six months a year earlier.
+
+    Only rows with a value for all twelve months are compared, so that opening an account is not taken for
+    growth. Unlike ``inc_trx_yoy``, the change is a ratio of spans of equal length and season.
+    """
+    older = add_all(cents(month_column(number)) for number in OLDER_MONTHS)
+    recent = add_all(cents(month_column(number - 12)) for number in OLDER_MONTHS)
+    is_comparable = F.col("recent").isNotNull() & F.col("older").isNotNull()
+    totals = (
+        dated_between(with_customer(volumes), PERIOD)
+        .withColumns({"recent": recent, "older": older})
+        .groupBy("uen", F.last_day(PERIOD).alias("month_end"))
+        .agg(
+            F.count("*").alias("row_cnt"),
+            F.count_if(is_comparable).alias("compared_cnt"),
+            sum_if(is_comparable, "recent").alias("volume"),
+            sum_if(is_comparable, "older").alias("volume_prev"),
+        )
+    )
+    change = relative_change("volume", "volume_prev").alias("volume_yoy")
+    return totals.select("uen", "month_end", "row_cnt", "compared_cnt", *amounts("volume", "volume_prev"), change)
+
+
 def incoming_volume_wide(
     spark: SparkSession, data_dir: str, *, rate: float = VOLUME_RATE, output: str | None = None
 ) -> DataFrame:
@@ -91,3 +116,8 @@ def incoming_volume_mixed_layouts(
 ) -> DataFrame:
     """Write the wide incoming volumes of the current and the archived layout to one table."""
     return overwrite_table(mixed_layout_volumes(read_volume_layouts(spark, data_dir), rate), output)
+
+
+def incoming_volume_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's half-year incoming volume against the same months and accounts a year earlier."""
+    return like_for_like_growth(read_volumes(spark, data_dir))

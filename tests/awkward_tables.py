@@ -104,6 +104,7 @@ def awkward_tables(seed: int) -> dict[str, pa.Table]:
         exg_rate_val=RATES,
         ac_tp_cd=["D", "T", "L", "L", "S", "d", None],
         int_rate_tp=["fixed", None],
+        src_stm_cd=["DDA"] * 12 + ["LNS", None],
         src_trnst_nbr=[1] * 10 + [2, 3, None],
         src_resp_node_dept_id=[1, 2, None],
         rsk_tp_id=[9] * 8 + [2, 10, None],

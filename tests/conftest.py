@@ -58,3 +58,10 @@ def as_if_large(spark):
     """Make small tables take the paths meant for large ones: hot keys are split and nothing is broadcast."""
     with settings(spark, {HOT_KEY_MIN_ROWS: 0, BROADCAST_MAX_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep every task of a shuffle, so that the rows per task show how evenly they were spread."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        yield

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import io
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.catalog import Job, specification
@@ -89,6 +93,42 @@ def physical_plan(result: DataFrame) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+def largest_task_share(result: DataFrame) -> float:
+    """The share of the rows that the fullest task of the last stage produces."""
+    tasks = Counter(task for task, *_ in result.select(F.spark_partition_id(), "*").collect())
+    return max(tasks.values()) / tasks.total()
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files that readers see under a folder. Spark names each anew, so a rewrite shows."""
+    found = (path.relative_to(folder) for path in folder.rglob("*.parquet"))
+    return {folder / path for path in found if not any(part.startswith(("_", ".")) for part in path.parts)}
+
+
+class Stopped(Exception):
+    """Stands for a run that is cut off."""
+
+
+@contextmanager
+def stopping(
+    owner: object, name: str, *, after: int = 0, once_done: bool = False, seen_as: type[Exception] = Stopped
+) -> Iterator[None]:
+    """Cut the block off at a function, after that many calls of it: on entry or, with ``once_done``, on exit."""
+    original, calls = getattr(owner, name), count()
+
+    def stand_in(*args, **kwargs):
+        if next(calls) < after:
+            return original(*args, **kwargs)
+        if once_done:
+            original(*args, **kwargs)
+        raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(seen_as) as caught:
+        patch.setattr(owner, name, stand_in)
+        yield
+    assert Stopped.__name__ in caught.exconly()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

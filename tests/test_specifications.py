@@ -1,9 +1,11 @@
 """Every job against the plain SQL that states its result."""
 
+import re
+
 import pytest
 
 from tallyhouse.catalog import JOBS, specification
-from tests.support import assert_meets_specification, settings
+from tests.support import assert_meets_specification, physical_plan, settings
 
 every_specified_job = pytest.mark.parametrize(
     "job", [pytest.param(job, id=name) for name, job in JOBS.items() if specification(job)]
@@ -12,7 +14,9 @@ every_specified_job = pytest.mark.parametrize(
 
 @every_specified_job
 def test_on_sample_tables(spark, small_dir, job):
-    assert_meets_specification(job, job(spark, small_dir), small_dir)
+    result = job(spark, small_dir)
+    assert_meets_specification(job, result, small_dir)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
 
 
 @every_specified_job
