@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.text import KEY_SEPARATOR, NULL_STAND_IN, key_part
-from tallyhouse.operators.skew import hot_keys, is_among, overloaded_keys
+from tallyhouse.operators.skew import hot_keys, is_among, overloaded_keys, scatter
 from tallyhouse.session import BROADCAST_MAX_BYTES, setting, shuffle_width
+from tallyhouse.sources.workspace import materialize_and_measure
 
 JOIN_KEY = "join_key"
 
 _SALT = "_salt"
+_SALTS_PER_TASK = 4
 
 # Salting copies right rows, so it suits only joins that never return a right row on its own.
 _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
@@ -29,32 +32,37 @@ def skew_join(
     """
     if how not in _LEFT_DRIVEN:
         raise ValueError(f"how must be one of {_LEFT_DRIVEN}, got {how!r}")
-    if hot := hot_keys(rows, keys[0]):
-        rows, other = _salted(rows, other, keys[0], hot)
-        keys = [*keys, _SALT]
-    if not match_nulls:
-        return rows.join(other, list(keys), how).drop(_SALT)
-    twins = {key: f"_other_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(other.withColumnsRenamed(twins), same_key, how).drop(_SALT, *twins.values())
+    rows, other, keys = _salted(rows, other, keys, hot_keys(rows, keys[0]))
+    joined = _join_matching_nulls(rows, other, keys, how) if match_nulls else rows.join(other, keys, how)
+    return joined.drop(_SALT)
+
+
+def with_group_totals(rows: DataFrame, key: str, /, **totals: Column) -> DataFrame:
+    """Add aggregates over all the rows of each row's key, null being a key like any other.
+
+    A window would put a hot key in one task. Here one scan yields the totals, their size and the hot keys. Small
+    totals are broadcast, which leaves the rows where they are; large ones are joined with the hot keys salted.
+    """
+    groups = rows.groupBy(key).agg(F.count("*").alias("load"), *named(totals))
+    groups, measured = materialize_and_measure(groups, size=_size_as_text(groups))
+    if measured["size"] <= setting(rows.sparkSession, BROADCAST_MAX_BYTES):
+        return _join_matching_nulls(rows, F.broadcast(groups.drop("load")), [key], "left")
+    salted = _salted(rows, groups.drop("load"), [key], overloaded_keys(groups, key))
+    return _join_matching_nulls(*salted, "left").drop(_SALT)
 
 
 def fan_out_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Left join with many rows per key on both sides, balanced by the size of each key's output."""
     left, right = (side.groupBy(key).agg(F.count("*").alias(name)) for name, side in (("m", rows), ("n", other)))
     loads = left.join(right, key).select(key, (F.col("m").cast("double") * F.col("n")).alias("load"))
-    keys = [key]
-    if hot := overloaded_keys(loads, key):
-        rows, other = _salted(rows, other, key, hot)
-        keys.append(_SALT)
+    rows, other, keys = _salted(rows, other, [key], overloaded_keys(loads, key))
     # A fixed width, because Spark would size the tasks by their small input rather than their large output.
     return rows.repartition(shuffle_width(rows.sparkSession), *keys).join(other, keys, "left").drop(_SALT)
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows, measured as text rather than estimated, are within the size limit for a broadcast."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return size <= setting(rows.sparkSession, BROADCAST_MAX_BYTES)
+    return rows.agg(_size_as_text(rows)).first()[0] <= setting(rows.sparkSession, BROADCAST_MAX_BYTES)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -89,11 +97,24 @@ def normalized_join(
     return lookup_join(keyed_rows, keyed_lookup, [JOIN_KEY])
 
 
-def _salted(rows: DataFrame, other: DataFrame, key: str, hot: list) -> tuple[DataFrame, DataFrame]:
-    """Give each hot left row one of many salts, and copy each hot right row for all of them."""
-    salts = 4 * shuffle_width(rows.sparkSession)
-    is_hot = is_among(key, hot)
-    # The input partition parts exact copies. Unlike a random salt, this one is the same when a task is retried.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts).cast("int")
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0)), other.withColumn(_SALT, F.explode(all_salts))
+def _size_as_text(rows: DataFrame) -> Column:
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0))
+
+
+def _salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: list
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and their join keys, once each hot left row has one of many salts and each hot right row all."""
+    if not hot:
+        return rows, other, list(keys)
+    salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    is_hot = is_among(keys[0], hot)
+    one_salt = F.when(is_hot, F.pmod(scatter(rows.columns), salts).cast("int")).otherwise(0)
+    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return rows.withColumn(_SALT, one_salt), other.withColumn(_SALT, all_salts), [*keys, _SALT]
+
+
+def _join_matching_nulls(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    twins = {key: f"_other_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return rows.join(other.withColumnsRenamed(twins), same_key, how).drop(*twins.values())

@@ -15,6 +15,7 @@ from pyspark.sql.types import DateType
 
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.dates import iso_date
+from tallyhouse.functions.lists import distinct_list
 from tallyhouse.periods import DateLike, as_date, month_number
 from tallyhouse.sources.schemas import DATE_OR_TEXT, require_columns
 
@@ -65,6 +66,20 @@ def months_back(keys: Sequence[str], month: ColumnOrName, furthest: int, nearest
     return Window.partitionBy(*keys).orderBy(month).rangeBetween(-furthest, -nearest)
 
 
+def reported_months(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key and ``month`` with rows, and the nearest such months ``before`` and ``after`` it, if any.
+
+    Each task sends one short list per key, where a distinct and a window would shuffle every month twice.
+    """
+    place = F.col("place")
+    return (
+        rows.groupBy(key)
+        .agg(distinct_list(MONTH).alias("months"))
+        .select(key, "months", F.posexplode("months").alias("place", MONTH))
+        .select(key, MONTH, F.get("months", place - 1).alias("before"), F.get("months", place + 1).alias("after"))
+    )
+
+
 def fill_months(monthly: DataFrame, key: str, through: DateLike | None = None) -> DataFrame:
     """Add the months missing from each key's first ``month`` to its last, or on to a later date ``through``.
 

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import constant
 from tallyhouse.session import HOT_KEY_MIN_ROWS, setting, shuffle_width
 
 # A key is hot when it holds more than a quarter of what an average task receives.
 _HOT_KEYS_PER_TASK = 4
 
+# Fewer rows than this are not worth a task, and a file, of their own.
+_MIN_ROWS_PER_TASK = 10_000
+
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key``, null included, that have too many rows for one task."""
@@ -40,6 +46,32 @@ def in_ranges(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -
     return ranges.drop("_input").sortWithinPartitions(*order)
 
 
+def clustered(rows: DataFrame, partition: str, key: str, detail: str) -> DataFrame:
+    """Deal the rows into even, sorted tasks that each hold few values of ``partition`` and whole keys within them.
+
+    Only hot keys are cut, by ``detail``. A range shuffle would do the same, but it reads every column a second
+    time to find its borders. ``partition`` must be a non-null column with few values, such as the period.
+    """
+    value = F.col(partition).cast("string")
+    sizes = dict(sorted(rows.groupBy(value).count().collect()))
+    if not sizes:
+        return rows
+    total = sum(sizes.values())
+    rows_per_task = max(ceil(total / shuffle_width(rows.sparkSession)), _MIN_ROWS_PER_TASK)
+    # The partitions lie end to end on a line as long as the table, and a key's hash gives its place in its own.
+    starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    start, size = (constant(numbers, "map<string,bigint>")[value] for numbers in (starts, sizes))
+    piece = F.when(is_among(key, hot_keys(rows, key)), scatter([detail]))
+    task = F.floor((start + F.pmod(F.xxhash64(key, piece), size)) / rows_per_task).cast("int")
+    dealt = rows.withColumn("_task", task).repartitionById(ceil(total / rows_per_task), "_task")
+    return dealt.drop("_task").sortWithinPartitions(partition, key, detail)
+
+
+def scatter(columns: Sequence[str]) -> Column:
+    """A hash that also parts exact copies, by their input task. Unlike a random number it survives a retry."""
+    return F.xxhash64(F.spark_partition_id(), *columns)
+
+
 def is_among(key: str, values: list) -> Column:
     """Whether the key is one of the values. Unlike ``isin`` it matches null and is never null itself."""
     listed = F.col(key).isin([value for value in values if value is not None])

@@ -14,7 +14,7 @@ from tallyhouse.functions.columns import count_present, named, sum_if
 from tallyhouse.functions.dates import month_index
 from tallyhouse.functions.money import amounts, cents, from_cents
 from tallyhouse.functions.ratios import percent_change
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import with_group_totals
 from tallyhouse.operators.series import dated_between, months_back
 from tallyhouse.plans.accounts import LABELS, PERIOD, PRODUCT_LEVELS, is_category, read_accounts, with_customer
 from tallyhouse.sources.schemas import DATE_OR_TEXT, NUMBER, TEXT, require_columns
@@ -88,14 +88,11 @@ def account_metrics(
     """One row per snapshot row, under sixteen readable titles, for sources that have no history yet.
 
     Last year's values are assumed to be fixed shares of the row's unconverted amounts, and every balance is
-    shown both as a deposit and as credit. Incoming volume is the customer's total over all its rows, which is
-    aggregated and joined back, since a window would put a large customer in one task.
+    shown both as a deposit and as credit. Incoming volume is the customer's total over all its rows.
     """
     require_columns(accounts, MAPPED_COLUMNS)
-    rows = accounts.select(*MAPPED_COLUMNS)
-    volumes = rows.groupBy("uen").agg(
-        *(from_cents(sum_if(_is_kept_in(currency), cents("txn_vol"))).alias(currency) for currency in CURRENCIES)
-    )
+    volumes = {currency: from_cents(sum_if(_is_kept_in(currency), cents("txn_vol"))) for currency in CURRENCIES}
+    rows = with_group_totals(accounts.select(*MAPPED_COLUMNS), "uen", **volumes)
     balance = F.col("balance")
     balances = {c: F.when(_is_kept_in(c), balance).otherwise(_into(c, balance, rate)) for c in CURRENCIES}
     customer_volumes = {currency: F.col(currency) for currency in CURRENCIES}
@@ -113,7 +110,7 @@ def account_metrics(
     levels = F.lit(len(PRODUCT_LEVELS)) if count_empty_levels else count_present(PRODUCT_LEVELS)
     report["Current Product Count"] = levels
     report["Product Penetration"] = levels / product_total
-    return skew_join(rows, volumes, ["uen"], match_nulls=True).select(*named(report))
+    return rows.select(*named(report))
 
 
 def _is_kept_in(currency: str) -> Column:
@@ -141,5 +138,5 @@ def account_metrics_report(
     output: str | None = None,
 ) -> DataFrame:
     """Write the titled account-level report of converted balances, customer volumes and product depth."""
-    accounts = read_accounts(spark, data_dir)
-    return overwrite_table(account_metrics(accounts, rate, product_total, count_empty_levels=count_empty_levels), output)
+    report = account_metrics(read_accounts(spark, data_dir), rate, product_total, count_empty_levels=count_empty_levels)
+    return overwrite_table(report, output)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import end_of_month, month_index
-from tallyhouse.operators.series import MONTH, date_span, month_calendar
+from tallyhouse.operators.series import MONTH, date_span, month_calendar, reported_months
 from tallyhouse.plans.accounts import PERIOD, read_accounts, with_customer
 
 # Each published count, and the events that it covers. A lapse is a pause if the customer comes back.
@@ -22,14 +22,12 @@ _COUNTS = {
 
 def lifecycle_counts(accounts: DataFrame) -> DataFrame:
     """One row per month of the table's span, with its active customers by history and those who dropped out."""
-    active = with_customer(accounts).select("uen", month_index(PERIOD).alias(MONTH)).distinct()
-    in_time = Window.partitionBy("uen").orderBy(MONTH)
+    active = reported_months(with_customer(accounts).withColumn(MONTH, month_index(PERIOD)), "uen")
     month, before, after = F.col(MONTH), F.col("before"), F.col("after")
     arrival = F.when(before.isNull(), "new").when(before == month - 1, "continuing").otherwise("returning")
     departure = F.when(after.isNull(), "lost").when(after > month + 1, "paused")
     counts = (
-        active.withColumns({"before": F.lag(MONTH).over(in_time), "after": F.lead(MONTH).over(in_time)})
-        .select(F.stack(F.lit(2), month, arrival, month + 1, departure).alias(MONTH, "event"))
+        active.select(F.stack(F.lit(2), month, arrival, month + 1, departure).alias(MONTH, "event"))
         .groupBy(MONTH)
         .agg(*(F.count_if(F.col("event").isin(*events)).alias(name) for name, events in _COUNTS.items()))
     )

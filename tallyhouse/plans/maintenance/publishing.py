@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import cents, from_cents
 from tallyhouse.operators.series import dated_on
-from tallyhouse.operators.skew import in_ranges
+from tallyhouse.operators.skew import clustered
 from tallyhouse.periods import DateLike, month_end
 from tallyhouse.plans.accounts import PERIOD, read_accounts
 from tallyhouse.sources.files import Folder
@@ -19,10 +19,10 @@ from tallyhouse.sources.workspace import output_folder
 def publish_snapshots(accounts: DataFrame, folder: Folder) -> DataFrame:
     """Replace the periods that ``accounts`` holds, and return the whole table as any reader would find it.
 
-    Rows are laid out in customer order, so a customer lookup skips most files by their statistics. Cutting
-    that order into even ranges lets a large customer span neighbouring files.
+    A customer's rows of a period lie together in one file, and each file is in customer order, so a lookup skips
+    most of it by its statistics. Only a customer too large for one task spans several files.
     """
-    write_partitions(in_ranges(accounts, [PERIOD, "uen", "acct_id"]), folder, [PERIOD])
+    write_partitions(clustered(accounts, PERIOD, "uen", "acct_id"), folder, [PERIOD])
     if not any(name.startswith(f"{PERIOD}=") for name in folder.names()):
         return read_stored(folder, accounts.schema)
     published = accounts.sparkSession.read.parquet(folder.path)

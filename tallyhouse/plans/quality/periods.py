@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import iso_date, month_index, shift_month_end
+from tallyhouse.functions.dates import end_of_month, iso_date, month_index
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.series import MONTH, reported_months
 from tallyhouse.operators.unions import union_all
 from tallyhouse.plans.accounts import EXTRACT_PERIOD, PERIOD, read_accounts, with_customer
 from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.workspace import materialize
 
 # The monthly sources that keep their period as text, and the column that holds it.
 TEXT_PERIODS = {
@@ -46,22 +49,28 @@ def period_text_statuses(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def reporting_gaps(accounts: DataFrame) -> DataFrame:
-    """One row per run of months that a customer skips between two reported months."""
-    reported = (
-        with_customer(accounts).groupBy("uen", PERIOD).agg(F.count_distinct("acct_id").alias("accounts_before"))
-    )
-    in_time = Window.partitionBy("uen").orderBy(PERIOD)
-    paired = reported.withColumns(
-        {"resumed": F.lead(PERIOD).over(in_time), "accounts_after": F.lead("accounts_before").over(in_time)}
+    """One row per run of months that a customer skips between two reported months.
+
+    The gaps are found first, so that accounts are counted only in the few months that border one.
+    """
+    rows = with_customer(accounts).select("uen", month_index(PERIOD).alias(MONTH), "acct_id")
+    before, after = F.col("before"), F.col("after")
+    gaps = reported_months(rows, "uen").select("uen", F.col(MONTH).alias("before"), after).where(after > before + 1)
+    borders = materialize(gaps.withColumn(MONTH, F.explode(F.array(before, after))))
+    counted = (
+        lookup_join(rows, borders, ["uen", MONTH], "inner")
+        .distinct()
+        .groupBy("uen", before, after)
+        .agg(*(F.count_if(F.col(MONTH) == F.col(side)).alias(f"accounts_{side}") for side in ("before", "after")))
     )
-    return paired.select(
+    return counted.select(
         "uen",
-        shift_month_end(PERIOD, 1).alias("gap_start"),
-        shift_month_end("resumed", -1).alias("gap_end"),
-        (month_index("resumed") - month_index(PERIOD) - 1).alias("month_cnt"),
+        end_of_month(before + 1).alias("gap_start"),
+        end_of_month(after - 1).alias("gap_end"),
+        (after - before - 1).alias("month_cnt"),
         "accounts_before",
         "accounts_after",
-    ).where("month_cnt > 0")
+    )
 
 
 def period_text_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import AS_OF
+from tallyhouse.functions.columns import sum_if
 from tallyhouse.functions.money import amounts, cents, from_cents
-from tallyhouse.operators.joins import fan_out_join, skew_join
+from tallyhouse.operators.joins import fan_out_join, with_group_totals
 from tallyhouse.operators.running import with_running_total
 from tallyhouse.operators.series import dated_between, with_date
 from tallyhouse.periods import DateLike, as_date, trailing_year_start
@@ -36,17 +38,21 @@ class TrailingMetric:
     amount_column: str = "amount"
     tie_breaker: str = "posting_id"
 
-    def qualifying(self, ledger: DataFrame) -> DataFrame:
-        """The rows that count towards the metric."""
-        labelled = ledger.where(F.col(self.key).isNotNull() & (F.col(self.label_column) == self.label))
-        return dated_between(labelled, self.date_column, trailing_year_start(as_date(self.as_of)))
+    @property
+    def start(self) -> date:
+        """The earliest date that qualifies."""
+        return trailing_year_start(as_date(self.as_of))
+
+    def is_labelled(self) -> Column:
+        """Whether a row has a key and carries the label."""
+        return F.col(self.key).isNotNull() & (F.col(self.label_column) == self.label)
 
 
 def with_trailing_total(ledger: DataFrame, metric: TrailingMetric) -> DataFrame:
     """Every ledger row once, with its key's total; null for a key without qualifying amounts."""
-    total = from_cents(F.sum(cents(metric.amount_column))).alias(TOTAL)
-    totals = metric.qualifying(ledger).groupBy(metric.key).agg(total)
-    return skew_join(with_date(ledger, metric.date_column), totals, [metric.key]).select(*ledger.columns, TOTAL)
+    qualifies = metric.is_labelled() & (F.col(metric.date_column) >= metric.start)
+    total = from_cents(sum_if(qualifies, cents(metric.amount_column)))
+    return with_group_totals(with_date(ledger, metric.date_column), metric.key, **{TOTAL: total})
 
 
 def with_running_totals(ledger: DataFrame, metric: TrailingMetric) -> DataFrame:
@@ -56,7 +62,8 @@ def with_running_totals(ledger: DataFrame, metric: TrailingMetric) -> DataFrame:
     ``with_trailing_total``, which keeps only the last total.
     """
     order = [metric.date_column, metric.tie_breaker]
-    steps = metric.qualifying(ledger).select(metric.key, *order, cents(metric.amount_column).alias("_step"))
+    qualifying = dated_between(ledger.where(metric.is_labelled()), metric.date_column, metric.start)
+    steps = qualifying.select(metric.key, *order, cents(metric.amount_column).alias("_step"))
     reached = with_running_total(steps, metric.key, order, "_step", TOTAL).select(metric.key, TOTAL).distinct()
     totals = reached.select(metric.key, *amounts(TOTAL))
     return fan_out_join(with_date(ledger, metric.date_column), totals, metric.key).select(*ledger.columns, TOTAL)

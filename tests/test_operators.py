@@ -6,17 +6,18 @@ from itertools import accumulate
 from random import Random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.as_of import Timeline
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.hierarchy import roll_up_hierarchy
-from tallyhouse.operators.joins import fan_out_join, lookup_join, normalized_join, skew_join
+from tallyhouse.operators.joins import fan_out_join, lookup_join, normalized_join, skew_join, with_group_totals
 from tallyhouse.operators.quantiles import quantile_buckets
 from tallyhouse.operators.ranking import greatest_per_key, top_k
 from tallyhouse.operators.running import with_running_total
-from tallyhouse.operators.series import fill_months, months_back, pair_months
-from tallyhouse.operators.skew import hot_keys, in_ranges
+from tallyhouse.operators.series import fill_months, months_back, pair_months, reported_months
+from tallyhouse.operators.skew import clustered, hot_keys, in_ranges
 from tallyhouse.periods import month_number
 from tallyhouse.session import BROADCAST_MAX_BYTES
 from tests.support import assert_same_rows, largest_task_share, physical_plan, settings
@@ -58,6 +59,16 @@ def test_a_salted_join_spreads_the_hot_key(skewed, as_if_large, uncoalesced):
     assert largest_task_share(skew_join(skewed, totals, ["key"])) < 0.25
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, False), (1_000_000, True)])
+def test_group_totals_equal_a_window_but_stay_spread(spark, skewed, as_if_large, uncoalesced, limit, is_broadcast):
+    with settings(spark, {BROADCAST_MAX_BYTES: limit}):
+        totalled = with_group_totals(skewed, "key", total=F.sum("id"))
+    assert ("Broadcast" in physical_plan(totalled)) == is_broadcast
+    windowed = skewed.withColumn("total", F.sum("id").over(Window.partitionBy("key")))
+    assert_same_rows(*(rows.groupBy("key", "total").count() for rows in (totalled, windowed)))
+    assert largest_task_share(totalled) < 0.25
+
+
 def test_a_fan_out_join_is_balanced_by_its_output(spark, as_if_large):
     # Key 0 has few rows on either side, yet nine tenths of the result.
     side = spark.range(20_000, numPartitions=4).selectExpr("if(id < 400, 0, id) AS key", "id")
@@ -113,6 +124,17 @@ def test_ranges_are_sorted_and_cut_through_copies(skewed, uncoalesced):
     assert largest_task_share(ranged) < 0.25
 
 
+def test_clustering_cuts_only_hot_keys_and_keeps_tasks_even(skewed):
+    # One of the three parts holds four fifths of the rows.
+    rows = skewed.where("key IS NOT NULL").withColumn("part", F.expr("least(id div 7 % 10, 2)"))
+    dealt = clustered(rows, "part", "key", "id")
+    placed = dealt.select("part", "key", F.spark_partition_id().alias("task")).collect()
+    tasks = Counter((row.part, row.key) for row in set(placed))
+    assert len(placed) == 75_000 and {key for (_, key), count in tasks.items() if count > 1} == {0}
+    assert len({(row.part, row.task) for row in placed}) <= 8 + 2
+    assert largest_task_share(dealt) < 0.15
+
+
 @pytest.mark.parametrize("k", [3, 1500])
 def test_top_k_equals_a_sort(spark, k):
     rows = spark.range(6000, numPartitions=4).selectExpr("nullif(id % 3, 2) AS team", "id * 7919 % 6007 AS score")
@@ -175,7 +197,8 @@ def test_components_equal_those_found_by_merging_sets(spark):
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
     members = found.groupBy("component").agg(F.collect_list("node")).collect()
     assert all(component in nodes for component, nodes in members)
-    assert sorted(sorted(nodes) for _, nodes in members) == sorted(sorted(g) for g in set(groups.values()) if len(g) > 1)
+    expected = sorted(sorted(group) for group in set(groups.values()) if len(group) > 1)
+    assert sorted(sorted(nodes) for _, nodes in members) == expected
 
 
 def test_a_hierarchy_equals_the_one_walked_step_by_step(spark):
@@ -195,7 +218,7 @@ def test_a_hierarchy_equals_the_one_walked_step_by_step(spark):
         (node, node, path[-1], len(path) - 1, sizes[node], sum(low for low, above in paths.items() if node in above))
         for node, path in paths.items()
     ] + [(node, node, None, None, None, None) for node in parents.keys() - paths.keys()]
-    nodes = spark.createDataFrame([(n, parent, n) for n, parent in parents.items()], "node long, parent long, value long")
+    nodes = spark.createDataFrame(list(parents.items()), "node long, parent long").withColumn("value", F.col("node"))
     assert_same_rows(roll_up_hierarchy(nodes).withColumn("total", F.col("total").cast("long")), expected)
 
 
@@ -207,7 +230,10 @@ def test_monthly_series_count_calendar_months_rather_than_rows(spark):
         return rows.select(F.col("month") - january, *columns)
 
     filled = fill_months(monthly, "key", through=date(2024, 4, 30))
-    assert_same_rows(offsets(filled, "is_reported", "value"), [(0, True, 1), (1, False, None), (2, True, 4), (3, False, None)])
+    unbroken = [(0, True, 1), (1, False, None), (2, True, 4), (3, False, None)]
+    assert_same_rows(offsets(filled, "is_reported", "value"), unbroken)
+    neighbours = offsets(reported_months(monthly.union(monthly), "key"), "before", "after")
+    assert_same_rows(neighbours, [(0, None, january + 2), (2, january, None)])
     earlier = [F.sum("value").over(months_back(["key"], "month", back, back)) for back in (1, 2)]
     assert_same_rows(offsets(monthly, *earlier), [(0, None, None), (2, None, 1)])
     paired = pair_months(monthly, 2, "2024-01-31", "2024-04-30")
