@@ -14,11 +14,13 @@ from tallyhouse.models.forecast import incoming_volume_forecast
 from tallyhouse.models.offers import next_product_offers
 from tallyhouse.models.segments import customer_segments
 from tallyhouse.plans.balances.averages import trailing_average_balances
+from tallyhouse.plans.balances.bridge import customer_balance_bridge
 from tallyhouse.plans.balances.calendar_year import borrower_linkage_target, calendar_year_comparison
 from tallyhouse.plans.balances.currencies import all_currency_balances, current_balances_by_currency
 from tallyhouse.plans.balances.flat_rate import account_metrics_report, customer_yoy_by_currency
 from tallyhouse.plans.balances.last_report import last_report_rollup
 from tallyhouse.plans.balances.rolling import customer_rolling_rollup
+from tallyhouse.plans.balances.summaries import customer_month_summaries
 from tallyhouse.plans.credit.facilities import facility_lead_times, revolving_utilization
 from tallyhouse.plans.credit.loans import loan_maturity_ladder, risk_class_migration
 from tallyhouse.plans.customers.groups import linked_customer_groups, ultimate_parent_exposure
@@ -34,6 +36,7 @@ from tallyhouse.plans.maintenance.corrections import account_snapshot_upsert, re
 from tallyhouse.plans.maintenance.feed import account_feed_ingest
 from tallyhouse.plans.maintenance.history import account_attribute_history
 from tallyhouse.plans.maintenance.publishing import publish_period_partitions
+from tallyhouse.plans.maintenance.repairs import repaired_account_snapshots, rollup_repair_impact
 from tallyhouse.plans.products.adoption import (
     adoption_cohort_retention,
     approx_trailing_product_holders,
@@ -62,6 +65,7 @@ from tallyhouse.plans.validation.spot_checks import (
     validate_term_loan_balances,
     validate_transaction_running_sum,
 )
+from tallyhouse.plans.volumes.lateness import incoming_volume_completeness
 from tallyhouse.plans.volumes.monthly import (
     incoming_volume_monthly,
     incoming_volume_spikes,
@@ -93,6 +97,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         account_metrics_report,
         all_currency_balances,
         trailing_average_balances,
+        customer_balance_bridge,
+        customer_month_summaries,
     ),
     "volumes": (
         incoming_volume_monthly,
@@ -101,6 +107,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         incoming_volume_like_for_like,
         year_to_date_incoming_volume,
         incoming_volume_spikes,
+        incoming_volume_completeness,
         trailing_metric_total,
         trailing_metric_running_join,
         build_wide_transactions,
@@ -171,6 +178,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         account_attribute_history,
         unify_source_layouts,
         clean_flags_and_durations,
+        repaired_account_snapshots,
+        rollup_repair_impact,
     ),
     "streaming": (
         stream_feed_validation,

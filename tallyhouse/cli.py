@@ -11,6 +11,7 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import JOBS, Job
+from tallyhouse.operators.differences import TOLERANCE, column_differences
 from tallyhouse.periods import as_date
 from tallyhouse.session import build_session
 from tallyhouse.sources.schemas import SchemaError
@@ -24,11 +25,18 @@ def sql(spark: SparkSession, data_dir: str, *, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def compare(
+    spark: SparkSession, table: str, *, baseline: str, keys: Sequence[str], tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Compare the Parquet table at --data with an earlier version of it, column by column."""
+    return column_differences(spark.read.parquet(baseline), spark.read.parquet(table), keys, tolerance)
+
+
 def build_parser() -> ArgumentParser:
     """One sub-command per job, described by the job's own docstring and signature."""
     parser = ArgumentParser(prog="tallyhouse", description="Month-end customer metrics, as Spark jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (*JOBS.values(), sql):
+    for job in (*JOBS.values(), sql, compare):
         description = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

@@ -21,6 +21,11 @@ def fold(text: ColumnOrName) -> Column:
     return F.trim(F.lower(as_column(text).cast("string")))
 
 
+def unpadded(text: ColumnOrName) -> Column:
+    """The text without the spaces and tabs around it."""
+    return F.btrim(text, F.lit(" \t"))
+
+
 def currency_code(text: ColumnOrName) -> Column:
     """A currency code in upper case, without leading and trailing spaces."""
     return F.upper(F.trim(text))

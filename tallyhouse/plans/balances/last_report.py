@@ -9,27 +9,14 @@ from tallyhouse.functions.columns import indicator, sum_if
 from tallyhouse.functions.lists import union_of
 from tallyhouse.functions.money import amounts
 from tallyhouse.functions.ratios import relative_change
-from tallyhouse.operators.series import with_date
 from tallyhouse.periods import TRAILING_YEAR_DAYS
-from tallyhouse.plans.accounts import BALANCES, PERIOD, ROLLUP_COLUMNS, balance_terms, read_accounts, with_customer
-from tallyhouse.sources.schemas import require_columns
+from tallyhouse.plans.accounts import BALANCES, PERIOD
+from tallyhouse.plans.balances.summaries import customer_months, read_customer_months
 from tallyhouse.sources.sinks import overwrite_table
 
 LAST_PERIOD = "last_rpt_prd_end_dt"
 
 
-def customer_months(accounts: DataFrame) -> DataFrame:
-    """One row per customer and period, with the four balances in cents and the distinct ``products``."""
-    return (
-        with_customer(accounts)
-        .groupBy("uen", PERIOD)
-        .agg(
-            *(F.sum(term).alias(name) for name, term in balance_terms().items()),
-            F.collect_set("prod_nm").alias("products"),
-        )
-    )
-
-
 def data_availability() -> Column:
     """1 if deposits or credit are above zero in USD, each taken on its own, else 0."""
     return indicator(F.greatest("dep_bal_usd", "crd_bal_usd") > 0).alias("data_availability_indicator")
@@ -41,8 +28,11 @@ def at_last_report(accounts: DataFrame) -> DataFrame:
     Balances without values stay null. The rows are summed per period first, so the window that finds the
     latest date sees one row per month even for a customer with millions of accounts.
     """
-    require_columns(accounts, ROLLUP_COLUMNS)
-    monthly = customer_months(with_date(accounts, PERIOD))
+    return last_report_of_months(customer_months(accounts))
+
+
+def last_report_of_months(monthly: DataFrame) -> DataFrame:
+    """``at_last_report`` from rows that are already summed to ``customer_months``."""
     age = F.datediff(F.max(PERIOD).over(Window.partitionBy("uen")), PERIOD)
     is_latest = F.col("age") == 0
     totals = (
@@ -67,6 +57,11 @@ def at_last_report(accounts: DataFrame) -> DataFrame:
     )
 
 
-def last_report_rollup(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Write each customer's balances at its own latest reporting date, against its trailing year."""
-    return overwrite_table(at_last_report(read_accounts(spark, data_dir)), output)
+def last_report_rollup(
+    spark: SparkSession, data_dir: str, *, summaries: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write each customer's balances at its own latest reporting date, against its trailing year.
+
+    With a ``summaries`` folder, only the months that changed since the last run are read from the snapshots.
+    """
+    return overwrite_table(last_report_of_months(read_customer_months(spark, data_dir, summaries)), output)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import AS_OF
 from tallyhouse.functions.columns import indicator, sum_if
-from tallyhouse.functions.lists import distinct_list
+from tallyhouse.functions.lists import distinct_list, union_of
 from tallyhouse.functions.money import amounts
 from tallyhouse.functions.ratios import relative_change
 from tallyhouse.operators.series import with_date
 from tallyhouse.periods import DateLike, month_end, trailing_year_start
 from tallyhouse.plans.accounts import BALANCES, PERIOD, ROLLUP_COLUMNS, balance_terms, read_accounts, with_customer
+from tallyhouse.plans.balances.summaries import read_customer_months
 from tallyhouse.sources.schemas import require_columns
 from tallyhouse.sources.sinks import overwrite_table
 
@@ -27,18 +30,40 @@ def rolling_rollup(accounts: DataFrame, as_of: DateLike, calendar_months: bool =
     All figures come from one conditional aggregation: one scan, one shuffle of partial totals, no join.
     """
     require_columns(accounts, ROLLUP_COLUMNS)
+
+    def products(is_in_span: Column) -> Column:
+        return distinct_list(F.when(is_in_span, F.col("prod_nm")))
+
+    return _rollup(with_date(with_customer(accounts), PERIOD), balance_terms(), products, as_of, calendar_months)
+
+
+def rollup_of_months(monthly: DataFrame, as_of: DateLike, calendar_months: bool = False) -> DataFrame:
+    """``rolling_rollup`` from rows that are already summed to ``customer_months``."""
+
+    def products(is_in_span: Column) -> Column:
+        return union_of(F.collect_list(F.when(is_in_span, F.col("products"))))
+
+    return _rollup(monthly, {name: F.col(name) for name in BALANCES}, products, as_of, calendar_months)
+
+
+def _rollup(
+    rows: DataFrame,
+    terms: Mapping[str, Column],
+    products: Callable[[Column], Column],
+    as_of: DateLike,
+    calendar_months: bool,
+) -> DataFrame:
     as_of = month_end(as_of)
     period = F.col(PERIOD)
     spans = {
         "curr": period == as_of,
         "prev": (period >= trailing_year_start(as_of, calendar_months)) & (period < as_of),
     }
-    terms = balance_terms()
     measures = []
     for span, is_in_span in spans.items():
         measures += [F.zeroifnull(sum_if(is_in_span, term)).alias(f"{span}_{name}") for name, term in terms.items()]
-        measures.append(distinct_list(F.when(is_in_span, F.col("prod_nm"))).alias(f"prd_{span}"))
-    totals = with_date(with_customer(accounts), PERIOD).groupBy("uen").agg(*measures)
+        measures.append(products(is_in_span).alias(f"prd_{span}"))
+    totals = rows.groupBy("uen").agg(*measures)
     return totals.select(
         "uen",
         *amounts(*(f"curr_{name}" for name in BALANCES)),
@@ -65,7 +90,15 @@ def customer_rolling_rollup(
     *,
     as_of: DateLike = AS_OF,
     calendar_months: bool = False,
+    summaries: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Write every customer's current and trailing-year deposits, credit and products."""
-    return overwrite_table(rolling_rollup(read_accounts(spark, data_dir), as_of, calendar_months), output)
+    """Write every customer's current and trailing-year deposits, credit and products.
+
+    With a ``summaries`` folder, only the months that changed since the last run are read from the snapshots.
+    """
+    if summaries is None:
+        rollup = rolling_rollup(read_accounts(spark, data_dir), as_of, calendar_months)
+    else:
+        rollup = rollup_of_months(read_customer_months(spark, data_dir, summaries), as_of, calendar_months)
+    return overwrite_table(rollup, output)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,10 +13,10 @@ from tallyhouse.defaults import AS_OF
 from tallyhouse.functions.dates import end_of_month, month_index
 from tallyhouse.functions.money import amounts
 from tallyhouse.functions.ratios import relative_change
-from tallyhouse.operators.series import MONTH, dated_between, fill_months, months_back
+from tallyhouse.operators.series import MONTH, dated_between, fill_months
 from tallyhouse.periods import DateLike, month_end, month_ends, month_number
-from tallyhouse.plans.accounts import BALANCES, PERIOD, read_accounts
-from tallyhouse.plans.balances.last_report import customer_months
+from tallyhouse.plans.accounts import BALANCES, PERIOD
+from tallyhouse.plans.balances.summaries import read_customer_months
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.workspace import output_folder
@@ -34,23 +34,30 @@ HISTORY_COLUMNS = (
 _FINISHED = "_FINISHED"
 
 
-def rollup_history(accounts: DataFrame, as_of_dates: Sequence[date]) -> DataFrame:
+def rollup_history(monthly: DataFrame, as_of_dates: Sequence[date]) -> DataFrame:
     """Per as-of month-end and customer with rows then or in the twelve calendar months before: both spans.
 
-    The snapshots are summed per customer and month once, and a sliding window serves all the as-of dates.
+    One pass over the ``customer_months`` serves all the as-of dates. A year's balances are the difference of two
+    running totals, which is exact in cents and adds each month once rather than twelve times.
     """
     last = max(as_of_dates)
-    monthly = customer_months(dated_between(accounts, PERIOD, month_end(min(as_of_dates), -12), last))
-    series = fill_months(monthly.withColumn(MONTH, month_index(PERIOD)).drop(PERIOD), "uen", through=last)
-    prior_year = months_back(["uen"], MONTH, 12, 1)
-    spans = series.select(
+    needed = dated_between(monthly, PERIOD, month_end(min(as_of_dates), -12), last)
+    in_time = Window.partitionBy("uen").orderBy(MONTH)
+    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    series = fill_months(needed.withColumn(MONTH, month_index(PERIOD)).drop(PERIOD), "uen", through=last).withColumns(
+        {
+            "so_far": F.struct(*(F.zeroifnull(F.sum(name).over(before)).alias(name) for name in BALANCES)),
+            "year_products": F.collect_list("products").over(in_time.rowsBetween(-12, -1)),
+        }
+    )
+    spans = series.withColumn("year_ago", F.lag("so_far", 12).over(in_time)).select(
         "uen",
         MONTH,
         *(F.zeroifnull(name).alias(f"curr_{name}") for name in BALANCES),
-        *(F.zeroifnull(F.sum(name).over(prior_year)).alias(f"prev_{name}") for name in BALANCES),
+        *((F.col(f"so_far.{name}") - F.zeroifnull(f"year_ago.{name}")).alias(f"prev_{name}") for name in BALANCES),
         F.zeroifnull(F.array_size("products")).alias("prd_curr_cnt"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("products").over(prior_year)))).alias("prd_prev_cnt"),
-        (F.col("is_reported") | F.bool_or("is_reported").over(prior_year)).alias("has_rows"),
+        F.size(F.array_distinct(F.flatten("year_products"))).alias("prd_prev_cnt"),
+        (F.col("is_reported") | (F.size("year_products") > 0)).alias("has_rows"),
     )
     return spans.where(F.col("has_rows") & F.col(MONTH).isin(*map(month_number, as_of_dates))).select(
         "uen",
@@ -65,7 +72,7 @@ def rollup_history(accounts: DataFrame, as_of_dates: Sequence[date]) -> DataFram
 
 
 def backfill(
-    accounts: DataFrame,
+    monthly: DataFrame,
     first: DateLike,
     last: DateLike,
     folder: Folder,
@@ -87,7 +94,7 @@ def backfill(
     pending = [month for month in months if redo or not folder.contains(marks[month])]
     for start in range(0, len(pending), months_per_step):
         step = pending[start : start + months_per_step]
-        history.replace(step, rollup_history(accounts, step))
+        history.replace(step, rollup_history(monthly, step))
         for month in step:
             folder.mark(marks[month])
     return history.read(months)
@@ -101,8 +108,12 @@ def rollup_backfill(
     last: DateLike = AS_OF,
     months_per_step: int = MONTHS_PER_STEP,
     redo: bool = False,
+    summaries: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Rebuild the customer rollup for a range of as-of months, resuming where an earlier run stopped."""
-    accounts, folder = read_accounts(spark, data_dir), output_folder(spark, output)
-    return backfill(accounts, first, last, folder, months_per_step=months_per_step, redo=redo)
+    """Rebuild the customer rollup for a range of as-of months, resuming where an earlier run stopped.
+
+    With a ``summaries`` folder, the steps read the customer months kept there instead of the snapshots.
+    """
+    monthly, folder = read_customer_months(spark, data_dir, summaries), output_folder(spark, output)
+    return backfill(monthly, first, last, folder, months_per_step=months_per_step, redo=redo)

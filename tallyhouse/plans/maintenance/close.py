@@ -16,8 +16,9 @@ from tallyhouse.operators.unions import union_all
 from tallyhouse.periods import DateLike, month_end
 from tallyhouse.plans.accounts import ROLLUP_COLUMNS, read_accounts
 from tallyhouse.plans.balances.currencies import CURRENT_BALANCE_COLUMNS, non_revolving_balances
-from tallyhouse.plans.balances.last_report import at_last_report
-from tallyhouse.plans.balances.rolling import rolling_rollup
+from tallyhouse.plans.balances.last_report import at_last_report, last_report_of_months
+from tallyhouse.plans.balances.rolling import rolling_rollup, rollup_of_months
+from tallyhouse.plans.balances.summaries import refresh_customer_months
 from tallyhouse.plans.ledger import read_volumes
 from tallyhouse.plans.products.holdings import LIST_COLUMNS, product_lists
 from tallyhouse.plans.volumes.monthly import MONTHLY_COLUMNS, current_and_trailing_volume
@@ -57,15 +58,26 @@ def close_jobs(accounts: DataFrame, volumes: DataFrame, extract: DataFrame, as_o
     }
 
 
-def run_close(jobs: Mapping[str, CloseJob], as_of: date, output: Folder) -> DataFrame:
-    """Write each unfinished job to ``<output>/<as_of>/<job>``, and count the rows and customers written.
+def summary_jobs(monthly: DataFrame, as_of: date) -> dict[str, CloseJob]:
+    """The jobs that would read every month of the snapshots, built from stored customer months instead."""
+    return {
+        "customer_rolling_rollup": CloseJob(monthly, {}, partial(rollup_of_months, as_of=as_of)),
+        "last_report_rollup": CloseJob(monthly, {}, last_report_of_months),
+    }
 
-    All sources are checked before anything is written. The jobs run side by side, and a failure of one
-    leaves the others finished for the next run.
-    """
+
+def check_sources(jobs: Mapping[str, CloseJob]) -> None:
+    """Fail, naming every column that any of the jobs lacks or finds with an unusable type."""
     problems = [f"{name}: {text}" for name, job in jobs.items() for text in layout_problems(job.source, job.needs)]
     if problems:
         raise SchemaError("; ".join(problems))
+
+
+def run_close(jobs: Mapping[str, CloseJob], as_of: date, output: Folder) -> DataFrame:
+    """Write each unfinished job to ``<output>/<as_of>/<job>``, and count the rows and customers written.
+
+    The jobs run side by side, and a failure of one leaves the others finished for the next run.
+    """
     spark, folder = output.spark, output / as_of.isoformat()
 
     def finish(name: str, job: CloseJob) -> DataFrame:
@@ -88,10 +100,22 @@ def run_close(jobs: Mapping[str, CloseJob], as_of: date, output: Folder) -> Data
 
 
 def month_end_close(
-    spark: SparkSession, data_dir: str, *, as_of: DateLike = AS_OF, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: DateLike = AS_OF,
+    summaries: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
-    """Run the month's six customer jobs, write their tables and return the run's manifest."""
+    """Run the month's six customer jobs, write their tables and return the run's manifest.
+
+    All sources are checked before anything is written. With a ``summaries`` folder, only the months that changed
+    since the last close are read from the snapshots.
+    """
     as_of = month_end(as_of)
-    extract = read_table(spark, data_dir, "borrower_balances")
-    jobs = close_jobs(read_accounts(spark, data_dir), read_volumes(spark, data_dir), extract, as_of)
+    accounts, extract = read_accounts(spark, data_dir), read_table(spark, data_dir, "borrower_balances")
+    jobs = close_jobs(accounts, read_volumes(spark, data_dir), extract, as_of)
+    check_sources(jobs)
+    if summaries is not None:
+        jobs |= summary_jobs(refresh_customer_months(accounts, Folder(spark, summaries)), as_of)
     return run_close(jobs, as_of, output_folder(spark, output))

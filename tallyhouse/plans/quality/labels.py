@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import cents, from_cents
+from tallyhouse.functions.text import unpadded
 from tallyhouse.plans.accounts import CATEGORY, read_accounts
 
 MATCHED_COLUMNS = ("uen", CATEGORY, "prod_nm", "ac_tp_cd", "ccy")
@@ -25,7 +26,7 @@ def stray_spellings(accounts: DataFrame, columns: Sequence[str] = MATCHED_COLUMN
         .groupBy("column_name", "spelling")
         .agg(F.count("*").alias("row_cnt"), from_cents(F.sum(cents("balance"))).alias("balance_total"))
     )
-    word = F.lower(F.btrim("spelling", F.lit(" \t")))
+    word = F.lower(unpadded("spelling"))
     most_frequent_first = Window.partitionBy("column_name", word).orderBy(F.desc("row_cnt"), "spelling")
     usual = {f"usual_{name}": F.first(name).over(most_frequent_first) for name in ("spelling", "row_cnt")}
     return spellings.withColumns(usual).where("spelling != usual_spelling")

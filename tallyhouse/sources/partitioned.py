@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
@@ -16,6 +16,7 @@ Partitions = Collection[date | int | str]
 
 # Readers skip names that begin with an underscore.
 _SEEDED = "_SEEDED"
+_VERSION = "_VERSION"
 _STAGING = "_staging"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
@@ -66,6 +67,18 @@ class PartitionedTable:
         self._write(rows, written)
         self._empty(existing - set(written.get["partitions"]))
 
+    def refresh(self, versions: Mapping[str, str], build: Callable[[list[str]], DataFrame]) -> None:
+        """Have ``build`` make the partitions that are not stored at the given version, and empty those not named."""
+        prefix = self.partition_name("")
+        stored = [name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)]
+        wanted = {**dict.fromkeys(stored, "empty"), **versions}
+        # A mark lies inside its partition's folder, so replacing the partition also takes the old mark away.
+        marks = {value: f"{prefix}{value}/{_VERSION}-{version}" for value, version in wanted.items()}
+        if stale := [value for value, mark in marks.items() if not self.folder.contains(mark)]:
+            self.replace(stale, build(stale))
+        for value in stale:
+            self.folder.mark(marks[value])
+
     def merge(self, partitions: Partitions, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the given partitions with what ``change`` makes of their rows. Others are not even read."""
         existing = self._existing(partitions)

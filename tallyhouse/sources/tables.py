@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import DECLARED, SOURCE_TABLES
@@ -39,5 +40,15 @@ def register_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
 
 
+def file_versions(table: DataFrame, column: str) -> dict[str | None, str]:
+    """For each value of a column with few values, as text, a digest of the files that hold its rows.
+
+    Data files are added and replaced but never edited, so the rows are unchanged for as long as the digest is.
+    """
+    file = F.xxhash64(*(f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time")))
+    holdings = table.select(column, file.alias("file")).distinct()
+    return dict(holdings.groupBy(F.col(column).cast("string")).agg(F.hex(F.bit_xor("file"))).collect())
+
+
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

@@ -43,6 +43,14 @@ def test_sql_sees_the_source_tables_under_their_names(spark, awkward, awkward_di
     assert f"rows: {awkward['term_loans'].num_rows}" in capsys.readouterr().out
 
 
+def test_two_versions_of_a_table_are_compared(spark, tmp_path):
+    for name, power in {"old": 1, "new": 2}.items():
+        spark.range(4).selectExpr("id", f"pow(id, {power}) AS amount").write.parquet(f"{tmp_path}/{name}")
+    main(f"compare --data {tmp_path}/new --baseline {tmp_path}/old --keys id --output {tmp_path}/report".split())
+    report = spark.read.parquet(f"{tmp_path}/report").select("column_name", "changed_cnt", "largest_change")
+    assert_same_rows(report, [("id", 0, None), ("amount", 2, 6.0)])
+
+
 def test_an_unusable_source_ends_with_a_message(spark, awkward, tmp_path):
     source = write_tables({"account_universe": awkward["account_universe"].drop_columns("balance")}, tmp_path)
     with pytest.raises(SystemExit, match="balance is missing"):

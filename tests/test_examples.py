@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.accounts import PERIOD, PRODUCT_LEVELS, read_accounts
+from tallyhouse.plans.balances.bridge import yearly_bridge
 from tallyhouse.plans.balances.calendar_year import borrower_linkage, calendar_year_comparison, compare_calendar_years
 from tallyhouse.plans.balances.currencies import non_revolving_balances
 from tallyhouse.plans.balances.flat_rate import account_metrics, year_over_year_by_currency
@@ -131,6 +132,17 @@ def test_the_flat_rate_reports_take_their_rate_and_product_total(spark):
     assert values(report, *titles, "Product Penetration") == (200.0, 100.0, 20.0, 0.5)
 
 
+def test_an_account_that_changes_hands_is_not_taken_for_growth(spark):
+    earlier = [(1, "a", 100.0), (2, "a", 20.0), (3, "a", 3.0)]
+    later = [(1, "b", 150.0), (2, "a", 25.0), (4, "b", 4.0)]
+    rows = [(day, "loans", *row) for day, rows in {"2023-06-30": earlier, "2024-06-30": later}.items() for row in rows]
+    loans = spark.createDataFrame(rows, [PERIOD, "lvl1_prod_dsc", "acct_id", "uen", "balance"])
+    assert_same_rows(
+        yearly_bridge(loans, "2024-06-01").drop("lvl1_prod_dsc"),
+        [("a", 123.0, 0.0, 3.0, 0.0, 100.0, 5.0, 25.0), ("b", 0.0, 4.0, 0.0, 150.0, 0.0, 0.0, 154.0)],
+    )
+
+
 def test_all_missing_and_mistyped_source_columns_are_named(spark):
     rows = accounts(spark).drop("ccy", "txn_vol").withColumn("balance", F.lit("5"))
     with pytest.raises(SchemaError, match="ccy is missing; balance is string, not a number; txn_vol is missing"):
