@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 from datetime import date
@@ -40,7 +41,7 @@ def build_parser() -> ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("--data", required=True, metavar="DIR", help="the folder of the source tables")
+        command.add_argument("--data", required=True, metavar="DIR", help="the tables' folder, or catalog:DATABASE")
         command.add_argument("--output", metavar="DIR", help="where to write; without it, nothing is kept")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
         command.add_argument("--master", metavar="URL", help="the Spark master, unless spark-submit names it")
@@ -52,6 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, write its result if asked to, and print its first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, data_dir, output, show, master = (options.pop(name) for name in ("job", "data", "output", "show", "master"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = build_session(f"tallyhouse {job.__name__}", master)
     writes_itself = "output" in inspect.signature(job).parameters
     if writes_itself:

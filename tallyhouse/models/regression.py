@@ -61,6 +61,11 @@ def _describe(examples: DataFrame, features: Sequence[str], label: str) -> tuple
 def _fit(examples: DataFrame, features: list[str], label: str, family: str, rows: int) -> LinearModel:
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     learner = GeneralizedLinearRegression(family=family, labelCol=label, regParam=_PRIOR_ROWS / rows)
-    model = learner.fit(assembler.transform(examples))
+    # The learner reads its examples once per iteration.
+    vectors = assembler.transform(examples).select("features", label).persist()
+    try:
+        model = learner.fit(vectors)
+    finally:
+        vectors.unpersist()
     weights = {name: round(float(weight), _DECIMALS) for name, weight in zip(features, model.coefficients)}
     return LinearModel(round(model.intercept, _DECIMALS), weights)

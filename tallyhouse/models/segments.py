@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import side_by_side
 from tallyhouse.defaults import AS_OF
 from tallyhouse.functions.money import amounts, cents
 from tallyhouse.models.features import log_size
@@ -17,6 +20,9 @@ from tallyhouse.sources.workspace import materialize_and_measure
 
 MEASURES = ("dep_bal", "crd_bal", "txn_vol", "prod_cnt")
 
+# K-means can settle on poor segments, so it is started this many times and the tightest result is kept.
+_STARTS = 2
+
 
 def segment_customers(accounts: DataFrame, as_of: DateLike, segments: int = 6, seed: int = 0) -> DataFrame:
     """Each customer at ``as_of`` with its four measures and its k-means ``segment``, numbered from 0.
@@ -45,13 +51,19 @@ def segment_customers(accounts: DataFrame, as_of: DateLike, segments: int = 6, s
         for value, mean, spread in zip(logs, measured["means"], measured["spreads"])
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points)
+    model = _tightest_clustering(points, segments, seed)
     centers = model.clusterCenters()
     by_size = sorted(range(len(centers)), key=lambda cluster: centers[cluster].sum())
     segment = F.array_position(F.lit(by_size), F.col("prediction")) - 1
     return model.transform(points).select("uen", *MEASURES, segment.cast("int").alias("segment"))
 
 
+def _tightest_clustering(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    learners = [KMeans(k=segments, seed=seed * _STARTS + start, maxIter=100, tol=5e-3) for start in range(_STARTS)]
+    models = side_by_side(points.sparkSession, *(partial(learner.fit, points) for learner in learners))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def customer_segments(
     spark: SparkSession, data_dir: str, *, as_of: DateLike = AS_OF, segments: int = 6, seed: int = 0
 ) -> DataFrame:

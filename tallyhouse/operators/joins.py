@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
+from tallyhouse.functions.columns import named, quoted
 from tallyhouse.functions.text import KEY_SEPARATOR, NULL_STAND_IN, key_part
 from tallyhouse.operators.skew import hot_keys, is_among, overloaded_keys, scatter
 from tallyhouse.session import BROADCAST_MAX_BYTES, setting, shuffle_width
@@ -98,7 +98,7 @@ def normalized_join(
 
 
 def _size_as_text(rows: DataFrame) -> Column:
-    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0))
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*map(quoted, rows.columns))))), F.lit(0))
 
 
 def _salted(

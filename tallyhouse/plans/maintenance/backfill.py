@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -21,6 +22,8 @@ from tallyhouse.sources.files import Folder
 from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 MONTHS_PER_STEP = 12
 
 HISTORY_COLUMNS = (
@@ -97,6 +100,7 @@ def backfill(
         history.replace(step, rollup_history(monthly, step))
         for month in step:
             folder.mark(marks[month])
+        log.info("finished %d of %d pending months, through %s", start + len(step), len(pending), step[-1])
     return history.read(months)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -29,6 +30,8 @@ from tallyhouse.sources.sinks import overwrite_table
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 # Written into a table's folder after its last file. Overwriting the table takes the mark away first.
 _FINISHED = "_FINISHED"
 
@@ -82,9 +85,12 @@ def run_close(jobs: Mapping[str, CloseJob], as_of: date, output: Folder) -> Data
 
     def finish(name: str, job: CloseJob) -> DataFrame:
         table = folder / name
-        if not table.contains(_FINISHED):
+        if table.contains(_FINISHED):
+            log.info("keeping %s from an earlier run", table.path)
+        else:
             overwrite_table(job.build(job.source), table.path)
             table.mark(_FINISHED)
+            log.info("finished %s", table.path)
         return (
             spark.read.schema("uen string")
             .parquet(table.path)

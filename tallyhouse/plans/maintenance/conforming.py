@@ -9,8 +9,18 @@ from tallyhouse.functions.columns import named
 from tallyhouse.functions.text import yes_no
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.series import dated_between
-from tallyhouse.plans.accounts import CATEGORY, EXTRACT_CATEGORY, EXTRACT_LABELS, EXTRACT_PERIOD, EXTRACT_RATE
-from tallyhouse.plans.accounts import LABELS, PERIOD, days_to_maturity, read_accounts, with_customer
+from tallyhouse.plans.accounts import (
+    CATEGORY,
+    EXTRACT_CATEGORY,
+    EXTRACT_LABELS,
+    EXTRACT_PERIOD,
+    EXTRACT_RATE,
+    LABELS,
+    PERIOD,
+    days_to_maturity,
+    read_accounts,
+    with_customer,
+)
 from tallyhouse.sources.tables import read_table
 
 # Each clean flag, and the source system's text column that it comes from.

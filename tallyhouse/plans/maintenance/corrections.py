@@ -65,9 +65,7 @@ def merge_corrections(accounts: DataFrame, corrections: DataFrame, folder: Folde
     winners = materialize(standing_corrections(log.where(F.col(PERIOD).isin(periods))))
 
     known = _replaced_rows(source.select(*TARGET), winners, periods).distinct().withColumn("origin", F.lit("updated"))
-    replacements = (
-        _replacement_rows(winners).join(known, list(TARGET), "left").fillna({"origin": "inserted"})
-    )
+    replacements = _replacement_rows(winners).join(known, list(TARGET), "left").fillna({"origin": "inserted"})
     snapshots.merge(
         periods,
         lambda stored: lookup_join(stored, winners.select(*TARGET), TARGET, "left_anti").unionByName(replacements),

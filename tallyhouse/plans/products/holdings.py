@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import AS_OF
-from tallyhouse.functions.lists import distinct_list, spell_out, tally
+from tallyhouse.functions.lists import distinct_list, tally
 from tallyhouse.functions.ratios import ratio
 from tallyhouse.operators.series import dated_on, with_date
 from tallyhouse.periods import DateLike, month_end
@@ -25,15 +25,23 @@ def named_holdings(accounts: DataFrame) -> DataFrame:
     return with_customer(accounts).where("prod_nm IS NOT NULL")
 
 
-def product_lists(extract: DataFrame) -> DataFrame:
+def product_lists(extract: DataFrame, with_counts: bool = False) -> DataFrame:
     """Per customer and period, the names of all its rows as one sorted, comma-separated text.
 
     Rows without a customer or a valid date form groups of their own. Names are counted before they are
-    gathered, so the aggregate holds each name once however many accounts share it.
+    gathered, so the aggregate holds each name once however many accounts share it. ``with_counts`` keeps the text
+    that short too, as in ``Savings (3)``, for books in which one customer's names would not fit in a value.
     """
     require_columns(extract, LIST_COLUMNS)
+
+    def entry(pair: Column) -> Column:
+        name, count = pair["value"], pair["count"]
+        if with_counts:
+            return F.format_string("%s (%d)", name, count)
+        return F.concat(name, F.repeat(F.concat(F.lit(LIST_SEPARATOR), name), (count - 1).cast("int")))
+
     counted = with_date(extract, EXTRACT_PERIOD).groupBy("uen", EXTRACT_PERIOD, "prod_nm").count()
-    names = F.array_join(spell_out(tally("prod_nm", "count")), LIST_SEPARATOR)
+    names = F.array_join(F.transform(tally("prod_nm", "count"), entry), LIST_SEPARATOR)
     return counted.groupBy("uen", EXTRACT_PERIOD).agg(names.alias("product_list"))
 
 
@@ -58,9 +66,11 @@ def product_changes(accounts: DataFrame, as_of: DateLike) -> DataFrame:
     )
 
 
-def product_adoption_lists(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def product_adoption_lists(
+    spark: SparkSession, data_dir: str, *, with_counts: bool = False, output: str | None = None
+) -> DataFrame:
     """Write the products that each customer holds in each period as one text."""
-    return overwrite_table(product_lists(read_table(spark, data_dir, "borrower_balances")), output)
+    return overwrite_table(product_lists(read_table(spark, data_dir, "borrower_balances"), with_counts), output)
 
 
 def products_gained_and_lost(spark: SparkSession, data_dir: str, *, as_of: DateLike = AS_OF) -> DataFrame:

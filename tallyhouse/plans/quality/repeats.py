@@ -7,28 +7,34 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import fingerprint
 from tallyhouse.functions.money import cents, from_cents
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.accounts import PERIOD, read_accounts
+from tallyhouse.sources.workspace import materialize
 
 
 def repeated_keys(accounts: DataFrame) -> DataFrame:
     """One row per account and period with several rows, telling exact copies from conflicting versions.
 
-    Versions are compared over all columns, by a fingerprint, so that the wide rows are never shuffled.
+    The repeated keys are found from three columns. Only their rows are then compared over all columns, by a
+    fingerprint, so that the wide rows are never shuffled.
     """
-    high, low = fingerprint(accounts.columns)
-    versions = F.count_distinct("high", "low")
-    return (
-        accounts.select("acct_id", PERIOD, "balance", high.alias("high"), low.alias("low"))
-        .groupBy("acct_id", PERIOD)
-        .agg(
-            F.count("*").alias("row_cnt"),
-            versions.alias("version_cnt"),
-            F.when(versions == 1, "copy").otherwise("conflict").alias("kind"),
-            F.min("balance").alias("min_balance"),
-            F.max("balance").alias("max_balance"),
-            from_cents(F.sum(cents("balance"))).alias("balance_sum"),
-        )
-        .where("row_cnt > 1")
+    key = ["acct_id", PERIOD]
+    totals = accounts.groupBy(*key).agg(
+        F.count("*").alias("row_cnt"),
+        F.min("balance").alias("min_balance"),
+        F.max("balance").alias("max_balance"),
+        from_cents(F.sum(cents("balance"))).alias("balance_sum"),
+    )
+    repeats = materialize(totals.where("row_cnt > 1"))
+    prints = accounts.select(*key, *fingerprint(accounts.columns)).toDF(*key, "high", "low")
+    versions = (
+        lookup_join(prints, repeats.select(*key), key, "inner")
+        .groupBy(*key)
+        .agg(F.count_distinct("high", "low").alias("version_cnt"))
+    )
+    kind = F.when(F.col("version_cnt") == 1, "copy").otherwise("conflict").alias("kind")
+    return repeats.join(versions, key).select(
+        *key, "row_cnt", "version_cnt", kind, "min_balance", "max_balance", "balance_sum"
     )
 
 

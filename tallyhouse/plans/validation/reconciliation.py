@@ -10,8 +10,14 @@ from tallyhouse.functions.columns import add_all, sum_if
 from tallyhouse.functions.money import amounts, cents
 from tallyhouse.operators.series import dated_between
 from tallyhouse.periods import DateLike, month_end
-from tallyhouse.plans.accounts import PERIOD, TERM_LOAN_ACCOUNT_TYPE, has_deposit_type, is_category
-from tallyhouse.plans.accounts import read_accounts, with_customer
+from tallyhouse.plans.accounts import (
+    PERIOD,
+    TERM_LOAN_ACCOUNT_TYPE,
+    has_deposit_type,
+    is_category,
+    read_accounts,
+    with_customer,
+)
 from tallyhouse.plans.ledger import month_column, read_volumes
 from tallyhouse.plans.volumes.wide import RECENT_MONTHS
 from tallyhouse.sources.tables import read_table

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources.files import Folder, TemporaryFolder
 from tallyhouse.sources.sinks import in_even_files, no_rows, read_stored, write_partitions
 
+log = logging.getLogger(__name__)
+
 Partitions = Collection[date | int | str]
 
 # Readers skip names that begin with an underscore.
@@ -75,6 +78,7 @@ class PartitionedTable:
         # A mark lies inside its partition's folder, so replacing the partition also takes the old mark away.
         marks = {value: f"{prefix}{value}/{_VERSION}-{version}" for value, version in wanted.items()}
         if stale := [value for value, mark in marks.items() if not self.folder.contains(mark)]:
+            log.info("building %d of %d partitions of %s", len(stale), len(marks), self.folder.path)
             self.replace(stale, build(stale))
         for value in stale:
             self.folder.mark(marks[value])
@@ -96,6 +100,7 @@ class PartitionedTable:
         staging = self.folder / _STAGING
         for name in staging.names():
             if staging.contains(f"{name}/{_READY}") and not staging.contains(f"{name}/{_PUBLISHED}"):
+                log.warning("finishing the interrupted merge %s/%s", staging.path, name)
                 self._publish(staging / name)
 
     def _publish(self, stage: Folder) -> None:

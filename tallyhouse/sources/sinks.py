@@ -13,6 +13,9 @@ from tallyhouse.functions.columns import quoted
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.workspace import output_folder
 
+# How the names of Spark's data files, markers and checksums begin.
+_TABLE_FILE_PREFIXES = ("part-", "_", ".")
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table with the given layout."""
@@ -28,8 +31,13 @@ def read_stored(folder: Folder, schema: StructType) -> DataFrame:
 
 
 def overwrite_table(rows: DataFrame, output: str | None = None) -> DataFrame:
-    """Replace the table at ``output``, rows and schema alike, and return it as read back."""
+    """Replace the table at ``output``, rows and schema alike, and return it as read back.
+
+    A folder that holds anything but such a table is refused, so that a mistyped path cannot wipe out the sources.
+    """
     folder = output_folder(rows.sparkSession, output)
+    if foreign := [name for name in folder.names() if not name.startswith(_TABLE_FILE_PREFIXES)]:
+        raise FileExistsError(f"{folder.path} holds {foreign[0]}, so it is not a table that can be overwritten")
     rows.write.mode("overwrite").parquet(folder.path)
     return read_stored(folder, rows.schema)
 

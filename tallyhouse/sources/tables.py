@@ -1,42 +1,58 @@
-"""Readers for the source tables. A table is ``<data_dir>/<name>.parquet``: one file, or a folder of files."""
+"""Readers for the source tables.
+
+A table is ``<data_dir>/<name>.parquet``, one file or a folder of files. A ``data_dir`` written
+``catalog:<database>`` stands for the tables of those names in a database of the session's catalog.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schemas import DECLARED, SOURCE_TABLES
+from tallyhouse.sources.schemas import DECLARED, SOURCE_TABLES, require_same_columns
+
+CATALOG = "catalog:"
 
 # Working off a backlog in steps of this many files bounds what a failure can undo.
 FILES_PER_BATCH = 10_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table with the layout that its files have."""
-    return spark.read.parquet(_path(data_dir, name))
+    """The table with the layout that it is stored in."""
+    location = _locate(data_dir, name)
+    return spark.table(location) if _is_database(data_dir) else spark.read.parquet(location)
 
 
 def read_declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table read against its declared layout."""
-    return spark.read.schema(DECLARED[name]).parquet(_path(data_dir, name))
+    if _is_database(data_dir):
+        return _as_declared(read_table(spark, data_dir, name), name)
+    return spark.read.schema(DECLARED[name]).parquet(_locate(data_dir, name))
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The table's files as a stream in their order of arrival, read against the declared layout."""
-    path = _path(data_dir, name)
-    if Folder(spark, data_dir).contains(f"{name}.parquet") and not Folder(spark, path).exists():
+    location, reader = _locate(data_dir, name), spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if _is_database(data_dir):
+        return _as_declared(reader.table(location), name)
+    if has_table(spark, data_dir, name) and not Folder(spark, location).exists():
         # Spark streams from a folder or a pattern, so a lone file is named by a pattern that matches only it.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(DECLARED[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        location = f"{data_dir}/{{{name}.parquet}}"
+    return reader.schema(DECLARED[name]).parquet(location)
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the table is there."""
+    if _is_database(data_dir):
+        return spark.catalog.tableExists(_locate(data_dir, name))
+    return Folder(spark, data_dir).contains(f"{name}.parquet")
 
 
 def register_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
-    """Make the named tables, or all source tables in the folder, available to SQL under their names."""
-    if not names:
-        present = Folder(spark, data_dir).names()
-        names = tuple(name for name in SOURCE_TABLES if f"{name}.parquet" in present)
-    for name in names:
+    """Make the named tables, or all source tables that are there, available to SQL under their names."""
+    for name in names or [name for name in SOURCE_TABLES if has_table(spark, data_dir, name)]:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
 
 
@@ -50,5 +66,16 @@ def file_versions(table: DataFrame, column: str) -> dict[str | None, str]:
     return dict(holdings.groupBy(F.col(column).cast("string")).agg(F.hex(F.bit_xor("file"))).collect())
 
 
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def _is_database(data_dir: str) -> bool:
+    return str(data_dir).startswith(CATALOG)
+
+
+def _locate(data_dir: str, name: str) -> str:
+    return f"{data_dir.removeprefix(CATALOG)}.{name}" if _is_database(data_dir) else f"{data_dir}/{name}.parquet"
+
+
+def _as_declared(table: DataFrame, name: str) -> DataFrame:
+    declared = StructType.fromDDL(DECLARED[name])
+    rows = table.select(*(column for column in declared.names if column in table.columns))
+    require_same_columns(declared, rows.schema)
+    return rows

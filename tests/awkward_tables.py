@@ -18,6 +18,7 @@ from tallyhouse.periods import month_ends
 HOT_CUSTOMER = "09100457"
 REGISTERED = [HOT_CUSTOMER, "", "É1", "😀", "Ａ", *(f"{number:03}" for number in range(22))]
 CUSTOMERS = [HOT_CUSTOMER] * 14 + REGISTERED + [None, None, " 001", "unlisted"]
+PARENTS = REGISTERED + [None, "unlisted"] * 2
 
 # One month is missing altogether, and the dates that jobs single out are more frequent.
 PERIODS = [day for day in month_ends("2022-10-31", "2025-02-28") if day != date(2023, 5, 31)] + 4 * [
@@ -181,12 +182,14 @@ def awkward_tables(seed: int) -> dict[str, pa.Table]:
                 "correction_id",
             )
         ),
-        "account_feed": numbered(draw(300, file_nm=["a.txt", "b.txt"], received_ts=INSTANTS, raw_line=lines), "line_id"),
+        "account_feed": numbered(
+            draw(300, file_nm=["a.txt", "b.txt"], received_ts=INSTANTS, raw_line=lines), "line_id"
+        ),
         "legal_entities": [
             {"uen": uen, **row}
             for uen, row in zip(
                 REGISTERED,
-                draw(len(REGISTERED), parent_uen=REGISTERED + [None, "unlisted"] * 2, industry=["farming", "retail", None]),
+                draw(len(REGISTERED), parent_uen=PARENTS, industry=["farming", "retail", None]),
             )
         ],
         "credit_defaults": with_copies(draw(12, uen=REGISTERED[1:], default_dt=[*PERIODS, date(2024, 1, 1)])),

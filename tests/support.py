@@ -57,13 +57,15 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 
 def _sorted_rows(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
-    plain = [tuple(f"{value.timestamp():.6f}" if isinstance(value, datetime) else value for value in row) for row in rows]
+
+    def plain(value: object) -> object:
+        return f"{value.timestamp():.6f}" if isinstance(value, datetime) else value
 
     def order(row: tuple) -> tuple:
         exact = repr([None if isinstance(value, float) else (value,) for value in row])
         return exact, [round(value, 5) for value in row if isinstance(value, float)]
 
-    return sorted(plain, key=order)
+    return sorted((tuple(map(plain, row)) for row in rows), key=order)
 
 
 def _same_value(found: object, wanted: object) -> bool:

@@ -186,6 +186,11 @@ class TestBorrowerExtract:
         lists = by_key(product_lists(extract.union(extract)).where("uen = 'a'"), "rpt_prd_end_date")
         assert (lists[date(2020, 8, 31)].product_list, lists[None].product_list) == ("Card, Card", "Unread, Unread")
 
+    def test_product_lists_can_count_repeats_instead(self, extract):
+        one_period = extract.withColumn("rpt_prd_end_date", F.lit("2021-03-31"))
+        lists = by_key(product_lists(one_period, with_counts=True), "uen")
+        assert lists["a"].product_list == "Card (1), Savings (3), Unread (1)"
+
 
 class TestVolumes:
     @staticmethod
@@ -231,7 +236,8 @@ def test_a_trailing_metric_fits_any_ledger_layout(spark):
     ]
     ledger = spark.createDataFrame(rows, "line int, owner string, day string, kind string, figure double")
     metric = TrailingMetric("owner", "VALUE", "2020-12-31", "kind", "day", "figure", "line")
-    totals, running = (join(ledger, metric).select("line", TOTAL) for join in (with_trailing_total, with_running_totals))
+    totals = with_trailing_total(ledger, metric).select("line", TOTAL)
+    running = with_running_totals(ledger, metric).select("line", TOTAL)
     assert_same_rows(totals, [(line, 5.0) for line in range(1, 5)] + [(5, None)])
     assert_same_rows(running, [(line, total) for line in range(1, 5) for total in (0.0, 5.0)] + [(5, None)])
 
@@ -264,6 +270,6 @@ def test_distinct_values_take_any_columns(spark, awkward_dir):
 def test_load_controls_flag_a_doubled_a_missing_and_a_short_month(spark):
     sizes = {1: 10, 2: 11, 3: 21, 5: 16, 6: 9}
     rows = [{PERIOD: date(2024, month, 28)} for month, size in sizes.items() for _ in range(size)]
-    loads = frame(spark, "src_stm_cd string, rpt_prd_end_dt date, uen string, balance double, exg_rate_val double", rows)
+    loads = frame(spark, f"src_stm_cd string, {PERIOD} date, uen string, balance double, exg_rate_val double", rows)
     statuses = [row.status for row in load_controls(loads).orderBy(PERIOD).collect()]
     assert statuses == ["no_history", "ok", "too_many", "missing", "ok", "too_few"]

@@ -56,7 +56,8 @@ CANDIDATES = """
     ), products AS (
         SELECT prod_id, count(*) FILTER (uen IN (FROM customers)) AS holders FROM held GROUP BY prod_id
     )
-    SELECT uen, prod_id, taken IS TRUE AS taken, row_number() OVER (PARTITION BY uen ORDER BY -holders, prod_id) AS place
+    SELECT uen, prod_id, taken IS TRUE AS taken,
+        row_number() OVER (PARTITION BY uen ORDER BY -holders, prod_id) AS place
     FROM (FROM customers, products) ANTI JOIN held USING (uen, prod_id) LEFT JOIN later USING (uen, prod_id)
 """
 
@@ -172,7 +173,8 @@ def test_a_planted_unit_error_is_ranked_with_its_cause(spark, large_dir):
     victims = [uen for (uen,) in query(large_dir, steady)]
     # Made up for the test: one month of these customers' loans is loaded in cents instead of dollars.
     is_hit = F.col("uen").isin(victims) & F.expr("rpt_prd_end_dt = '2024-03-31' AND lvl1_prod_dsc = 'loans'")
-    accounts = read_accounts(spark, large_dir).withColumn("balance", F.col("balance") * F.when(is_hit, 100).otherwise(1))
+    factor = F.when(is_hit, 100).otherwise(1)
+    accounts = read_accounts(spark, large_dir).withColumn("balance", F.col("balance") * factor)
     ranked = unusual_months(accounts, read_volumes(spark, large_dir)).where("rpt_prd_end_dt = '2024-03-31'").collect()
     assert sorted(row.position for row in ranked) == list(range(1, 26))
     assert {row.uen: row.main_cause for row in ranked if row.uen in victims} == dict.fromkeys(victims, "crd_bal")

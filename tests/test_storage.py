@@ -33,13 +33,21 @@ from tests.support import assert_meets_specification, assert_same_rows, data_fil
 
 def test_overwriting_replaces_rows_and_schema(spark, tmp_path):
     overwrite_table(spark.range(5), str(tmp_path))
-    titled = spark.range(1).selectExpr("'x' AS `Unique Identifier`", "CAST(NULL AS double) AS change", "array(1) AS list")
+    titled = spark.range(1).selectExpr("'x' AS `Unique Identifier`", "double(NULL) AS change", "array(1) AS list")
     overwrite_table(titled, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path))
     assert stored.dtypes == titled.dtypes
     assert_same_rows(stored, titled)
 
 
+def test_a_folder_that_is_not_a_table_is_not_overwritten(spark, awkward, tmp_path):
+    sources = write_tables({"term_loans": awkward["term_loans"]}, tmp_path)
+    files = data_files(tmp_path)
+    with pytest.raises(FileExistsError, match="term_loans"):
+        overwrite_table(spark.range(1), sources)
+    assert data_files(tmp_path) == files
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, configured):
         context = SimpleNamespace(master=master, folder=None)
@@ -100,7 +108,8 @@ def test_loading_feed_files_again_adds_only_the_new_lines(spark, awkward, tmp_pa
     assert_meets_specification(account_feed_ingest, result, source)
     assert {path.name for path in (output / "accepted").glob(f"{PERIOD}=*")} >= {f"{PERIOD}=2025-03-31"}
     quarantine = spark.read.parquet(str(output / "quarantine"))
-    delivered = read_declared(spark, str(source), "account_feed").join(result.where("reject_reason IS NOT NULL"), "line_id")
+    rejected = result.where("reject_reason IS NOT NULL")
+    delivered = read_declared(spark, str(source), "account_feed").join(rejected, "line_id")
     columns = ["line_id", "file_nm", "raw_line", "reject_reason"]
     assert_same_rows(quarantine.select(*columns), delivered.select(*columns))
 
@@ -173,7 +182,8 @@ class TestBackfill:
     def test_redoing_a_month_replaces_only_that_month(self, spark, awkward_dir, empty_dir, tmp_path):
         quarter = {"first": "2024-01-01", "last": "2024-03-01", "output": str(tmp_path)}
         before = backfill.rollup_backfill(spark, awkward_dir, **quarter).collect()
-        backfill.rollup_backfill(spark, empty_dir, first="2024-02-10", last="2024-02-10", redo=True, output=str(tmp_path))
+        february = {**quarter, "first": "2024-02-10", "last": "2024-02-10"}
+        backfill.rollup_backfill(spark, empty_dir, redo=True, **february)
         after = backfill.rollup_backfill(spark, awkward_dir, **quarter)
         assert_same_rows(after, [row for row in before if row[PERIOD].month != 2])
 
