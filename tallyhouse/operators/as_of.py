@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import is_small
+from tallyhouse.operators.joins import is_small, skew_join
 from tallyhouse.sources.workspace import materialize_and_measure
 
 VALID_FROM = "valid_from"
@@ -20,7 +20,7 @@ class Timeline:
     as time goes on, such as its day or month. Each version is listed under every bucket in which it is in
     force, which turns the search for the latest version into an equi-join that compares a row only with the
     few versions of its own bucket. The versions are broadcast if they measure small enough, so that the
-    joined rows are not even shuffled.
+    joined rows are not even shuffled. Otherwise the busy buckets are salted.
     """
 
     def __init__(self, history: DataFrame, key: str, bucket: Callable[[Column], Column]):
@@ -32,15 +32,22 @@ class Timeline:
         # The latest versions never expire. They are listed up to this bucket, where all later rows look too.
         self._last_bucket = F.lit(measured["last_bucket"]).cast("int")
         buckets = F.sequence(first_bucket, F.coalesce(bucket(F.col("_until")), self._last_bucket))
-        versions = spans.withColumn("_bucket", F.explode(buckets))
-        self._versions = F.broadcast(versions) if is_small(versions) else versions
+        self._versions = spans.withColumn("_bucket", F.explode(buckets))
+        self._is_small = is_small(self._versions)
 
     def attach(self, rows: DataFrame, key: Column, at: Column) -> DataFrame:
         """Add the values in force for ``key`` at the time ``at``; null before the key's first version."""
+        bucket = F.least(self._bucket(at), self._last_bucket)
         in_force = [
             key == F.col("_key"),
-            F.least(self._bucket(at), self._last_bucket) == F.col("_bucket"),
+            bucket == F.col("_bucket"),
             at >= F.col("_from"),
             F.col("_until").isNull() | (at < F.col("_until")),
         ]
-        return rows.join(self._versions, in_force, "left").drop("_key", "_bucket", "_from", "_until")
+        if self._is_small:
+            joined = rows.join(F.broadcast(self._versions), in_force, "left")
+        else:
+            slotted = rows.withColumn("_slot", F.concat_ws("@", key, bucket))
+            versions = self._versions.withColumn("_slot", F.concat_ws("@", "_key", "_bucket"))
+            joined = skew_join(slotted, versions, ["_slot"], conditions=in_force)
+        return joined.drop("_slot", "_key", "_bucket", "_from", "_until")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named, quoted
 from tallyhouse.functions.text import KEY_SEPARATOR, NULL_STAND_IN, key_part
-from tallyhouse.operators.skew import hot_keys, is_among, overloaded_keys, scatter
+from tallyhouse.operators.skew import hot_keys, is_among, origin, overloaded_keys
 from tallyhouse.session import BROADCAST_MAX_BYTES, setting, shuffle_width
 from tallyhouse.sources.workspace import materialize_and_measure
 
@@ -23,9 +23,15 @@ _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
 
 
 def skew_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    match_nulls: bool = False,
+    conditions: Sequence[Column] = (),
 ) -> DataFrame:
-    """Join on ``keys``, spreading the rows of each hot value of the first key over all tasks.
+    """Join on ``keys`` and any further conditions, spreading each hot value of the first key over all tasks.
 
     Spark splits a skewed join by itself only when both sides come straight from a shuffle, which leaves out
     the common case of joining an aggregate back to the rows that it came from.
@@ -33,8 +39,7 @@ def skew_join(
     if how not in _LEFT_DRIVEN:
         raise ValueError(f"how must be one of {_LEFT_DRIVEN}, got {how!r}")
     rows, other, keys = _salted(rows, other, keys, hot_keys(rows, keys[0]))
-    joined = _join_matching_nulls(rows, other, keys, how) if match_nulls else rows.join(other, keys, how)
-    return joined.drop(_SALT)
+    return _join(rows, other, keys, how, match_nulls=match_nulls, conditions=conditions)
 
 
 def with_group_totals(rows: DataFrame, key: str, /, **totals: Column) -> DataFrame:
@@ -46,18 +51,18 @@ def with_group_totals(rows: DataFrame, key: str, /, **totals: Column) -> DataFra
     groups = rows.groupBy(key).agg(F.count("*").alias("load"), *named(totals))
     groups, measured = materialize_and_measure(groups, size=_size_as_text(groups))
     if measured["size"] <= setting(rows.sparkSession, BROADCAST_MAX_BYTES):
-        return _join_matching_nulls(rows, F.broadcast(groups.drop("load")), [key], "left")
-    salted = _salted(rows, groups.drop("load"), [key], overloaded_keys(groups, key))
-    return _join_matching_nulls(*salted, "left").drop(_SALT)
+        return _join(rows, F.broadcast(groups.drop("load")), [key], "left", match_nulls=True)
+    return _join(*_salted(rows, groups.drop("load"), [key], overloaded_keys(groups, key)), "left", match_nulls=True)
 
 
 def fan_out_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Left join with many rows per key on both sides, balanced by the size of each key's output."""
     left, right = (side.groupBy(key).agg(F.count("*").alias(name)) for name, side in (("m", rows), ("n", other)))
-    loads = left.join(right, key).select(key, (F.col("m").cast("double") * F.col("n")).alias("load"))
+    output_rows = F.col("m").cast("double") * F.coalesce("n", F.lit(1))
+    loads = left.join(right, key, "left").select(key, output_rows.alias("load"))
     rows, other, keys = _salted(rows, other, [key], overloaded_keys(loads, key))
     # A fixed width, because Spark would size the tasks by their small input rather than their large output.
-    return rows.repartition(shuffle_width(rows.sparkSession), *keys).join(other, keys, "left").drop(_SALT)
+    return _join(rows.repartition(shuffle_width(rows.sparkSession), *keys), other, keys, "left")
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -68,7 +73,7 @@ def is_small(rows: DataFrame) -> bool:
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join to a side that is usually small: broadcast if it measures small enough, salted if not."""
     if is_small(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+        return _join(rows, F.broadcast(lookup), keys, how)
     return skew_join(rows, lookup, keys, how)
 
 
@@ -109,12 +114,22 @@ def _salted(
         return rows, other, list(keys)
     salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
     is_hot = is_among(keys[0], hot)
-    one_salt = F.when(is_hot, F.pmod(scatter(rows.columns), salts).cast("int")).otherwise(0)
+    one_salt = F.when(is_hot, F.pmod(F.xxhash64(origin(rows), *rows.columns), salts).cast("int")).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return rows.withColumn(_SALT, one_salt), other.withColumn(_SALT, all_salts), [*keys, _SALT]
 
 
-def _join_matching_nulls(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    match_nulls: bool = False,
+    conditions: Sequence[Column] = (),
+) -> DataFrame:
+    """The left side's columns and then the right side's, with the keys only once and without a salt."""
     twins = {key: f"_other_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(other.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+    pairs = [(F.col(key), F.col(twin)) for key, twin in twins.items()]
+    same_key = [key.eqNullSafe(twin) if match_nulls else key == twin for key, twin in pairs]
+    return rows.join(other.withColumnsRenamed(twins), [*same_key, *conditions], how).drop(_SALT, *twins.values())

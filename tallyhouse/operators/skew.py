@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from math import ceil
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -40,10 +41,10 @@ def overloaded_keys(loads: DataFrame, key: str) -> list:
 
 def in_ranges(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
     """The rows sorted across and within tasks. Unlike ``orderBy``, this also cuts a long run of equal rows."""
-    columns = [*order, "_input"]
-    numbered = rows.withColumn("_input", F.spark_partition_id())
+    columns = [*order, "_origin"]
+    numbered = rows.withColumn("_origin", origin(rows))
     ranges = numbered.repartitionByRange(tasks, *columns) if tasks else numbered.repartitionByRange(*columns)
-    return ranges.drop("_input").sortWithinPartitions(*order)
+    return ranges.drop("_origin").sortWithinPartitions(*order)
 
 
 def clustered(rows: DataFrame, partition: str, key: str, detail: str) -> DataFrame:
@@ -61,18 +62,33 @@ def clustered(rows: DataFrame, partition: str, key: str, detail: str) -> DataFra
     # The partitions lie end to end on a line as long as the table, and a key's hash gives its place in its own.
     starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
     start, size = (constant(numbers, "map<string,bigint>")[value] for numbers in (starts, sizes))
-    piece = F.when(is_among(key, hot_keys(rows, key)), scatter([detail]))
+    piece = F.when(is_among(key, hot_keys(rows, key)), F.xxhash64(origin(rows), detail))
     task = F.floor((start + F.pmod(F.xxhash64(key, piece), size)) / rows_per_task).cast("int")
     dealt = rows.withColumn("_task", task).repartitionById(ceil(total / rows_per_task), "_task")
     return dealt.drop("_task").sortWithinPartitions(partition, key, detail)
 
 
-def scatter(columns: Sequence[str]) -> Column:
-    """A hash that also parts exact copies, by their input task. Unlike a random number it survives a retry."""
-    return F.xxhash64(F.spark_partition_id(), *columns)
+def origin(rows: DataFrame) -> Column:
+    """A number that parts exact copies and that, unlike a random one, is the same when a task is retried.
+
+    It is the row's position in its Parquet file, since copies compress so well that one task may read them all.
+    Rows that come from anywhere else are parted by their task.
+    """
+    return rows.metadataColumn("_metadata")["row_index"] if _has_file_positions(rows) else F.spark_partition_id()
 
 
 def is_among(key: str, values: list) -> Column:
     """Whether the key is one of the values. Unlike ``isin`` it matches null and is never null itself."""
     listed = F.col(key).isin([value for value in values if value is not None])
     return F.col(key).isNull() | listed if None in values else F.col(key).isNotNull() & listed
+
+
+def _has_file_positions(rows: DataFrame) -> bool:
+    # A deduplicated row keeps the position of whichever copy arrived first, which a retry may change.
+    if "Deduplicate" in rows._jdf.queryExecution().analyzed().toString():
+        return False
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return False
+    return "row_index" in rows.select(file).schema[0].dataType.names

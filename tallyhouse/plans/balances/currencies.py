@@ -45,7 +45,7 @@ def non_revolving_balances(accounts: DataFrame, as_of: DateLike) -> DataFrame:
         "usd": F.when(is_usd, balance).when(is_cad, balance * rate),
         "cad": F.when(is_cad, balance).when(is_usd, ratio(balance, rate)),
     }
-    is_fixed_term = ~F.lower("lvl2_prod_dsc").contains(REVOLVING)
+    is_fixed_term = ~F.col("lvl2_prod_dsc").rlike(f"(?i){REVOLVING}")
     measures = []
     for kind, label in LABELS.items():
         counts = F.col(CATEGORY).contains(label) & is_fixed_term

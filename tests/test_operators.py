@@ -17,7 +17,7 @@ from tallyhouse.operators.quantiles import quantile_buckets
 from tallyhouse.operators.ranking import greatest_per_key, top_k
 from tallyhouse.operators.running import with_running_total
 from tallyhouse.operators.series import fill_months, months_back, pair_months, reported_months
-from tallyhouse.operators.skew import clustered, hot_keys, in_ranges
+from tallyhouse.operators.skew import clustered, hot_keys, in_ranges, origin
 from tallyhouse.periods import month_number
 from tallyhouse.session import BROADCAST_MAX_BYTES
 from tests.support import assert_same_rows, largest_task_share, physical_plan, settings
@@ -69,6 +69,33 @@ def test_group_totals_equal_a_window_but_stay_spread(spark, skewed, as_if_large,
     assert largest_task_share(totalled) < 0.25
 
 
+@pytest.mark.parametrize(
+    "spread",
+    [
+        pytest.param(lambda rows: skew_join(rows, rows.groupBy("key").count(), ["key"]), id="join"),
+        pytest.param(lambda rows: with_running_total(rows, "key", ["day"], "value", "total"), id="running total"),
+        pytest.param(lambda rows: clustered(rows, "day", "key", "value"), id="layout"),
+    ],
+)
+def test_copies_are_parted_even_if_one_task_reads_them_all(spark, tmp_path, as_if_large, uncoalesced, spread):
+    spark.range(80_000, numPartitions=1).selectExpr("1 AS key", "2 AS day", "3 AS value").write.parquet(f"{tmp_path}/t")
+    result = spread(spark.read.parquet(f"{tmp_path}/t").where("value > 0").withColumn("value", F.col("value") * 2))
+    assert result.columns[:3] == ["key", "day", "value"] and "_metadata" not in result.columns
+    assert largest_task_share(result) < 0.3
+
+
+def test_rows_from_other_formats_are_salted_too(spark, tmp_path, as_if_large):
+    spark.range(10).selectExpr("'hot' AS key").write.json(f"{tmp_path}/t")
+    rows = spark.read.json(f"{tmp_path}/t")
+    assert_same_rows(skew_join(rows, rows.groupBy("key").count(), ["key"]), [("hot", 10)] * 10)
+
+
+def test_a_salt_never_depends_on_which_copy_survived_a_distinct(spark, tmp_path):
+    spark.range(10).write.parquet(f"{tmp_path}/t")
+    rows = spark.read.parquet(f"{tmp_path}/t").distinct()
+    assert rows.where(origin(rows) != F.spark_partition_id()).isEmpty()
+
+
 def test_a_fan_out_join_is_balanced_by_its_output(spark, as_if_large):
     # Key 0 has few rows on either side, yet nine tenths of the result.
     side = spark.range(20_000, numPartitions=4).selectExpr("if(id < 400, 0, id) AS key", "id")
@@ -77,6 +104,11 @@ def test_a_fan_out_join_is_balanced_by_its_output(spark, as_if_large):
     assert largest_task_share(joined) < 0.3
 
 
+def test_a_fan_out_join_also_spreads_hot_keys_without_a_match(skewed, as_if_large):
+    joined = fan_out_join(skewed, skewed.where("key = 7").select("key"), "key")
+    assert largest_task_share(joined) < 0.25
+
+
 def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, skewed, as_if_large):
     lookup = spark.range(100).selectExpr("id AS key", "repeat('x', 100) AS label")
     plans = {}
