@@ -2,19 +2,19 @@
 
 In each pass, every node merges into whichever of itself and its neighbours has the smallest hash. A constant
 share of the nodes disappears each time, so a chain of any length takes logarithmically many passes, each
-smaller than the last. Neighbours are only ever aggregated, never listed, and every join is between two stored
-tables, where adaptive execution splits the partition of a node with very many edges.
+smaller than the last. Neighbours are only ever aggregated, never listed, and a pass that meets a hub, a node
+with too many edges for one task, salts its joins.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.iteration import keep
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.operators.joins import skew_join
+from tallyhouse.session import HOT_KEY_MIN_ROWS, setting
+from tallyhouse.sources.workspace import materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,18 +22,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes; which one is repeatable but arbitrary.
     """
-    merges: list[DataFrame] = []
+    passes: list[tuple[DataFrame, bool]] = []
     while True:
-        edges, measured = keep(_without_loops_or_repeats(edges), len(merges), edges=F.count("*"))
+        edges, measured = keep(_without_loops_or_repeats(edges), len(passes), edges=F.count("*"))
         if not measured["edges"]:
             break
-        merge = materialize(_choose_representatives(edges, seed=len(merges)))
-        merges.append(merge)
-        edges = _rename(_rename(edges, "a", merge), "b", merge)
-    if not merges:
+        nodes, measured = materialize_and_measure(_choose_representatives(edges, len(passes)), degree=F.max("degree"))
+        merge, has_hubs = nodes.drop("degree"), measured["degree"] > setting(edges.sparkSession, HOT_KEY_MIN_ROWS)
+        passes.append((merge, has_hubs))
+        for end in ("a", "b"):
+            edges = _rename(edges, end, merge, has_hubs)
+    if not passes:
         return edges.toDF("node", "component")
     # From the smallest table to the largest, so that each is joined only once.
-    return reduce(lambda later, merge: _rename(merge, "component", later), reversed(merges))
+    components, _ = passes.pop()
+    for merge, has_hubs in reversed(passes):
+        components = _rename(merge, "component", components, has_hubs)
+    return components
 
 
 def _without_loops_or_repeats(edges: DataFrame) -> DataFrame:
@@ -44,10 +49,11 @@ def _without_loops_or_repeats(edges: DataFrame) -> DataFrame:
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab")
     offers = edges.select(F.least(*ends).alias("offer"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"), F.count("*").alias("degree"))
 
 
-def _rename(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+def _rename(rows: DataFrame, column: str, merge: DataFrame, has_hubs: bool) -> DataFrame:
     """Replace the nodes in a column with what they merged into, if anything."""
-    joined = rows.join(merge.toDF(column, "_into"), column, "left")
+    targets = merge.toDF(column, "_into")
+    joined = skew_join(rows, targets, [column]) if has_hubs else rows.join(targets, column, "left")
     return joined.select(*(F.coalesce("_into", name).alias(name) if name == column else name for name in rows.columns))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.as_of import Timeline
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.hierarchy import roll_up_hierarchy
+from tallyhouse.operators.hierarchy import _double_reach, _first_state, roll_up_hierarchy
 from tallyhouse.operators.joins import fan_out_join, lookup_join, normalized_join, skew_join, with_group_totals
 from tallyhouse.operators.quantiles import quantile_buckets
 from tallyhouse.operators.ranking import greatest_per_key, top_k
@@ -19,7 +19,8 @@ from tallyhouse.operators.running import with_running_total
 from tallyhouse.operators.series import fill_months, months_back, pair_months, reported_months
 from tallyhouse.operators.skew import clustered, hot_keys, in_ranges, origin
 from tallyhouse.periods import month_number
-from tallyhouse.session import BROADCAST_MAX_BYTES
+from tallyhouse.session import BROADCAST_MAX_BYTES, HOT_KEY_MIN_ROWS
+from tallyhouse.sources.workspace import materialize
 from tests.support import assert_same_rows, largest_task_share, physical_plan, settings
 
 
@@ -216,7 +217,8 @@ def test_a_timeline_finds_the_latest_version_at_or_before_a_time(spark, limit):
     assert_same_rows(attached, [(key, at, in_force(key, at)) for key, at in lookups])
 
 
-def test_components_equal_those_found_by_merging_sets(spark):
+@pytest.mark.parametrize("hub_degree", [100, 20_000])
+def test_components_equal_those_found_by_merging_sets(spark, hub_degree):
     random = Random(5)
     chain = [(number, number + 1) for number in range(700)]
     star = [(1000, number) for number in range(1001, 1300)]
@@ -226,7 +228,8 @@ def test_components_equal_those_found_by_merging_sets(spark):
     for a, b in edges:
         merged = groups.get(a, frozenset([a])) | groups.get(b, frozenset([b]))
         groups.update(dict.fromkeys(merged, merged))
-    found = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    with settings(spark, {HOT_KEY_MIN_ROWS: hub_degree}):
+        found = connected_components(spark.createDataFrame(edges, "a long, b long"))
     members = found.groupBy("component").agg(F.collect_list("node")).collect()
     assert all(component in nodes for component, nodes in members)
     expected = sorted(sorted(group) for group in set(groups.values()) if len(group) > 1)
@@ -254,6 +257,19 @@ def test_a_hierarchy_equals_the_one_walked_step_by_step(spark):
     assert_same_rows(roll_up_hierarchy(nodes).withColumn("total", F.col("total").cast("long")), expected)
 
 
+def test_spark_splits_the_join_on_an_owner_of_a_third_of_all_nodes(spark, as_if_large):
+    nodes = spark.range(90_000, numPartitions=8).selectExpr("id node", "if(id % 3 = 0, 1, id div 2) parent", "1 value")
+    scaled_down = {
+        "spark.sql.shuffle.partitions": 16,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, scaled_down):
+        one_pass = _double_reach(materialize(_first_state(nodes)), 1)
+        assert len(one_pass.collect()) == 90_000
+    assert "skew=true" in physical_plan(one_pass)
+
+
 def test_monthly_series_count_calendar_months_rather_than_rows(spark):
     january = month_number("2024-01-31")
     monthly = spark.createDataFrame([("a", january, 1), ("a", january + 2, 4)], "key string, month int, value int")
