@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,10 @@ class Folder:
         """Whether there is a folder at this path, as opposed to a file or nothing."""
         return self._file_system.isDirectory(self._root)
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._file_system.makeQualified(self._root).toUri().toASCIIString()
+
     def is_mounted(self) -> bool:
         """Whether the folder is reached through the operating system, rather than HDFS or an object store."""
         return self._file_system.getUri().getScheme() == "file"
@@ -44,7 +49,12 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Write an empty marker file at that relative path. Being empty, it cannot be half-written."""
-        self._file_system.create(self._hadoop_path(self._root, name), True).close()
+        self.write(name, b"")
+
+    def write(self, name: str, content: bytes) -> None:
+        """Write a small file at that relative path."""
+        with closing(self._file_system.create(self._hadoop_path(self._root, name), True)) as file:
+            file.write(content)
 
 
 class TemporaryFolder(Folder):
