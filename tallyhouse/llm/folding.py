@@ -11,7 +11,7 @@ import numpy as np
 HOMOGLYPHS = {
     "a": "аАαΑɑ",
     "b": "вВьβΒ",
-    "c": "сСϲ",
+    "c": "сСς",
     "d": "ԁđ",
     "e": "еЕεΕ",
     "g": "ɡ",
@@ -44,10 +44,11 @@ _SUBSTITUTED = np.array([ord(SUBSTITUTES.get(chr(code), chr(code))) for code in
 def fold(text: str) -> str:
     """The text's words in plain lower case, with one space between them and one at either end.
 
-    Accents and invisible characters go, and look-alike letters become Latin. Digits become letters in words that
-    have a letter, so numbers stay numbers. Signs do so inside a word, and ``$`` also at its start.
+    Invisible characters and stray marks go, and look-alike letters become Latin. Accented letters stay, as they tell
+    words apart. Digits become letters in words that have a letter, so numbers stay numbers. Signs do so inside a word,
+    and ``$`` also at its start.
     """
-    codes = np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), "<i4")
+    codes = np.frombuffer(f" {unicodedata.normalize('NFKC', text)} ".encode("utf-32-le", "surrogatepass"), "<i4")
     table = _character_table()
     folded = table.take(codes)
     if folded.min() <= _DROPPED:
@@ -81,9 +82,6 @@ def _character_table() -> np.ndarray:
 def _fold_character(character: str) -> int:
     if unicodedata.category(character) in ("Mn", "Me", "Cf"):
         return _DROPPED
-    bare = [part for part in unicodedata.normalize("NFKD", character) if not unicodedata.combining(part)]
-    if len(bare) == 1 and character not in _PLAIN:
-        character = bare[0]
     if character in _PLAIN:
         return ord(_PLAIN[character])
     is_kept = character in SUBSTITUTES or unicodedata.category(character)[0] in "LMN"

@@ -56,9 +56,12 @@ class Matcher:
         return counted
 
     def score(self, folded: str) -> float:
-        """From 0 without any term towards 1, as the matched weight grows against the text's length."""
+        """``1 - exp(-load ** 2)``, where the load is the matched weight over the text's ``length_factor``.
+
+        By the square, a mild term counts for little on its own and for more in the company of others.
+        """
         weight = sum(self._weights[term] for _, _, term in self.find(folded))
-        return -math.expm1(-weight / length_factor(folded)) if weight else 0.0
+        return -math.expm1(-((weight / length_factor(folded)) ** 2)) if weight else 0.0
 
 
 def pattern_of(entry: str) -> str:

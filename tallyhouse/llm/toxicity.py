@@ -22,7 +22,7 @@ THRESHOLD = 0.3
 SAMPLE_SIZE = 30_000
 MAX_ENTRIES = 5_000
 
-_STEM_LENGTHS = (4, 5, 6, 7)
+_STEM_LENGTHS = range(3, 9)
 _LONGEST_TERM = 64
 _MIN_LOG_LIKELIHOOD_RATIO = 10.0
 _MIN_TOXIC_SHARE = 0.4
@@ -112,7 +112,9 @@ def _candidate_terms(sample: DataFrame, most: int, store: Store) -> list[str]:
     # A stem is no better than its words unless it has several, and it would match more innocent ones.
     is_general = ~F.col("term").endswith("*") | (F.col("forms") >= 3)
     telling = terms.where(is_general & (share > max(usual, _MIN_TOXIC_SHARE)) & (evidence >= _MIN_LOG_LIKELIHOOD_RATIO))
-    return [row["term"] for row in telling.orderBy(evidence.desc(), "term").take(most)]
+    uses = {term: counts for term, *counts in telling.orderBy(evidence.desc(), "term").take(most)}
+    too_short = {f"{term[:-2]}*" for term, counts in uses.items() if uses.get(f"{term[:-2]}*") == counts}
+    return [term for term in uses if term not in too_short]
 
 
 def _exceptions(sample: DataFrame, candidates: Lexicon, most: int) -> list[str]:
@@ -149,19 +151,18 @@ def _exposures(batches: Batches, lexicon: Lexicon) -> Iterator[tuple]:
 
 
 def _fit_weights(sample: DataFrame, candidates: Lexicon) -> dict[str, float]:
-    """Fit ``P(toxic) = 1 - exp(-background - weights . exposures)`` by multiplicative steps."""
+    """Fit ``P(toxic) = 1 - exp(-background - (weights . exposures) ** 2)`` by multiplicative steps."""
     columns = "toxic boolean, terms array<struct<number: int, exposure: double>>"
     table = map_batches(sample, _exposures, columns, lexicon=candidates).toArrow()
     toxic, terms = table["toxic"].to_numpy(), table["terms"].combine_chunks()
     document = terms.value_parent_indices().to_numpy()
     term, exposure = (field.to_numpy() for field in terms.flatten().flatten())
     weights, background = np.full(len(candidates.weights), 0.1), 0.01
-    against = np.bincount(term, exposure * ~toxic[document], len(weights)) + _PENALTY
-    term, exposure, document = (values[toxic[document]] for values in (term, exposure, document))
     for _ in range(_FITTING_STEPS):
-        load = background + np.bincount(document, weights[term] * exposure, len(toxic))
-        pull = toxic / np.expm1(np.minimum(load, 30))
-        weights *= np.clip(np.bincount(term, exposure * pull[document], len(weights)) / against, 0.1, 10) ** 0.2
-        background = max(background * np.sqrt(pull.sum() / (~toxic).sum()), 1e-6)
+        load = np.bincount(document, weights[term] * exposure, len(toxic))
+        surprise = toxic / np.expm1(np.minimum(background + load**2, 30))
+        up, down = (np.bincount(term, exposure * (2 * load * pull)[document], len(weights)) for pull in (surprise, ~toxic))
+        weights *= np.clip(up / (down + _PENALTY), 0.1, 10) ** 0.1
+        background = max(background * np.sqrt(surprise.sum() / (~toxic).sum()), 1e-6)
     fitted = zip(candidates.weights, weights.round(4).tolist())
     return {term: weight for term, weight in fitted if weight >= _MIN_WEIGHT}
