@@ -155,8 +155,8 @@ def _read_headers(source: _Buffered, start: int) -> tuple[dict[str, str], int]:
             raise _Damaged("no version line")
         if ended:
             break
-    # A second record type means that the header was cut short and ran on into the next record.
-    if not ended or re.search(rb"(?i)\r\nwarc-type:[\s\S]*\r\nwarc-type:", head):
+    # A gzip member or a second record type means that the header was cut short and ran on into the next record.
+    if not ended or _GZIP_MAGIC in head or head.lower().count(b"\r\nwarc-type:") > 1:
         raise _Damaged("unfinished header")
     _, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
     fields = [line.partition(":") for line in lines]
