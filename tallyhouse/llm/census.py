@@ -36,7 +36,7 @@ def count_shared(rows: DataFrame, holdings: Callable[[Batches], Holdings], items
     columns = "shard int, holders binary, marks binary, settled binary, counts binary"
     packets = map_batches(rows, _pack, columns, holdings=holdings, shards=shards)
     counts = map_batches(packets.repartitionById(shards, "shard"), _count_shard, "holder long, shared long")
-    return counts.groupBy("holder").agg(F.sum("shared").alias("shared"))
+    return counts.where(F.col("holder") != _SEVERAL).groupBy("holder").agg(F.sum("shared").alias("shared"))
 
 
 def _pack(batches: Batches, holdings: Callable[[Batches], Holdings], shards: int) -> Iterator[tuple]:
