@@ -6,17 +6,20 @@ out of order and more than once, so the newest one per account month stands.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import amounts
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import greatest_per_key
+from tallyhouse.operators.series import dated_on
 from tallyhouse.plans.accounts import CATEGORY, PERIOD, category_totals, read_accounts, with_customer
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.partitioned import PartitionedTable
-from tallyhouse.sources.sinks import append_unseen
-from tallyhouse.sources.tables import read_declared
+from tallyhouse.sources.sinks import append_load, read_stored, unseen
+from tallyhouse.sources.tables import content_versions, file_versions, joint_versions, read_declared
 from tallyhouse.sources.workspace import materialize, output_folder
 
 UPSERT, DELETE = "U", "D"
@@ -25,7 +28,8 @@ TARGET = ("acct_id", PERIOD)
 VALUES = ("uen", CATEGORY, "ccy", "balance")
 RECENCY = ("issued_ts", "correction_id")
 
-_TOTALS = ("dep_bal", "crd_bal", "row_cnt")
+CUSTOMER_PERIOD = ["uen", PERIOD]
+TOTALS = ("dep_bal", "crd_bal", "row_cnt")
 
 
 def is_usable() -> Column:
@@ -46,87 +50,113 @@ def standing_corrections(corrections: DataFrame) -> DataFrame:
     return newest(usable.select(*TARGET, "correction_id", "issued_ts", is_deleted.alias("is_deleted"), *values))
 
 
+def log_corrections(corrections: DataFrame, folder: Folder) -> DataFrame:
+    """Add corrections to the log in ``corrections``, and return the ``standing_corrections`` of the whole log.
+
+    Each is logged once, as ``status=usable`` or ``status=quarantined``. As winners come from the whole log, a late
+    older correction cannot undo a newer one from an earlier run.
+    """
+    rows = corrections.distinct().withColumn("status", F.when(is_usable(), "usable").otherwise("quarantined"))
+    log = folder / "corrections"
+    logged = append_load(unseen(rows, read_stored(log, rows.schema), "correction_id"), log, ["status"])
+    return materialize(standing_corrections(logged))
+
+
+def replacement_rows(winners: DataFrame) -> DataFrame:
+    """The rows that standing corrections put in place."""
+    return winners.where("NOT is_deleted").drop("is_deleted", *RECENCY)
+
+
+def store_corrected(accounts: DataFrame, winners: DataFrame, folder: Folder) -> DataFrame:
+    """Keep a copy of the snapshots with the winners merged in, and return it. The winners carry all its columns.
+
+    A period is written again, once, only if its source files or its winners have changed since the last run.
+    """
+    versions = joint_versions(file_versions(accounts, PERIOD), content_versions(winners, PERIOD))
+    table = PartitionedTable(folder, accounts.schema, PERIOD)
+
+    def merged(periods: list[str]) -> DataFrame:
+        own, standing = dated_on(accounts, PERIOD, periods), dated_on(winners, PERIOD, periods)
+        return lookup_join(own, standing.select(*TARGET), TARGET, "left_anti").unionByName(replacement_rows(standing))
+
+    table.refresh(versions, merged)
+    return table.read()
+
+
 def merge_corrections(accounts: DataFrame, corrections: DataFrame, folder: Folder) -> DataFrame:
-    """Merge corrections into the copy of the snapshots in ``snapshots``, making the copy first if need be.
+    """Log the corrections, and bring the copy in ``snapshots`` in line with the source and all corrections so far.
 
-    Every correction is logged under ``corrections``, as ``status=usable`` or ``status=quarantined``. Winners
-    are taken from the whole log, so a late older correction cannot undo a newer one from an earlier run. Only
-    the periods named by this run's corrections are rewritten. ``origin`` compares each row with ``accounts``.
+    ``origin`` compares each row with ``accounts``.
     """
+    winners = log_corrections(corrections, folder)
+    known = _replaced_rows(accounts.select(*TARGET), winners).distinct().withColumn("origin", F.lit("updated"))
+    winners = materialize(winners.join(known, list(TARGET), "left").fillna({"origin": "inserted"}))
     source = accounts.select(*TARGET, *VALUES, F.lit("kept").alias("origin"))
-    snapshots = PartitionedTable(folder / "snapshots", source.schema, PERIOD)
-    snapshots.seed(source)
-
-    status = F.when(is_usable(), "usable").otherwise("quarantined")
-    log = append_unseen(
-        corrections.distinct().withColumn("status", status), folder / "corrections", "correction_id", ["status"]
-    )
-    periods = snapshots.partitions_of(corrections.where(is_usable()))
-    winners = materialize(standing_corrections(log.where(F.col(PERIOD).isin(periods))))
-
-    known = _replaced_rows(source.select(*TARGET), winners, periods).distinct().withColumn("origin", F.lit("updated"))
-    replacements = _replacement_rows(winners).join(known, list(TARGET), "left").fillna({"origin": "inserted"})
-    snapshots.merge(
-        periods,
-        lambda stored: lookup_join(stored, winners.select(*TARGET), TARGET, "left_anti").unionByName(replacements),
-    )
-    return snapshots.read()
+    return store_corrected(source, winners, folder / "snapshots")
 
 
 def customer_totals(accounts: DataFrame) -> DataFrame:
     """Per customer and period: unconverted deposits and credit in cents, and the number of rows."""
-    return with_customer(accounts).groupBy("uen", PERIOD).agg(*category_totals(), F.count("*").alias("row_cnt"))
+    return with_customer(accounts).groupBy(*CUSTOMER_PERIOD).agg(*category_totals(), F.count("*").alias("row_cnt"))
 
 
-def refresh_totals(accounts: DataFrame, corrections: DataFrame, folder: Folder) -> DataFrame:
-    """Bring the stored customer totals in line with all the corrections so far, and return the stored table.
+def total_changes(removed: DataFrame, added: DataFrame) -> DataFrame:
+    """By how much the ``customer_totals`` move when some rows go and others come, for the keys that they touch."""
+    lost = customer_totals(removed).withColumns({name: -F.col(name) for name in TOTALS})
+    return add_totals(customer_totals(added).unionByName(lost))
 
-    Each row keeps its totals from before any correction (``old_``) beside the corrected ones (``new_``). The
-    new ones are the old ones less the replaced rows plus their replacements, so uncorrected accounts are not
-    summed again, and a repeated run sets the same values instead of adjusting twice.
-    """
-    keys = ["uen", PERIOD]
-    both_sides = [F.col(name).alias(f"{side}_{name}") for name in _TOTALS for side in ("old", "new")]
-    before = customer_totals(accounts).select(*keys, *both_sides)
-    totals = PartitionedTable(folder, before.schema, PERIOD)
-    totals.seed(before)
-
-    winners = materialize(standing_corrections(corrections))
-    periods = totals.partitions_of(winners)
-    removed = customer_totals(_replaced_rows(accounts.select(*TARGET, *VALUES), winners, periods))
-    adjustments = customer_totals(_replacement_rows(winners)).unionByName(
-        removed.withColumns({name: -F.col(name) for name in _TOTALS})
-    )
 
-    def adjust(stored: DataFrame) -> DataFrame:
-        sums = []
-        for name in _TOTALS:
-            old = F.zeroifnull(F.sum(f"old_{name}"))
-            sums += [old.alias(f"old_{name}"), (old + F.zeroifnull(F.sum(name))).alias(f"new_{name}")]
-        return stored.unionByName(adjustments, allowMissingColumns=True).groupBy(*keys).agg(*sums)
+def add_totals(parts: DataFrame) -> DataFrame:
+    """Several ``customer_totals`` of a key, or changes to them, as one."""
+    return parts.groupBy(*CUSTOMER_PERIOD).agg(*(F.sum(name).alias(name) for name in TOTALS))
 
-    totals.merge(periods, adjust)
-    return totals.read()
 
+class RefreshedTotals(NamedTuple):
+    """The stored totals from before any correction, and the customer periods that corrections touch."""
 
-def corrected_totals(stored: DataFrame) -> DataFrame:
-    """A refreshed table as ``customer_totals`` would build it from the corrected snapshots."""
-    return stored.where("new_row_cnt > 0").select("uen", PERIOD, *(F.col(f"new_{n}").alias(n) for n in _TOTALS))
+    uncorrected: DataFrame
+    touched: DataFrame
 
 
-def restatements(stored: DataFrame) -> DataFrame:
-    """The customer periods of a refreshed table whose deposits or credit changed."""
-    return stored.where("old_dep_bal != new_dep_bal OR old_crd_bal != new_crd_bal").select(
-        "uen", PERIOD, *amounts("old_dep_bal", "new_dep_bal", "old_crd_bal", "new_crd_bal")
-    )
+def refresh_totals(accounts: DataFrame, corrections: DataFrame, folder: Folder) -> RefreshedTotals:
+    """Log the corrections, and bring the stored totals in line with the source and all corrections so far.
 
+    ``totals`` is summed again only for periods whose source files changed, and corrections never rewrite it.
+    ``restated`` lies over it with just the touched customer periods, as ``old_`` and ``new_`` totals. The new ones are
+    the old ones less the replaced rows plus their replacements, so uncorrected accounts are not summed again.
+    """
+    winners, sources = log_corrections(corrections, folder), file_versions(accounts, PERIOD)
+    totals = PartitionedTable(folder / "totals", customer_totals(accounts).schema, PERIOD)
+    totals.refresh(sources, lambda periods: customer_totals(dated_on(accounts, PERIOD, periods)))
 
-def _replaced_rows(accounts: DataFrame, winners: DataFrame, periods: list) -> DataFrame:
-    return lookup_join(accounts.where(F.col(PERIOD).isin(periods)), winners.select(*TARGET), TARGET, "left_semi")
+    def touched(periods: list[str]) -> DataFrame:
+        standing = dated_on(winners, PERIOD, periods)
+        replaced = _replaced_rows(dated_on(accounts, PERIOD, periods).select(*TARGET, *VALUES), standing)
+        before = totals.read(periods).withColumnsRenamed({name: f"old_{name}" for name in TOTALS})
+        both = total_changes(replaced, replacement_rows(standing)).join(before, CUSTOMER_PERIOD, "left").fillna(0)
+        return both.withColumns({f"new_{name}": F.col(f"old_{name}") + F.col(name) for name in TOTALS})
+
+    both_sides = [F.col(name).alias(f"{side}_{name}") for name in TOTALS for side in ("old", "new")]
+    restated = PartitionedTable(folder / "restated", totals.read().select(*CUSTOMER_PERIOD, *both_sides).schema, PERIOD)
+    restated.refresh(joint_versions(sources, content_versions(winners, PERIOD)), touched)
+    return RefreshedTotals(totals.read(), restated.read())
+
+
+def corrected_totals(stored: RefreshedTotals) -> DataFrame:
+    """Refreshed totals as ``customer_totals`` would build them from the corrected snapshots."""
+    touched = stored.touched.select(*CUSTOMER_PERIOD, *(F.col(f"new_{name}").alias(name) for name in TOTALS))
+    return stored.uncorrected.join(touched, CUSTOMER_PERIOD, "left_anti").unionByName(touched.where("row_cnt > 0"))
+
+
+def restatements(stored: RefreshedTotals) -> DataFrame:
+    """The customer periods of refreshed totals whose deposits or credit changed."""
+    return stored.touched.where("old_dep_bal != new_dep_bal OR old_crd_bal != new_crd_bal").select(
+        *CUSTOMER_PERIOD, *amounts("old_dep_bal", "new_dep_bal", "old_crd_bal", "new_crd_bal")
+    )
 
 
-def _replacement_rows(winners: DataFrame) -> DataFrame:
-    return winners.where("NOT is_deleted").select(*TARGET, *VALUES)
+def _replaced_rows(accounts: DataFrame, winners: DataFrame) -> DataFrame:
+    return lookup_join(accounts, winners.select(*TARGET), TARGET, "left_semi")
 
 
 def account_snapshot_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import iso_date
 from tallyhouse.plans.accounts import CATEGORY, PERIOD
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.sinks import append_unseen
+from tallyhouse.sources.sinks import append_load, read_stored, unseen
 from tallyhouse.sources.tables import read_declared
-from tallyhouse.sources.workspace import output_folder
+from tallyhouse.sources.workspace import materialize, output_folder
 
 # The fields of a line in their order, with their types. They are separated by "|" and never quoted.
 FIELDS = {
@@ -60,12 +60,17 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def load_feed(lines: DataFrame, folder: Folder) -> DataFrame:
     """Add new lines to ``accepted``, partitioned by period, or to ``quarantine``, and return both tables' lines.
 
-    A line is known by its ``line_id``, so loading a file again adds nothing, while equal lines all stay.
+    A line is known by its ``line_id``, so loading a file again adds nothing, while equal lines all stay. Only new
+    lines are parsed, and each of them once.
     """
-    parsed = parse_lines(lines)
-    good = parsed.where("reject_reason IS NULL").select("line_id", "file_nm", *FIELDS)
-    accepted = append_unseen(good, folder / "accepted", "line_id", [PERIOD])
-    quarantined = append_unseen(rejected_lines(parsed), folder / "quarantine", "line_id")
+    ids = lines.select("line_id").schema
+    loaded = read_stored(folder / "accepted", ids).union(read_stored(folder / "quarantine", ids))
+    is_accepted = F.col("reject_reason").isNull()
+    parsed = parse_lines(unseen(lines, loaded, "line_id"))
+    parsed = materialize(parsed.withColumn("raw_line", F.when(~is_accepted, F.col("raw_line"))))
+    good = parsed.where(is_accepted).select("line_id", "file_nm", *FIELDS)
+    accepted = append_load(good, folder / "accepted", [PERIOD])
+    quarantined = append_load(rejected_lines(parsed), folder / "quarantine")
     return accepted.unionByName(quarantined, allowMissingColumns=True).select("line_id", "reject_reason", *FIELDS)
 
 

@@ -21,6 +21,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def parent(self) -> Folder:
+        """The folder that holds this one."""
+        return Folder(self.spark, self._file_system.makeQualified(self._root).getParent().toString())
+
     def exists(self) -> bool:
         """Whether there is a folder at this path, as opposed to a file or nothing."""
         return self._file_system.isDirectory(self._root)
@@ -64,6 +68,11 @@ class TemporaryFolder(Folder):
         super().__init__(parent.spark, f"{parent.path}/{label}-{uuid4().hex}")
         self.create()
 
+    def hand_over(self, name: str, target: Folder) -> None:
+        """Move one of the folder's files into another folder."""
+        if not self._file_system.rename(self._hadoop_path(self._root, name), self._hadoop_path(target._root, name)):
+            raise OSError(f"cannot move {name} from {self.path} to {target.path}")
+
     def remove(self) -> None:
         """Remove the folder and what it holds."""
         self._file_system.delete(self._root, True)

@@ -1,4 +1,4 @@
-"""A partitioned Parquet table that jobs change a few partitions at a time."""
+"""A partitioned Parquet table that jobs rebuild a few partitions at a time."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import Folder, TemporaryFolder
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.sinks import in_even_files, no_rows, read_stored, write_partitions
 
 log = logging.getLogger(__name__)
@@ -18,27 +18,20 @@ log = logging.getLogger(__name__)
 Partitions = Collection[date | int | str]
 
 # Readers skip names that begin with an underscore.
-_SEEDED = "_SEEDED"
 _VERSION = "_VERSION"
-_STAGING = "_staging"
-_READY = "_READY"
-_PUBLISHED = "_PUBLISHED"
-_EMPTIED = "_emptied"
 
 
 class PartitionedTable:
     """A table partitioned by one non-null date or integer column, with one writer at a time.
 
-    Replacing a partition is not atomic, and a merge cannot be recomputed once its input is half replaced.
-    ``merge`` therefore stages its whole result first, and whoever opens the table next finishes publishing
-    a result that was staged but interrupted.
+    A partition is always built from other tables, never from its own earlier contents, so its rows are written once
+    and a stopped write is simply repeated.
     """
 
     def __init__(self, folder: Folder, schema: StructType, partition_by: str):
         self.folder = folder
         self.schema = schema
         self.partition_by = partition_by
-        self._finish_interrupted_merge()
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The stored rows, of all partitions or of those given."""
@@ -49,25 +42,13 @@ class PartitionedTable:
         """The name of a partition's folder."""
         return f"{self.partition_by}={value}"
 
-    def partitions_of(self, rows: DataFrame) -> list[date | int]:
-        """The partitions that some rows fall in."""
-        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
-
-    def has_any(self, partitions: Partitions) -> bool:
-        """Whether any of the partitions has been written before."""
-        return bool(self._existing(partitions))
-
-    def seed(self, rows: DataFrame) -> None:
-        """Give the table its first contents, unless an earlier run has finished doing so."""
-        if not self.folder.contains(_SEEDED):
-            self._write(rows)
-            self.folder.mark(_SEEDED)
-
     def replace(self, partitions: Partitions, rows: DataFrame) -> None:
         """Make ``rows``, which must not read this table, the only contents of the given partitions."""
-        existing = self._existing(partitions)
-        written = Observation()
-        self._write(rows, written)
+        present, written = set(self.folder.names()), Observation()
+        arranged = in_even_files(rows.select(*self.schema.names), [self.partition_by])
+        noted = arranged.observe(written, F.collect_set(self.partition_by).cast("array<string>").alias("partitions"))
+        write_partitions(noted, self.folder, [self.partition_by])
+        existing = {str(value) for value in partitions if self.partition_name(value) in present}
         self._empty(existing - set(written.get["partitions"]))
 
     def refresh(self, versions: Mapping[str, str], build: Callable[[list[str]], DataFrame]) -> None:
@@ -83,44 +64,6 @@ class PartitionedTable:
         for value in stale:
             self.folder.mark(marks[value])
 
-    def merge(self, partitions: Partitions, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the given partitions with what ``change`` makes of their rows. Others are not even read."""
-        existing = self._existing(partitions)
-        merged = change(self.read(partitions)).select(*self.schema.names)
-        stage = TemporaryFolder(self.folder / _STAGING, "merge")
-        written = Observation()
-        self._noting_partitions(merged, written).write.mode("append").parquet(stage.path)
-        for value in existing - set(written.get["partitions"]):
-            stage.mark(f"{_EMPTIED}/{value}")
-        stage.mark(_READY)
-        self._publish(stage)
-        stage.remove()
-
-    def _finish_interrupted_merge(self) -> None:
-        staging = self.folder / _STAGING
-        for name in staging.names():
-            if staging.contains(f"{name}/{_READY}") and not staging.contains(f"{name}/{_PUBLISHED}"):
-                log.warning("finishing the interrupted merge %s/%s", staging.path, name)
-                self._publish(staging / name)
-
-    def _publish(self, stage: Folder) -> None:
-        self._write(read_stored(stage, self.schema))
-        self._empty((stage / _EMPTIED).names())
-        stage.mark(_PUBLISHED)
-
-    def _existing(self, partitions: Partitions) -> set[str]:
-        present = set(self.folder.names())
-        return {str(value) for value in partitions if self.partition_name(value) in present}
-
-    def _write(self, rows: DataFrame, written: Observation | None = None) -> None:
-        arranged = in_even_files(rows, [self.partition_by])
-        if written is not None:
-            arranged = self._noting_partitions(arranged, written)
-        write_partitions(arranged, self.folder, [self.partition_by])
-
-    def _noting_partitions(self, rows: DataFrame, observation: Observation) -> DataFrame:
-        return rows.observe(observation, F.collect_set(self.partition_by).cast("array<string>").alias("partitions"))
-
     def _empty(self, partitions: Partitions) -> None:
         """Overwrite partitions with no rows, which a partitioned write would leave as they were."""
         for value in partitions:

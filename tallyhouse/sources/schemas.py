@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, NumericType, StringType, StructType
 SOURCE_TABLES = (
     "account_corrections",
     "account_feed",
+    "account_loads",
     "account_universe",
     "borrower_balances",
     "credit_defaults",

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import quoted
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import Folder, TemporaryFolder
 from tallyhouse.sources.workspace import output_folder
 
 # How the names of Spark's data files, markers and checksums begin.
 _TABLE_FILE_PREFIXES = ("part-", "_", ".")
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table with the given layout."""
@@ -34,14 +36,32 @@ def overwrite_table(rows: DataFrame, output: str | None = None) -> DataFrame:
     """Replace the table at ``output``, rows and schema alike, and return it as read back.
 
     A folder that holds anything but such a table is refused, so that a mistyped path cannot wipe out the sources.
+    An earlier table stays as it is until the new one is complete.
     """
     folder = output_folder(rows.sparkSession, output)
-    if foreign := [name for name in folder.names() if not name.startswith(_TABLE_FILE_PREFIXES)]:
+    present = folder.names()
+    if foreign := [name for name in present if not name.startswith(_TABLE_FILE_PREFIXES)]:
         raise FileExistsError(f"{folder.path} holds {foreign[0]}, so it is not a table that can be overwritten")
-    rows.write.mode("overwrite").parquet(folder.path)
+    if present:
+        _overwrite_when_complete(rows, folder)
+    else:
+        rows.write.mode("overwrite").parquet(folder.path)
     return read_stored(folder, rows.schema)
 
 
+def _overwrite_when_complete(rows: DataFrame, folder: Folder) -> None:
+    """Spark empties a folder before it computes anything, so the rows are first written beside it."""
+    stage = TemporaryFolder(folder.parent(), "_next")
+    try:
+        rows.write.mode("append").parquet(stage.path)
+        layout = no_rows(folder.spark, rows.schema).write.option(_MARK_SUCCESS, False)
+        layout.mode("overwrite").parquet(folder.path)
+        for name in sorted(stage.names(), key=lambda name: name == "_SUCCESS"):
+            stage.hand_over(name, folder)
+    finally:
+        stage.remove()
+
+
 def write_partitions(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> None:
     """Replace the partitions that have rows in ``rows``, and leave the others as they are."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -53,13 +73,17 @@ def in_even_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
-def append_unseen(rows: DataFrame, folder: Folder, key: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Add the rows whose key the table lacks, and return the whole table.
+def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose key the stored table lacks. Of that table, only the range of the rows' keys is read."""
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    return rows.join(stored.where(F.col(key).between(lowest, highest)), key, "left_anti")
+
+
+def append_load(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add the rows to a table, and return the whole table.
 
-    Each load lands in ``load_id`` folders of its own, so it never commits the leftovers of a stopped load,
-    and running a stopped load again adds exactly what is still missing.
+    Each load lands in ``load_id`` folders of its own, so it never commits the leftovers of a stopped load.
     """
-    unseen = rows.join(read_stored(folder, rows.schema), key, "left_anti")
-    load = in_even_files(unseen, partition_by).withColumn("load_id", F.lit(f"load-{uuid4().hex}"))
+    load = in_even_files(rows, partition_by).withColumn("load_id", F.lit(f"load-{uuid4().hex}"))
     write_partitions(load, folder, [*partition_by, "load_id"])
     return read_stored(folder, rows.schema)

@@ -6,10 +6,14 @@ A table is ``<data_dir>/<name>.parquet``, one file or a folder of files. A ``dat
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import fingerprint
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import DECLARED, SOURCE_TABLES, require_same_columns
 
@@ -18,6 +22,9 @@ CATALOG = "catalog:"
 # Working off a backlog in steps of this many files bounds what a failure can undo.
 FILES_PER_BATCH = 10_000
 
+# By default Spark skips a file dated a week before the newest one seen, as a moved or restored file may be.
+_ANY_FILE_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table with the layout that it is stored in."""
@@ -34,7 +41,8 @@ def read_declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The table's files as a stream in their order of arrival, read against the declared layout."""
-    location, reader = _locate(data_dir, name), spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    location = _locate(data_dir, name)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
     if _is_database(data_dir):
         return _as_declared(reader.table(location), name)
     if has_table(spark, data_dir, name) and not Folder(spark, location).exists():
@@ -60,10 +68,25 @@ def file_versions(table: DataFrame, column: str) -> dict[str | None, str]:
     """For each value of a column with few values, as text, a digest of the files that hold its rows.
 
     Data files are added and replaced but never edited, so the rows are unchanged for as long as the digest is.
+    Rows that do not come from files get their ``content_versions``.
     """
-    file = F.xxhash64(*(f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time")))
-    holdings = table.select(column, file.alias("file")).distinct()
-    return dict(holdings.groupBy(F.col(column).cast("string")).agg(F.hex(F.bit_xor("file"))).collect())
+    try:
+        file = table.metadataColumn("_metadata")
+    except AnalysisException:
+        return content_versions(table, column)
+    identity = F.xxhash64(*(file[name] for name in ("file_path", "file_size", "file_modification_time")))
+    return content_versions(table.select(column, identity.alias("file")).groupBy(column, "file").count(), column)
+
+
+def content_versions(table: DataFrame, column: str) -> dict[str | None, str]:
+    """For each value of a column with few values, as text, a digest of its rows in whatever order."""
+    digest = F.sum(fingerprint(table.columns)[0].cast("decimal(19,0)")).cast("string")
+    return dict(table.groupBy(F.col(column).cast("string")).agg(digest).collect())
+
+
+def joint_versions(*inputs: Mapping[str, str]) -> dict[str, str]:
+    """A version for every value that any of several inputs has, which changes whenever one of theirs does."""
+    return {value: "_".join(each.get(value, "none") for each in inputs) for value in sorted(set().union(*inputs))}
 
 
 def _is_database(data_dir: str) -> bool:

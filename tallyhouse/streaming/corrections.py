@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.plans.accounts import PERIOD
 from tallyhouse.plans.maintenance.corrections import TARGET, newest, standing_corrections
 from tallyhouse.sources.tables import FILES_PER_BATCH, read_stream
 from tallyhouse.sources.workspace import output_folder
@@ -23,7 +21,6 @@ def stream_corrections_upsert(
         read_stream(spark, data_dir, "account_corrections", files_per_batch),
         output_folder(spark, output),
         TARGET,
-        partition=F.col(PERIOD),
         summarize=standing_corrections,
         combine=newest,
     ).run()

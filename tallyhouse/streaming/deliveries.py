@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.periods import month_end
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.sinks import overwrite_table
+from tallyhouse.sources.sinks import in_even_files, no_rows, write_partitions
+from tallyhouse.sources.workspace import materialize_and_measure
 
 
 @dataclass(frozen=True)
 class DeliveryLog:
-    """What each batch of a stream delivered, kept as a table with one folder per batch.
+    """The keys that each batch of a stream delivered, in folders by month and sorted by day.
 
     Rows with one ``key`` must be copies of each other, so they also share their ``day``. Without a watermark,
     ``dropDuplicates`` would hold every key in stream state for ever, and send all copies of a row to one task.
-    Here copies merge before the shuffle, and a batch reads only the keys logged for the days that it spans.
+    Here copies merge before the shuffle, and a batch lists only its own months and reads only its own days.
     """
 
     folder: Folder
@@ -26,11 +30,18 @@ class DeliveryLog:
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Log the batch, and return its rows that no earlier batch held. A replayed batch gives the same rows."""
-        span = Observation()
-        distinct = batch.distinct().observe(span, F.min(self.day).alias("first"), F.max(self.day).alias("last"))
-        delivered = overwrite_table(distinct, (self.folder / f"batch_id={batch_id}").path)
-        if batch_id == 0:
-            return delivered
-        log = self.folder.spark.read.schema(batch.schema).parquet(self.folder.path)
-        in_span = F.col(self.day).between(span.get["first"], span.get["last"])
-        return delivered.join(log.where((F.col("batch_id") < batch_id) & in_span), self.key, "left_anti")
+        delivered, measured = materialize_and_measure(batch.distinct(), days=F.collect_set(self.day))
+        month = F.last_day(self.day).alias("month")
+        entries = delivered.select(self.key, self.day, month, F.lit(batch_id).cast("long").alias("batch_id"))
+        in_order = in_even_files(entries, ["month"]).sortWithinPartitions("month", "batch_id", self.day)
+        write_partitions(in_order, self.folder, ["month", "batch_id"])
+        earlier = self._entries_on(measured["days"], entries.schema).where(F.col("batch_id") < batch_id)
+        return delivered.join(earlier, self.key, "left_anti")
+
+    def _entries_on(self, days: list[date], schema: StructType) -> DataFrame:
+        spark = self.folder.spark
+        if not days:
+            return no_rows(spark, schema)
+        months = {f"{self.folder.path}/month={month_end(day)}" for day in days}
+        entries = spark.read.schema(schema).option("basePath", self.folder.path).parquet(*sorted(months))
+        return entries.where(F.col(self.day).isin(days))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.maintenance.feed import parse_lines, rejected_lines
 from tallyhouse.sources.tables import FILES_PER_BATCH, read_stream
 from tallyhouse.sources.workspace import output_folder
-from tallyhouse.streaming.runner import UpsertSink, catch_up, key_bucket
+from tallyhouse.streaming.runner import UpsertSink, catch_up
 
 
 def file_outcomes(parsed: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def stream_feed_validation(
     """Check feed lines as they arrive, append bad ones to a quarantine table and keep counts per file."""
     folder = output_folder(spark, output)
     parsed = parse_lines(read_stream(spark, data_dir, "account_feed", files_per_batch))
-    record = UpsertSink(file_outcomes(parsed), folder / "outcomes", ["file_nm", "outcome"], key_bucket("file_nm"))
+    record = UpsertSink(file_outcomes(parsed), folder / "outcomes", ["file_nm", "outcome"])
     quarantine = (
         rejected_lines(parsed)
         .writeStream.format("parquet")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import VOLUME_RATE
@@ -27,16 +27,14 @@ def _read_postings(spark: SparkSession, data_dir: str, files_per_batch: int) ->
     return postings.withColumns({"posted_dt": utc_date("posted_ts"), "amount": cents("amount")})
 
 
-def _keep_totals(
-    postings: DataFrame, folder: Folder, keys: Sequence[str], partition: Column, increments: Transformation
-) -> DataFrame:
+def _keep_totals(postings: DataFrame, folder: Folder, keys: Sequence[str], increments: Transformation) -> DataFrame:
     """Add the increments of each batch's new postings to the stored totals."""
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
     deliveries = DeliveryLog(folder / "deliveries", "posting_id", "posted_dt")
-    return UpsertSink(postings, folder, keys, partition, increments, add_up, deliveries).run()
+    return UpsertSink(postings, folder, keys, increments, add_up, deliveries).run()
 
 
 def _monthly_increments(credits: DataFrame) -> DataFrame:
@@ -72,7 +70,7 @@ def stream_monthly_incoming_volume(
     credits = incoming_postings(_read_postings(spark, data_dir, files_per_batch)).select(
         "posting_id", "posted_dt", "uen", F.last_day("value_dt").alias(PERIOD), "amount"
     )
-    totals = _keep_totals(credits, output_folder(spark, output), ["uen", PERIOD], F.col(PERIOD), _monthly_increments)
+    totals = _keep_totals(credits, output_folder(spark, output), ["uen", PERIOD], _monthly_increments)
     cad = from_cents("amount_cents")
     return totals.select(
         "uen", PERIOD, "posting_cnt", cad.alias("inc_trx_cad"), (cad * rate).alias("inc_trx_usd"), "backdated_cnt"
@@ -87,7 +85,7 @@ def stream_daily_usd_volume(
     quotes = read_table(spark, data_dir, "fx_rates").where("ccy = 'CAD'")
     increments = partial(_daily_increments, rates=known_rates(quotes))
     keys = ["posted_dt", "txn_tp"]
-    return _keep_totals(postings, output_folder(spark, output), keys, F.year("posted_dt"), increments).select(
+    return _keep_totals(postings, output_folder(spark, output), keys, increments).select(
         *keys,
         "posting_cnt",
         "no_rate_cnt",

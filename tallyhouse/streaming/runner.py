@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.operators.ranking import greatest_per_key
+from tallyhouse.session import changed_settings, is_single_machine
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.partitioned import PartitionedTable
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.sinks import no_rows
 from tallyhouse.streaming.deliveries import DeliveryLog
 
 Transformation = Callable[[DataFrame], DataFrame]
 
-# Tables without a natural partition are cut into this many by their key. It must not change for a stored table.
-KEY_BUCKETS = 8
-
 _BATCH = "batch_id"
-_PART = "part"
 
 # State grows with the keys and never expires, so it is kept off the heap and saved as changes.
 _STATE_SETTINGS = {
@@ -32,9 +29,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A mounted file system renames atomically and Hadoop already checksums its files. Spark's own safeguards for
-# both would start dozens of shell processes for every checkpoint file there.
-_MOUNTED_FOLDER_SETTINGS = {
+# One machine's own disk renames atomically and Hadoop already checksums its files. Spark's own safeguards for
+# both would start dozens of shell processes for every checkpoint file there. A cluster always keeps them.
+_OWN_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -42,20 +39,12 @@ _MOUNTED_FOLDER_SETTINGS = {
 }
 
 
-def key_bucket(*keys: str) -> Column:
-    """A partition for tables that have no period to go by."""
-    return F.pmod(F.hash(*keys), KEY_BUCKETS)
-
-
 class UpsertSink:
-    """A table with one row per key, into which every batch of a stream is merged.
+    """A table with one row per key, to which every batch of a stream adds its changed keys and nothing else.
 
-    ``summarize`` turns a batch into one row per key; by default the batch already is that. ``combine`` turns a
-    key's stored row and its new row into one; by default the new row wins. With ``deliveries``, rows that the
-    source delivered before are dropped first. ``partition`` must depend on the keys alone.
-
-    Stored rows carry the number of the last batch that they include, so a batch that is replayed after a stop
-    is not applied twice.
+    ``summarize`` turns a batch into one row per key; by default the batch already is that. ``combine`` turns several
+    such rows of a key into one; by default the newest wins. With ``deliveries``, rows that the source delivered before
+    are dropped first. A batch that is replayed after a stop replaces what it wrote before.
     """
 
     def __init__(
@@ -63,20 +52,18 @@ class UpsertSink:
         stream: DataFrame,
         folder: Folder,
         keys: Sequence[str],
-        partition: Column,
         summarize: Transformation | None = None,
         combine: Transformation | None = None,
         deliveries: DeliveryLog | None = None,
     ):
         self._stream = stream
         self._folder = folder
-        self._keys = list(keys)
-        self._partition = partition
         self._summarize = summarize or (lambda batch: batch)
-        self._combine = combine
+        self._newest_wins = combine is None
         self._deliveries = deliveries
-        layout = self._stamped(self._summarize(no_rows(folder.spark, stream.schema)), 0).schema
-        self._table = PartitionedTable(folder / "table", layout, _PART)
+        layout = self._changes(no_rows(folder.spark, stream.schema), 0).schema
+        newest = partial(greatest_per_key, keys=keys, order=[_BATCH])
+        self._table = KeyedTable(folder / "table", layout, combine or newest)
 
     def writer(self) -> DataStreamWriter:
         """The stream's writer, which keeps its progress beside the table."""
@@ -84,49 +71,37 @@ class UpsertSink:
         return writer.option("checkpointLocation", f"{self._folder.path}/checkpoint")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch into the partitions that it touches."""
+        """Write what one batch changes."""
         # A stateful stream turns adaptive execution off in its own session. The union moves the batch to the caller's.
         rows = no_rows(self._folder.spark, batch.schema).union(batch)
         if self._deliveries:
             rows = self._deliveries.first_deliveries(rows, batch_id)
-        changes = self._stamped(self._summarize(rows), batch_id).persist()
-        try:
-            partitions = self._table.partitions_of(changes)
-            if self._table.has_any(partitions):
-                self._table.merge(partitions, partial(self._merged, changes=changes, batch_id=batch_id))
-            else:
-                self._table.replace(partitions, changes)
-        finally:
-            changes.unpersist()
+        self._table.write(batch_id, self._changes(rows, batch_id))
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._table.read().drop(_BATCH, _PART)
+        return self._table.read().drop(_BATCH)
 
     def run(self) -> DataFrame:
         """Take in all that has arrived, and return the table."""
         catch_up(self._folder, self.writer())
         return self.read()
 
-    def _merged(self, stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
-        if self._combine is None:
-            return self._without_keys_of(stored, changes).unionByName(changes)
-        unapplied = self._without_keys_of(changes, stored.where(F.col(_BATCH) >= batch_id))
-        return self._stamped(self._combine(stored.unionByName(unapplied).drop(_BATCH, _PART)), batch_id)
-
-    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumns({_BATCH: F.lit(batch_id).cast("long"), _PART: self._partition})
-
-    def _without_keys_of(self, rows: DataFrame, other: DataFrame) -> DataFrame:
-        return rows.join(other, [rows[key].eqNullSafe(other[key]) for key in self._keys], "left_anti")
+    def _changes(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        changes = self._summarize(rows)
+        return changes.withColumn(_BATCH, F.lit(batch_id).cast("long")) if self._newest_wins else changes
 
 
 def catch_up(folder: Folder, *writers: DataStreamWriter) -> None:
     """Run the streams that write to a folder side by side, until each has processed all that has arrived."""
-    settings = _STATE_SETTINGS | (_MOUNTED_FOLDER_SETTINGS if folder.is_mounted() else {})
+    spark = folder.spark
+    is_own_disk = folder.is_mounted() and is_single_machine(spark.sparkContext.master)
+    settings = _STATE_SETTINGS | (_OWN_DISK_SETTINGS if is_own_disk else {})
+    left_open = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
     queries = []
     try:
-        with _unless_set(folder.spark, settings):
+        # A stream copies the session's settings as it starts.
+        with changed_settings(spark, left_open):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
@@ -134,16 +109,3 @@ def catch_up(folder: Folder, *writers: DataStreamWriter) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a starting stream to copy them."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)

@@ -12,7 +12,7 @@ from tallyhouse.plans.balances.last_report import LAST_PERIOD, data_availability
 from tallyhouse.plans.products.holdings import named_holdings
 from tallyhouse.sources.tables import FILES_PER_BATCH, read_stream
 from tallyhouse.sources.workspace import output_folder
-from tallyhouse.streaming.runner import UpsertSink, key_bucket
+from tallyhouse.streaming.runner import UpsertSink
 
 
 def _latest_totals(partial_totals: DataFrame) -> DataFrame:
@@ -58,14 +58,13 @@ def stream_last_report_balances(
 ) -> DataFrame:
     """Keep every customer's balances at its latest reporting date.
 
-    The stored row, in cents, is the customer's only state: rows of the same period add to it, those of a
-    newer period replace it, and those of an older period leave it alone.
+    The stored table, in cents, is the only state: rows of a customer's latest period add to its totals, those of a
+    newer period replace them, and those of an older period leave them alone.
     """
     totals = UpsertSink(
         with_customer(read_stream(spark, data_dir, "account_universe", files_per_batch)),
         output_folder(spark, output),
         ["uen"],
-        partition=key_bucket("uen"),
         summarize=_latest_in_batch,
         combine=_latest_totals,
     ).run()
@@ -77,4 +76,4 @@ def stream_product_adoption(
 ) -> DataFrame:
     """Track when each customer first and last held each product, and in how many periods."""
     spans = holding_spans(read_stream(spark, data_dir, "account_universe", files_per_batch))
-    return UpsertSink(spans, output_folder(spark, output), ["uen", "prod_nm"], key_bucket("uen")).run()
+    return UpsertSink(spans, output_folder(spark, output), ["uen", "prod_nm"]).run()

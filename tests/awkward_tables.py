@@ -204,6 +204,16 @@ def awkward_tables(seed: int) -> dict[str, pa.Table]:
             )
         ),
     }
+    # On and just before the cut-offs of the monthly store, so that each of its runs has something new.
+    load_times = [
+        datetime(2025, month, 10, tzinfo=timezone.utc) + timedelta(microseconds=offset)
+        for month in (1, 2)
+        for offset in (-1, 0)
+    ]
+    delivered = accounts + [{**row, **draw(1, uen=CUSTOMERS, balance=AMOUNTS)[0]} for row in accounts[::3]]
+    rows["account_loads"] = numbered([{**row, "loaded_ts": random.choice(load_times)} for row in delivered], "row_id")
+    for row in rows["account_corrections"]:
+        row["issued_ts"] = load_times[row["correction_id"] // 2 % len(load_times)]
     return {name: _as_table(table_rows) for name, table_rows in rows.items()}
 
 

@@ -6,19 +6,20 @@ import io
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import datetime
 from itertools import count
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.catalog import Job, specification
-from tallyhouse.sources.schemas import SOURCE_TABLES
+from tallyhouse.session import changed_settings
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -29,12 +30,10 @@ _SPARK_TYPES = {
 
 
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each source table in the folder."""
+    """An in-process DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
-    for name in SOURCE_TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(f"{path}/**/*.parquet" if path.is_dir() else str(path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(f"{path}/**/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
     return connection
 
 
@@ -95,6 +94,26 @@ def physical_plan(result: DataFrame) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all batch frames that a block writes, checkpoints or collects, including those of stream batches."""
+    plans: list[str] = []
+    frame_type = type(spark.range(0))
+
+    def noting(action):
+        def noted(rows, *args, **kwargs):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows, *args, **kwargs)
+
+        return noted
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(noting(frame_type.write.fget)))
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(frame_type, name, noting(getattr(frame_type, name)))
+        yield plans
+
+
 def largest_task_share(result: DataFrame) -> float:
     """The share of the rows that the fullest task of the last stage produces."""
     tasks = Counter(task for task, *_ in result.select(F.spark_partition_id(), "*").collect())
@@ -107,6 +126,11 @@ def data_files(folder: Path) -> set[Path]:
     return {folder / path for path in found if not any(part.startswith(("_", ".")) for part in path.parts)}
 
 
+def rows_in(files: Iterable[Path]) -> int:
+    """The number of rows in some Parquet files."""
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
 class Stopped(Exception):
     """Stands for a run that is cut off."""
 
@@ -131,17 +155,6 @@ def stopping(
     assert Stopped.__name__ in caught.exconly()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def settings(spark: SparkSession, values: Mapping[str, object]) -> AbstractContextManager[None]:
+    """Change session settings, given as any values, for the length of a block."""
+    return changed_settings(spark, {name: str(value) for name, value in values.items()})

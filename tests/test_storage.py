@@ -1,5 +1,6 @@
 """Jobs that keep tables: what they write, and what happens when they run again or are stopped half-way."""
 
+import re
 from datetime import date
 from types import SimpleNamespace
 
@@ -12,23 +13,17 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import JOBS
 from tallyhouse.plans.accounts import PERIOD, read_accounts
 from tallyhouse.plans.maintenance import backfill, close
-from tallyhouse.plans.maintenance.corrections import (
-    account_snapshot_upsert,
-    corrected_totals,
-    customer_totals,
-    merge_corrections,
-    refresh_totals,
-)
-from tallyhouse.plans.maintenance.feed import account_feed_ingest
+from tallyhouse.plans.maintenance.feed import account_feed_ingest, load_feed
 from tallyhouse.plans.maintenance.publishing import publish_period_partitions
-from tallyhouse.sources import workspace
+from tallyhouse.sources import keyed, workspace
 from tallyhouse.sources.files import Folder
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.schemas import SchemaError
 from tallyhouse.sources.sinks import overwrite_table
 from tallyhouse.sources.tables import read_declared
 from tests.awkward_tables import deliver, write_tables
-from tests.support import assert_meets_specification, assert_same_rows, data_files, stopping
+from tests.support import assert_meets_specification, assert_same_rows, data_files, plans_run, stopping
 
 
 def test_overwriting_replaces_rows_and_schema(spark, tmp_path):
@@ -40,6 +35,15 @@ def test_overwriting_replaces_rows_and_schema(spark, tmp_path):
     assert_same_rows(stored, titled)
 
 
+def test_a_failed_overwrite_leaves_the_earlier_table_readable(spark, tmp_path):
+    table = tmp_path / "table"
+    overwrite_table(spark.range(5), str(table))
+    with pytest.raises(PySparkException):
+        overwrite_table(spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) AS id"), str(table))
+    assert_same_rows(spark.read.parquet(str(table)), spark.range(5))
+    assert list(tmp_path.iterdir()) == [table]
+
+
 def test_a_folder_that_is_not_a_table_is_not_overwritten(spark, awkward, tmp_path):
     sources = write_tables({"term_loans": awkward["term_loans"]}, tmp_path)
     files = data_files(tmp_path)
@@ -62,42 +66,77 @@ def test_a_cluster_must_name_its_shared_folder():
 
 class TestPartitionedTable:
     @pytest.fixture
-    def open_table(self, spark, tmp_path):
+    def table(self, spark, tmp_path):
         rows = spark.range(9).selectExpr("id", "int(id % 3) AS part")
-
-        def reopen():
-            table = PartitionedTable(Folder(spark, tmp_path), rows.schema, "part")
-            table.seed(rows)
-            return table
-
-        return reopen
+        table = PartitionedTable(Folder(spark, tmp_path), rows.schema, "part")
+        table.refresh(dict.fromkeys("012", "a"), lambda parts: rows)
+        return table
 
     @staticmethod
-    def raise_ones_and_drop_twos(stored):
-        return stored.where("part = 1").withColumn("id", F.col("id") + 100)
+    def change_ones_and_drop_twos(table, value="100L"):
+        rows = table.folder.spark.range(1).selectExpr(f"{value} AS id", "1 AS part")
+        table.refresh({"0": "a", "1": "b"}, lambda parts: rows.where(F.col("part").isin(parts)))
 
-    MERGED = [(0, 0), (3, 0), (6, 0), (101, 1), (104, 1), (107, 1)]
+    CHANGED = [(0, 0), (3, 0), (6, 0), (100, 1)]
 
-    def test_a_merge_changes_only_its_partitions(self, open_table, tmp_path):
-        table = open_table()
+    def test_a_refresh_changes_only_its_partitions(self, table, tmp_path):
         untouched = data_files(tmp_path / "part=0")
-        table.merge([1, 2], self.raise_ones_and_drop_twos)
-        assert_same_rows(open_table().read(), self.MERGED)
+        self.change_ones_and_drop_twos(table)
+        assert_same_rows(table.read(), self.CHANGED)
         assert data_files(tmp_path / "part=0") == untouched
 
-    def test_a_merge_that_fails_while_computing_leaves_the_table_as_it_was(self, open_table):
+    def test_a_refresh_that_fails_while_computing_leaves_the_table_as_it_was(self, table):
         with pytest.raises(PySparkException):
-            open_table().merge([1], lambda stored: stored.withColumn("id", F.raise_error("lost").cast("long")))
-        assert_same_rows(open_table().read(), [(number, number % 3) for number in range(9)])
+            self.change_ones_and_drop_twos(table, "bigint(raise_error('lost'))")
+        assert_same_rows(table.read(), [(number, number % 3) for number in range(9)])
 
-    @pytest.mark.parametrize("step", ["_write", "_empty"])
-    def test_a_merge_stopped_while_publishing_is_finished_once(self, open_table, step):
-        table = open_table()
-        with stopping(PartitionedTable, step):
-            table.merge([1, 2], self.raise_ones_and_drop_twos)
-        assert_same_rows(open_table().read(), self.MERGED)
-        open_table().merge([1], lambda stored: stored.where("id > 101"))
-        assert_same_rows(open_table().read([1]), self.MERGED[-2:])
+    @pytest.mark.parametrize("step", [(PartitionedTable, "_empty"), (Folder, "mark")])
+    def test_a_refresh_stopped_while_publishing_is_finished_by_the_next(self, table, step):
+        with stopping(*step):
+            self.change_ones_and_drop_twos(table)
+        self.change_ones_and_drop_twos(table)
+        assert_same_rows(table.read(), self.CHANGED)
+
+
+class TestKeyedTable:
+    @pytest.fixture
+    def table(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(keyed, "BATCHES_PER_FOLD", 2)
+        schema = spark.range(0).selectExpr("id", "id AS n").schema
+        return KeyedTable(Folder(spark, tmp_path), schema, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+
+    @staticmethod
+    def add(spark, table, batch):
+        table.write(batch, spark.range(batch % 2, 2, numPartitions=1).selectExpr("id", "1L AS n"))
+
+    def test_folds_keep_the_rows_and_bound_the_folders(self, spark, table, tmp_path):
+        for batch in range(12):
+            self.add(spark, table, batch)
+        assert_same_rows(table.read(), [(0, 6), (1, 12)])
+        assert_same_rows(table.read(before=11), [(0, 6), (1, 11)])
+        assert len(list(tmp_path.iterdir())) <= 5
+        with pytest.raises(ValueError, match="after 10"):
+            self.add(spark, table, 10)
+
+    @pytest.mark.parametrize(("marks", "once_done"), [(0, False), (0, True), (1, False), (1, True)])
+    def test_a_batch_stopped_around_a_fold_counts_once_when_replayed(self, spark, table, marks, once_done):
+        for batch in range(3):
+            self.add(spark, table, batch)
+        with stopping(Folder, "mark", after=marks, once_done=once_done):
+            self.add(spark, table, 3)
+        assert_same_rows(table.read(before=3), [(0, 2), (1, 3)])
+        self.add(spark, table, 3)
+        assert_same_rows(table.read(), [(0, 2), (1, 4)])
+
+
+def test_a_delivery_is_parsed_once_and_compared_only_with_its_range_of_lines(spark, awkward_dir, tmp_path):
+    lines = read_declared(spark, awkward_dir, "account_feed")
+    load_feed(lines.where("line_id < 200"), Folder(spark, tmp_path))
+    with plans_run(spark) as plans:
+        assert load_feed(lines.where("line_id >= 150"), Folder(spark, tmp_path)).count() == 300
+    assert "".join(plans).count("split(") == 1
+    history = re.findall(r"FileScan .*/(?:accepted|quarantine)\].*", "".join(plans))
+    assert len(history) == 2 and all("GreaterThanOrEqual(line_id,150)" in scan for scan in history)
 
 
 def test_loading_feed_files_again_adds_only_the_new_lines(spark, awkward, tmp_path):
@@ -114,36 +153,6 @@ def test_loading_feed_files_again_adds_only_the_new_lines(spark, awkward, tmp_pa
     assert_same_rows(quarantine.select(*columns), delivered.select(*columns))
 
 
-class TestCorrections:
-    @pytest.fixture
-    def corrections(self, spark, awkward_dir):
-        return read_declared(spark, awkward_dir, "account_corrections")
-
-    def test_a_stopped_merge_is_completed_and_a_repeat_changes_nothing(self, spark, awkward_dir, tmp_path, corrections):
-        with stopping(PartitionedTable, "_empty"):
-            account_snapshot_upsert(spark, awkward_dir, output=str(tmp_path))
-        for _ in range(2):
-            result = account_snapshot_upsert(spark, awkward_dir, output=str(tmp_path))
-            assert_meets_specification(account_snapshot_upsert, result, awkward_dir)
-        quarantined = spark.read.parquet(str(tmp_path / "corrections")).where("status = 'quarantined'")
-        unusable = corrections.where("change_cd IS NULL OR change_cd NOT IN ('U', 'D')")
-        assert_same_rows(quarantined.select("correction_id"), unusable.select("correction_id").distinct())
-
-    def test_older_corrections_in_a_later_run_do_not_undo_newer_ones(self, spark, awkward_dir, tmp_path, corrections):
-        is_newest = F.col("issued_ts") == corrections.agg(F.max("issued_ts")).first()[0]
-        for delivery in (corrections.where(is_newest), corrections.where(~is_newest)):
-            result = merge_corrections(read_accounts(spark, awkward_dir), delivery, Folder(spark, tmp_path))
-        assert_meets_specification(account_snapshot_upsert, result, awkward_dir)
-
-    def test_refreshed_totals_equal_a_full_rebuild(self, spark, awkward_dir, tmp_path, corrections):
-        accounts, folder = read_accounts(spark, awkward_dir), Folder(spark, tmp_path)
-        refresh_totals(accounts, corrections.where("correction_id % 2 = 0"), folder)
-        uncorrected = data_files(tmp_path / f"{PERIOD}=2022-12-31")
-        refreshed = corrected_totals(refresh_totals(accounts, corrections, folder))
-        assert_same_rows(refreshed, customer_totals(account_snapshot_upsert(spark, awkward_dir)))
-        assert uncorrected and data_files(tmp_path / f"{PERIOD}=2022-12-31") == uncorrected
-
-
 class TestPublishing:
     def test_rows_survive_and_lie_in_customer_order(self, spark, awkward_dir, tmp_path):
         publish_period_partitions(spark, awkward_dir, table="published", output=str(tmp_path))
@@ -172,9 +181,9 @@ class TestPublishing:
 class TestBackfill:
     def test_a_stopped_run_resumes_with_the_unfinished_months(self, spark, awkward_dir, tmp_path):
         with stopping(backfill, "rollup_history", after=1):
-            backfill.rollup_backfill(spark, awkward_dir, months_per_step=4, output=str(tmp_path))
+            backfill.rollup_backfill(spark, awkward_dir, output=str(tmp_path))
         finished = data_files(tmp_path)
-        assert sorted({path.parent.name[-5:-3] for path in finished}) == ["01", "02", "03", "04"]
+        assert sorted({path.parent.name[-5:-3] for path in finished}) == ["01", "02", "03"]
         result = backfill.rollup_backfill(spark, awkward_dir, output=str(tmp_path))
         assert_meets_specification(backfill.rollup_backfill, result, awkward_dir)
         assert finished < data_files(tmp_path)
@@ -205,6 +214,12 @@ class TestClose:
         for table in (tmp_path / "2024-12-31").iterdir():
             assert_meets_specification(JOBS[table.name], spark.read.parquet(str(table)), awkward_dir)
 
+    def test_a_month_is_closed_again_only_when_asked_to(self, spark, awkward_dir, empty_dir, tmp_path):
+        close.month_end_close(spark, empty_dir, output=str(tmp_path))
+        for redo, data_dir in (False, empty_dir), (True, awkward_dir):
+            manifest = close.month_end_close(spark, awkward_dir, redo=redo, output=str(tmp_path))
+            assert_meets_specification(close.month_end_close, manifest, data_dir)
+
     def test_every_layout_problem_is_named_before_any_write(self, spark, awkward, tmp_path):
         volumes = awkward["op_acct_txn"]
         broken = {

@@ -1,18 +1,23 @@
 """The streams give the batch result however their input is cut, delayed, repeated or interrupted."""
 
+import os
+import re
+import time
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.sources.partitioned import PartitionedTable
+from tallyhouse.sources import keyed
+from tallyhouse.sources.files import Folder
 from tallyhouse.streaming.corrections import stream_corrections_upsert
 from tallyhouse.streaming.feed import stream_feed_validation
 from tallyhouse.streaming.postings import stream_daily_usd_volume, stream_monthly_incoming_volume
 from tallyhouse.streaming.runner import UpsertSink
 from tallyhouse.streaming.snapshots import stream_last_report_balances, stream_product_adoption
 from tests.awkward_tables import deliver, write_tables
-from tests.support import assert_meets_specification, assert_same_rows, data_files, stopping
+from tests.support import assert_meets_specification, assert_same_rows, data_files, plans_run, rows_in, stopping
 
 SOURCES = {
     stream_corrections_upsert: "account_corrections",
@@ -63,14 +68,42 @@ def test_a_batch_that_was_applied_but_not_committed_is_not_applied_twice(arrival
 
 
 @pytest.mark.parametrize("job", [stream_monthly_incoming_volume, stream_last_report_balances])
-@pytest.mark.parametrize(("step", "calls"), [("replace", 0), ("_publish", 0), ("_empty", 1)])
-def test_a_stream_stopped_while_writing_loses_nothing(arrivals, step, calls):
-    arrivals.arrive(0, 1, files=2)
-    with stopping(PartitionedTable, step, after=calls, seen_as=StreamingQueryException):
+@pytest.mark.parametrize("writes", [0, 1, 3], ids=["first batch", "later batch", "fold"])
+def test_a_stream_stopped_while_writing_loses_nothing(arrivals, monkeypatch, writes):
+    monkeypatch.setattr(keyed, "BATCHES_PER_FOLD", 1)
+    arrivals.arrive(0, 1, 2)
+    with stopping(Folder, "mark", after=writes, seen_as=StreamingQueryException):
         arrivals.run()
     arrivals.assert_catches_up()
 
 
+@pytest.mark.parametrize("job", SOURCES)
+def test_a_small_file_dated_weeks_back_counts_and_writes_no_more_than_it_brings(arrivals):
+    whole, folder = arrivals.table, arrivals.source / f"{arrivals.name}.parquet"
+    arrivals.table = whole.slice(10)
+    arrivals.arrive(0, files=1)
+    arrivals.run()
+    before = data_files(arrivals.output)
+    pq.write_table(whole.slice(0, 10), folder / "restored.parquet")
+    os.utime(folder / "restored.parquet", (time.time() - 40 * 86_400,) * 2)
+    arrivals.assert_catches_up()
+    written = data_files(arrivals.output) - before
+    assert before <= data_files(arrivals.output)
+    assert 0 < rows_in(path for path in written if path.parent.name.startswith("segment")) <= 10
+
+
+@pytest.mark.parametrize("job", [stream_daily_usd_volume])
+def test_a_batch_reads_only_its_own_days_of_the_delivery_log(spark, arrivals):
+    arrivals.arrive(0, files=1)
+    arrivals.run()
+    by_time = arrivals.table.sort_by("posted_ts")
+    pq.write_table(by_time.take([0, len(by_time) - 1]), arrivals.source / "postings.parquet" / "again.parquet")
+    with plans_run(spark) as plans:
+        arrivals.assert_catches_up()
+    (scan,) = re.findall(r"FileScan .*/deliveries/.*", "".join(plans))
+    assert "(2 paths)" in scan and "In(posted_dt, [2021-12-31,2025-06-01])" in scan
+
+
 @pytest.mark.parametrize("job", [stream_monthly_incoming_volume, stream_daily_usd_volume])
 def test_batches_of_redeliveries_or_of_nothing_change_no_total(arrivals):
     postings = arrivals.table
