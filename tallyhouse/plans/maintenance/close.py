@@ -19,7 +19,7 @@ from tallyhouse.plans.accounts import ROLLUP_COLUMNS, read_accounts
 from tallyhouse.plans.balances.currencies import CURRENT_BALANCE_COLUMNS, non_revolving_balances
 from tallyhouse.plans.balances.last_report import at_last_report, last_report_of_months
 from tallyhouse.plans.balances.rolling import rolling_rollup, rollup_of_months
-from tallyhouse.plans.balances.summaries import refresh_customer_months
+from tallyhouse.plans.balances.summaries import customer_months, refresh_customer_months
 from tallyhouse.plans.ledger import read_volumes
 from tallyhouse.plans.products.holdings import LIST_COLUMNS, product_lists
 from tallyhouse.plans.volumes.monthly import MONTHLY_COLUMNS, current_and_trailing_volume
@@ -28,10 +28,12 @@ from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import SchemaError, layout_problems
 from tallyhouse.sources.sinks import overwrite_table
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.workspace import output_folder
+from tallyhouse.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
+ROLLING_ROLLUP, LAST_REPORT = "customer_rolling_rollup", "last_report_rollup"
+
 # Written into a table's folder after its last file. Overwriting the table takes the mark away first.
 _FINISHED = "_FINISHED"
 
@@ -48,8 +50,8 @@ class CloseJob:
 def close_jobs(accounts: DataFrame, volumes: DataFrame, extract: DataFrame, as_of: date) -> dict[str, CloseJob]:
     """The jobs of a month's close, by the names of their tables."""
     return {
-        "customer_rolling_rollup": CloseJob(accounts, ROLLUP_COLUMNS, partial(rolling_rollup, as_of=as_of)),
-        "last_report_rollup": CloseJob(accounts, ROLLUP_COLUMNS, at_last_report),
+        ROLLING_ROLLUP: CloseJob(accounts, ROLLUP_COLUMNS, partial(rolling_rollup, as_of=as_of)),
+        LAST_REPORT: CloseJob(accounts, ROLLUP_COLUMNS, at_last_report),
         "current_balances_by_currency": CloseJob(
             accounts, CURRENT_BALANCE_COLUMNS, partial(non_revolving_balances, as_of=as_of)
         ),
@@ -64,8 +66,8 @@ def close_jobs(accounts: DataFrame, volumes: DataFrame, extract: DataFrame, as_o
 def summary_jobs(monthly: DataFrame, as_of: date) -> dict[str, CloseJob]:
     """The jobs that would read every month of the snapshots, built from stored customer months instead."""
     return {
-        "customer_rolling_rollup": CloseJob(monthly, {}, partial(rollup_of_months, as_of=as_of)),
-        "last_report_rollup": CloseJob(monthly, {}, last_report_of_months),
+        ROLLING_ROLLUP: CloseJob(monthly, {}, partial(rollup_of_months, as_of=as_of)),
+        LAST_REPORT: CloseJob(monthly, {}, last_report_of_months),
     }
 
 
@@ -76,21 +78,37 @@ def check_sources(jobs: Mapping[str, CloseJob]) -> None:
         raise SchemaError("; ".join(problems))
 
 
-def run_close(jobs: Mapping[str, CloseJob], as_of: date, output: Folder) -> DataFrame:
-    """Write each unfinished job to ``<output>/<as_of>/<job>``, and count the rows and customers written.
+def closed_table(output: Folder, as_of: date, name: str) -> Folder:
+    """Where the close of a month keeps one of its tables."""
+    return output / as_of.isoformat() / name
+
+
+def is_finished(table: Folder) -> bool:
+    """Whether a table of a close was written to its end."""
+    return table.contains(_FINISHED)
+
+
+def publish(rows: DataFrame, table: Folder) -> DataFrame:
+    """Write a table of a close, mark it as finished and return it as read back."""
+    published = overwrite_table(rows, table.path)
+    table.mark(_FINISHED)
+    log.info("finished %s", table.path)
+    return published
+
+
+def run_close(jobs: Mapping[str, CloseJob], as_of: date, output: Folder, redo: bool = False) -> DataFrame:
+    """Write each unfinished job, or with ``redo`` every job, and count the rows and customers written.
 
     The jobs run side by side, and a failure of one leaves the others finished for the next run.
     """
-    spark, folder = output.spark, output / as_of.isoformat()
+    spark = output.spark
 
     def finish(name: str, job: CloseJob) -> DataFrame:
-        table = folder / name
-        if table.contains(_FINISHED):
-            log.info("keeping %s from an earlier run", table.path)
+        table = closed_table(output, as_of, name)
+        if redo or not is_finished(table):
+            publish(job.build(job.source), table)
         else:
-            overwrite_table(job.build(job.source), table.path)
-            table.mark(_FINISHED)
-            log.info("finished %s", table.path)
+            log.info("keeping %s from an earlier run", table.path)
         return (
             spark.read.schema("uen string")
             .parquet(table.path)
@@ -110,18 +128,22 @@ def month_end_close(
     data_dir: str,
     *,
     as_of: DateLike = AS_OF,
+    redo: bool = False,
     summaries: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Run the month's six customer jobs, write their tables and return the run's manifest.
 
-    All sources are checked before anything is written. With a ``summaries`` folder, only the months that changed
-    since the last close are read from the snapshots.
+    All sources are checked before anything is written. With ``redo``, finished tables are replaced too. Both rollups
+    come from one pass over the snapshots; with a ``summaries`` folder, from the months that changed since the last.
     """
     as_of = month_end(as_of)
     accounts, extract = read_accounts(spark, data_dir), read_table(spark, data_dir, "borrower_balances")
     jobs = close_jobs(accounts, read_volumes(spark, data_dir), extract, as_of)
     check_sources(jobs)
+    folder = output_folder(spark, output)
     if summaries is not None:
         jobs |= summary_jobs(refresh_customer_months(accounts, Folder(spark, summaries)), as_of)
-    return run_close(jobs, as_of, output_folder(spark, output))
+    elif redo or not any(is_finished(closed_table(folder, as_of, name)) for name in (ROLLING_ROLLUP, LAST_REPORT)):
+        jobs |= summary_jobs(materialize(customer_months(accounts)), as_of)
+    return run_close(jobs, as_of, folder, redo)
