@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
 
-RATE_DECIMALS = 12
+_QUOTED_DECIMALS = 12
+_RATE_TYPE = "decimal(34,16)"
 
 
 def cents(amount: ColumnOrName) -> Column:
@@ -34,9 +35,29 @@ def amounts(*names: str) -> list[Column]:
     return [from_cents(name).alias(name) for name in names]
 
 
+def book_total(amount: ColumnOrName) -> Column:
+    """Aggregate: the cents of a group that may span the whole book, as a decimal that no table can overflow."""
+    return F.sum(cents(amount).cast("decimal(28,0)"))
+
+
 def convert(amount_cents: ColumnOrName, rate: ColumnOrName) -> Column:
-    """Cents times an exchange rate, as decimal cents that keep their fraction and add up exactly."""
-    # Going through an integer avoids the text conversion that Spark makes to cast a double to a decimal.
-    digits = F.rint(as_column(rate) * 10**RATE_DECIMALS).cast("long").cast("decimal(19,0)")
-    exact_rate = (digits * F.lit(Decimal(1).scaleb(-RATE_DECIMALS))).cast(f"decimal(19,{RATE_DECIMALS})")
-    return as_column(amount_cents).cast("decimal(18,0)") * exact_rate
+    """Whole cents times an exchange rate, as decimal cents that keep their fraction and add up exactly.
+
+    The rate counts with 16 decimals, which is all that a double near 1 holds. Results and their sums may reach
+    10^20 in currency units.
+    """
+    amount, rate = as_column(amount_cents).cast("decimal(19,0)"), as_column(rate)
+    # A quoted rate goes through an integer, which avoids the text conversion of Spark's cast to a decimal.
+    digits = F.rint(rate * 10**_QUOTED_DECIMALS)
+    is_quoted = (digits / 10**_QUOTED_DECIMALS == rate) & (F.abs(rate) < 100)
+    quoted_rate = digits.cast("long").cast("decimal(18,0)") * F.lit(Decimal(1).scaleb(-_QUOTED_DECIMALS))
+    # Spark rounds a product of more than 38 digits, so any other rate is applied in two parts.
+    fraction = rate.cast(_RATE_TYPE) % 1
+    whole_part = (amount * (rate.cast(_RATE_TYPE) - fraction).cast("decimal(18,0)")).cast("decimal(37,16)")
+    in_parts = whole_part + amount * fraction.cast("decimal(17,16)")
+    return F.when(is_quoted, amount * quoted_rate.cast("decimal(18,16)")).otherwise(in_parts)
+
+
+def convert_total(total_cents: ColumnOrName, rate: ColumnOrName) -> Column:
+    """A ``book_total`` times an exchange rate, to a millionth of a cent."""
+    return as_column(total_cents) * as_column(rate).cast(_RATE_TYPE)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import cents, from_cents
+from tallyhouse.functions.money import book_total, from_cents
 from tallyhouse.operators.series import dated_on
 from tallyhouse.operators.skew import clustered
 from tallyhouse.periods import DateLike, month_end
@@ -36,8 +36,8 @@ def control_totals(accounts: DataFrame) -> DataFrame:
         F.count("*").alias("row_cnt"),
         F.count_distinct("uen").alias("customer_cnt"),
         F.count_distinct("acct_id").alias("account_cnt"),
-        from_cents(F.sum(cents("balance"))).alias("balance_total"),
-        from_cents(F.sum(cents("txn_vol"))).alias("txn_vol_total"),
+        from_cents(book_total("balance")).alias("balance_total"),
+        from_cents(book_total("txn_vol")).alias("txn_vol_total"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import amounts, cents, convert, from_cents
+from tallyhouse.functions.money import amounts, book_total, cents, convert, convert_total, from_cents
 from tallyhouse.functions.text import currency_code
 from tallyhouse.plans.accounts import CATEGORY, LABELS, PERIOD, read_accounts, with_customer
 from tallyhouse.plans.rates import month_end_rates, usd_value
@@ -19,7 +19,7 @@ def rate_audit(accounts: DataFrame, quotes: DataFrame) -> DataFrame:
     rate first, so only a handful per period meet the quotes.
     """
     own, published = F.col("exg_rate_val"), F.col("usd_rate")
-    by_rate = accounts.groupBy(PERIOD, own).agg(F.count("*").alias("rows"), F.sum(cents("balance")).alias("balance"))
+    by_rate = accounts.groupBy(PERIOD, own).agg(F.count("*").alias("rows"), book_total("balance").alias("balance"))
     status = (
         F.when(own.isNull(), "missing")
         .when(own <= 0, "not_positive")
@@ -45,7 +45,7 @@ def currency_misstatements(accounts: DataFrame, quotes: DataFrame) -> DataFrame:
     It covers the rows that the rollups convert: customers' deposits and credit with a balance and a row rate.
     ``usd_published`` values the same rows at their own currency's rate, and is null without a quote.
     """
-    currency, balance = currency_code("ccy"), cents("balance")
+    currency = currency_code("ccy")
     totals = (
         with_customer(accounts)
         .where(F.col(CATEGORY).isin(*LABELS.values()))
@@ -53,11 +53,11 @@ def currency_misstatements(accounts: DataFrame, quotes: DataFrame) -> DataFrame:
         .groupBy(PERIOD, currency.alias("ccy"))
         .agg(
             F.count("*").alias("row_cnt"),
-            F.sum(balance).alias("balance_total"),
-            F.sum(convert(balance, "exg_rate_val")).alias("usd_reported"),
+            book_total("balance").alias("balance_total"),
+            F.sum(convert(cents("balance"), "exg_rate_val")).alias("usd_reported"),
         )
     )
-    published = convert("balance_total", usd_value(F.col("ccy")))
+    published = convert_total("balance_total", usd_value(F.col("ccy")))
     return (
         month_end_rates(quotes.withColumn("ccy", currency))
         .attach(totals, F.col("ccy"), F.col(PERIOD))

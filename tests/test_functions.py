@@ -69,6 +69,12 @@ def test_converted_amounts_keep_their_fractions_and_cancel_exactly(spark):
     assert evaluate(spark, "amount double, rate double", rows, F.sum(converted)) == [0]
 
 
+def test_conversion_takes_huge_rates_and_every_digit_of_a_long_one(spark):
+    rows = [(12.34, 1e7), (5e10, 1 / 1.35), (-3.0, -123.456), (1.0, 1e-15), (1.0, None), (None, 1e7)]
+    expected = [1234 * 10**7, 5 * 10**12 * Decimal(repr(1 / 1.35)), Decimal("37036.8"), Decimal("1e-13"), None, None]
+    assert evaluate(spark, "amount double, rate double", rows, convert(cents("amount"), "rate")) == expected
+
+
 def test_changes_are_null_without_a_base(spark):
     rows = [(150, 100), (50, -100), (1, 0), (0, 0), (None, 5), (5, None)]
     assert evaluate(spark, "a long, b long", rows, relative_change("a", "b")) == [0.5, -1.5, None, None, None, None]
