@@ -9,27 +9,37 @@ from tallyhouse.defaults import AS_OF
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.text import unpadded
 from tallyhouse.operators.differences import column_differences
-from tallyhouse.operators.ranking import greatest_per_key
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.periods import DateLike
 from tallyhouse.plans.accounts import CATEGORY, PERIOD, read_accounts
 from tallyhouse.plans.balances.rolling import rolling_rollup
+from tallyhouse.plans.quality.labels import stray_spellings
 from tallyhouse.plans.rates import month_end_rates
 from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.workspace import materialize
 
-_VALUES = ("balance", "uen", CATEGORY, "prod_nm", "ccy", "exg_rate_val")
+_TEXTS = ("uen", CATEGORY, "lvl2_prod_dsc", "prod_nm", "ccy")
+_VALUES = ("balance", *_TEXTS, "exg_rate_val", "txn_vol")
 
 
 def repair_snapshots(accounts: DataFrame, quotes: DataFrame) -> DataFrame:
-    """One clean row per account and period, which the rollups can read; ``repaired`` names the changed columns.
+    """One clean row per account and period, which the balance reports can read; ``repaired`` names what changed.
 
-    - Of an account month that was loaded more than once, the row with the highest balance stays.
+    - Of an account month that was loaded more than once, the row with the highest balance stays. It is marked ``copy``
+      if the others were equal to it in the columns returned, and ``conflict`` if not.
     - Text loses its padding, and becomes null if nothing is left. Categories are in lower case, currencies in upper.
+    - A product name takes its usual spelling, as ``stray_spellings`` finds it.
     - A missing customer is that of the account's nearest earlier month or, failing that, of its nearest later one.
     - The rate is the period's published CAD rate. Without one, the row's own rate stays if it is positive.
     """
-    single = greatest_per_key(accounts.select("acct_id", PERIOD, *_VALUES), ["acct_id", PERIOD], _VALUES)
+    version = F.struct(*_VALUES)
+    dropped = F.when(F.min(version) != F.max(version), "conflict").when(F.count("*") > 1, "copy")
+    single = accounts.groupBy("acct_id", PERIOD).agg(F.max(version).alias("kept"), dropped.alias("dropped"))
+    strays = stray_spellings(accounts, ["prod_nm"])
+    respellings = materialize(strays.select(F.col("spelling").alias("prod_nm"), "usual_spelling"))
+    single = lookup_join(single.select("acct_id", PERIOD, "kept.*", "dropped"), respellings, ["prod_nm"])
     rows = month_end_rates(quotes.where("ccy = 'CAD'")).attach(single, F.lit("CAD"), F.col(PERIOD))
-    text = {name: F.nullif(unpadded(name), F.lit("")) for name in ("uen", CATEGORY, "prod_nm", "ccy")}
+    text = {name: F.nullif(unpadded(name), F.lit("")) for name in _TEXTS}
     so_far = Window.partitionBy("acct_id").orderBy(PERIOD).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_life = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     last_customer = F.last(text["uen"], ignorenulls=True).over(so_far)
@@ -37,13 +47,14 @@ def repair_snapshots(accounts: DataFrame, quotes: DataFrame) -> DataFrame:
     clean = {
         "uen": F.coalesce(last_customer, first_customer),
         CATEGORY: F.lower(text[CATEGORY]),
-        "prod_nm": text["prod_nm"],
+        "lvl2_prod_dsc": text["lvl2_prod_dsc"],
+        "prod_nm": F.nullif(F.coalesce("usual_spelling", "prod_nm"), F.lit("")),
         "ccy": F.upper(text["ccy"]),
         "exg_rate_val": F.coalesce("usd_rate", F.when(F.col("exg_rate_val") > 0, F.col("exg_rate_val"))),
     }
-    changes = [F.when(~F.col("clean")[name].eqNullSafe(F.col(name)), name) for name in clean]
+    changes = F.array("dropped", *(F.when(~F.col("clean")[name].eqNullSafe(F.col(name)), name) for name in clean))
     return rows.withColumn("clean", F.struct(*named(clean))).select(
-        "acct_id", PERIOD, "clean.*", "balance", F.array_compact(F.array(*changes)).alias("repaired")
+        "acct_id", PERIOD, "clean.*", "balance", "txn_vol", F.array_compact(changes).alias("repaired")
     )
 
 

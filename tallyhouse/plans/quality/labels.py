@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import cents, from_cents
+from tallyhouse.functions.money import book_total, from_cents
 from tallyhouse.functions.text import unpadded
 from tallyhouse.plans.accounts import CATEGORY, read_accounts
 
@@ -15,20 +15,23 @@ MATCHED_COLUMNS = ("uen", CATEGORY, "prod_nm", "ac_tp_cd", "ccy")
 
 
 def stray_spellings(accounts: DataFrame, columns: Sequence[str] = MATCHED_COLUMNS) -> DataFrame:
-    """Each value that differs from a more frequent one only in case, or in spaces and tabs around it.
+    """Each value that has spaces or tabs around it, or differs only in case from its usual spelling.
 
-    Among equally frequent spellings the smallest is the usual one. ``balance_total`` is the unconverted
-    balance that the stray spelling keeps out of the usual one's figures.
+    The usual spelling is the most frequent one without padding, and the smallest on a tie. If all are padded, it is
+    the most frequent with its padding removed, and has no rows. ``balance_total`` is the unconverted balance that the
+    stray spelling keeps out of the usual one's figures.
     """
     spellings = (
         accounts.unpivot("balance", list(columns), "column_name", "spelling")
         .where("spelling IS NOT NULL")
         .groupBy("column_name", "spelling")
-        .agg(F.count("*").alias("row_cnt"), from_cents(F.sum(cents("balance"))).alias("balance_total"))
+        .agg(F.count("*").alias("row_cnt"), from_cents(book_total("balance")).alias("balance_total"))
     )
-    word = F.lower(unpadded("spelling"))
-    most_frequent_first = Window.partitionBy("column_name", word).orderBy(F.desc("row_cnt"), "spelling")
-    usual = {f"usual_{name}": F.first(name).over(most_frequent_first) for name in ("spelling", "row_cnt")}
+    bare = unpadded("spelling")
+    bare_rows = F.when(bare == F.col("spelling"), F.col("row_cnt")).otherwise(0)
+    same_word = Window.partitionBy("column_name", F.lower(bare))
+    best_first = same_word.orderBy(bare_rows.desc(), F.desc("row_cnt"), "spelling")
+    usual = {"usual_spelling": F.first(bare).over(best_first), "usual_row_cnt": F.first(bare_rows).over(best_first)}
     return spellings.withColumns(usual).where("spelling != usual_spelling")
 
 

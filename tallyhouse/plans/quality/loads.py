@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import end_of_month, month_index
-from tallyhouse.functions.money import amounts, cents
-from tallyhouse.functions.ratios import ratio
+from tallyhouse.functions.money import amounts, book_total
 from tallyhouse.operators.series import MONTH, date_span, fill_months, months_back
-from tallyhouse.plans.accounts import PERIOD, read_accounts
+from tallyhouse.plans.accounts import PERIOD
+from tallyhouse.sources.tables import read_table
 
 SOURCE_SYSTEM = "src_stm_cd"
 
 # A load is compared with the loads of this many months before it.
-HISTORY_MONTHS = 3
+HISTORY_MONTHS = 5
+
+# A count wavers by about its square root by chance alone, so a small load may be off by this many times that.
+CHANCE_DEVIATIONS = 2
 
 # Each count of rows that the rollups cannot use in full, and the column that is null in them.
 GAPS = {"no_customer_cnt": "uen", "no_balance_cnt": "balance", "no_rate_cnt": "exg_rate_val"}
@@ -23,37 +26,46 @@ GAPS = {"no_customer_cnt": "uen", "no_balance_cnt": "balance", "no_rate_cnt": "e
 def load_controls(accounts: DataFrame, tolerance_percent: int = 10) -> DataFrame:
     """Per source system and month from its first load to the table's last: control totals and a ``status``.
 
-    A month is ``missing`` without rows and ``no_history`` without recent loads. It is ``too_few`` or
-    ``too_many`` if its rows are further than the tolerance from their recent average, else ``ok``.
+    A month is ``missing`` without rows and ``no_history`` without recent loads. It is ``too_few`` or ``too_many`` if
+    its rows are further from the median of the recent loads than both the tolerance and chance allow, else ``ok``. With
+    an even number of recent loads, either middle one may vouch for it, so a faulty load casts no doubt on the next.
     """
     loads = accounts.groupBy(SOURCE_SYSTEM, month_index(PERIOD).alias(MONTH)).agg(
         F.count("*").alias("row_cnt"),
         *(F.count_if(F.isnull(column)).alias(name) for name, column in GAPS.items()),
-        F.sum(cents("balance")).alias("balance_total"),
+        book_total("balance").alias("balance_total"),
     )
     recently = months_back([SOURCE_SYSTEM], MONTH, HISTORY_MONTHS, 1)
-    compared = fill_months(loads, SOURCE_SYSTEM, through=date_span(accounts, PERIOD)[1]).withColumns(
-        {"recent_loads": F.count("row_cnt").over(recently), "recent_rows": F.sum("row_cnt").over(recently)}
+    compared = fill_months(loads, SOURCE_SYSTEM, through=date_span(accounts, PERIOD)[1]).withColumn(
+        "recent", F.sort_array(F.collect_list("row_cnt").over(recently))
     )
-    excess = (F.col("row_cnt") * F.col("recent_loads") - F.col("recent_rows")) * 100
-    allowed = F.col("recent_rows") * tolerance_percent
+    low, high = (F.get("recent", F.shiftright(F.size("recent") - less, 1)) for less in (1, 0))
+
+    def allowed(usual: Column) -> Column:
+        return F.greatest(usual * tolerance_percent / 100, CHANCE_DEVIATIONS * F.sqrt(usual))
+
     status = (
         F.when(~F.col("is_reported"), "missing")
-        .when(F.col("recent_loads") == 0, "no_history")
-        .when(excess < -allowed, "too_few")
-        .when(excess > allowed, "too_many")
+        .when(low.isNull(), "no_history")
+        .when(low - F.col("row_cnt") > allowed(low), "too_few")
+        .when(F.col("row_cnt") - high > allowed(high), "too_many")
         .otherwise("ok")
     )
     return compared.select(
         SOURCE_SYSTEM,
         end_of_month(MONTH).alias(PERIOD),
         status.alias("status"),
-        ratio("recent_rows", "recent_loads").alias("usual_row_cnt"),
+        ((low + high) / 2).alias("usual_row_cnt"),
         *(F.zeroifnull(name).alias(name) for name in ("row_cnt", *GAPS)),
         *amounts("balance_total"),
     )
 
 
-def source_load_controls(spark: SparkSession, data_dir: str, *, tolerance_percent: int = 10) -> DataFrame:
-    """Flag the months that a source system did not deliver, or delivered cut short or twice."""
-    return load_controls(read_accounts(spark, data_dir), tolerance_percent)
+def source_load_controls(
+    spark: SparkSession, data_dir: str, *, table: str = "account_loads", tolerance_percent: int = 10
+) -> DataFrame:
+    """Flag the months that a source system did not deliver, or delivered cut short or twice.
+
+    It reads the rows as delivered; ``table`` may also name the snapshots, ``account_universe``.
+    """
+    return load_controls(read_table(spark, data_dir, table), tolerance_percent)

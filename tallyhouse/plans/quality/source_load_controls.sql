@@ -1,9 +1,9 @@
--- Each source system's monthly load against the average of its loads in the three months before.
+-- Each source system's monthly load against the median of its loads in the five months before.
 WITH loads AS (
     SELECT src_stm_cd, rpt_prd_end_dt, count(*) AS row_cnt, count(*) - count(uen) AS no_customer_cnt,
         count(*) - count(balance) AS no_balance_cnt, count(*) - count(exg_rate_val) AS no_rate_cnt,
         sum(balance::DECIMAL(18, 2))::DOUBLE AS balance_total
-    FROM account_universe
+    FROM account_loads
     GROUP BY ALL
 ), expected AS (
     SELECT src_stm_cd, last_day(unnest(generate_series(
@@ -13,14 +13,14 @@ WITH loads AS (
     GROUP BY src_stm_cd
 ), compared AS (
     SELECT e.*, l.* EXCLUDE (src_stm_cd, rpt_prd_end_dt),
-        count(row_cnt) OVER recently AS recent_loads, sum(row_cnt) OVER recently AS recent_rows
+        quantile_disc(row_cnt, 0.5) OVER recently AS low, -quantile_disc(-row_cnt, 0.5) OVER recently AS high
     FROM expected e
     LEFT JOIN loads l ON e.src_stm_cd IS NOT DISTINCT FROM l.src_stm_cd AND e.rpt_prd_end_dt = l.rpt_prd_end_dt
-    WINDOW recently AS (PARTITION BY e.src_stm_cd ORDER BY e.rpt_prd_end_dt ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+    WINDOW recently AS (PARTITION BY e.src_stm_cd ORDER BY e.rpt_prd_end_dt ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
 )
 SELECT src_stm_cd, rpt_prd_end_dt,
-    CASE WHEN compared.row_cnt IS NULL THEN 'missing' WHEN recent_loads = 0 THEN 'no_history'
-        WHEN compared.row_cnt * recent_loads < 0.9 * recent_rows THEN 'too_few'
-        WHEN compared.row_cnt * recent_loads > 1.1 * recent_rows THEN 'too_many' ELSE 'ok' END AS status,
-    recent_rows / recent_loads AS usual_row_cnt, coalesce(COLUMNS('_cnt$'), 0), balance_total
+    CASE WHEN compared.row_cnt IS NULL THEN 'missing' WHEN low IS NULL THEN 'no_history'
+        WHEN low - compared.row_cnt > greatest(low / 10, 2 * sqrt(low)) THEN 'too_few'
+        WHEN compared.row_cnt - high > greatest(high / 10, 2 * sqrt(high)) THEN 'too_many' ELSE 'ok' END AS status,
+    (low + high) / 2 AS usual_row_cnt, coalesce(COLUMNS('_cnt$'), 0), balance_total
 FROM compared

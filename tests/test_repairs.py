@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.operators.differences import column_differences
 from tallyhouse.plans.accounts import PERIOD, read_accounts
+from tallyhouse.plans.balances.currencies import non_revolving_balances
 from tallyhouse.plans.balances.rolling import rolling_rollup
 from tallyhouse.plans.maintenance.repairs import repair_snapshots, repaired_account_snapshots, rollup_repair_impact
 from tallyhouse.plans.quality.labels import stray_spellings
@@ -15,22 +16,40 @@ from tallyhouse.sources.schemas import SchemaError
 from tallyhouse.sources.tables import read_table
 from tests.support import assert_same_rows, by_key, frame
 
+ACCOUNTS = (
+    f"acct_id long, {PERIOD} date, uen string, lvl1_prod_dsc string, lvl2_prod_dsc string, prod_nm string, "
+    "ccy string, balance double, exg_rate_val double, txn_vol double"
+)
+
 
 def test_a_missing_customer_is_taken_from_the_nearest_earlier_month_or_else_a_later_one(spark, empty_dir):
-    columns = (
-        f"acct_id long, {PERIOD} date, uen string, lvl1_prod_dsc string, prod_nm string, ccy string, "
-        "balance double, exg_rate_val double"
-    )
     customers = {2020: None, 2021: " a\t", 2022: "b", 2023: " ", 2024: "c"}
     rows = [{PERIOD: date(year, 12, 31), "uen": uen} for year, uen in customers.items()]
-    repaired = repair_snapshots(frame(spark, columns, rows, acct_id=1), read_table(spark, empty_dir, "fx_rates"))
+    repaired = repair_snapshots(frame(spark, ACCOUNTS, rows, acct_id=1), read_table(spark, empty_dir, "fx_rates"))
     assert [row.uen for row in repaired.orderBy(PERIOD).collect()] == ["a", "a", "b", "b", "c"]
 
 
+def test_dropped_versions_and_respelled_products_are_named(spark, empty_dir):
+    versions = [(1, "Loan", 5.0), *[(2, "Loan", 5.0)] * 2, (3, "Loan", 5.0), (3, " LOAN", 7.0), (4, "loan", 1.0)]
+    rows = [dict(zip(("acct_id", "prod_nm", "balance"), version)) for version in versions]
+    accounts = frame(spark, ACCOUNTS, rows, **{PERIOD: date(2024, 12, 31)})
+    repaired = repair_snapshots(accounts, read_table(spark, empty_dir, "fx_rates"))
+    assert_same_rows(
+        repaired.select("acct_id", "prod_nm", "balance", "repaired"),
+        [
+            (1, "Loan", 5.0, []),
+            (2, "Loan", 5.0, ["copy"]),
+            (3, "Loan", 7.0, ["conflict", "prod_nm"]),
+            (4, "Loan", 1.0, ["prod_nm"]),
+        ],
+    )
+
+
 def test_repaired_snapshots_pass_the_checks_and_need_no_second_repair(spark, awkward_dir):
     repaired = repaired_account_snapshots(spark, awkward_dir)
     assert repeated_keys(repaired).isEmpty()
-    assert stray_spellings(repaired, ["uen", "lvl1_prod_dsc", "ccy"]).isEmpty()
+    assert stray_spellings(repaired, ["uen", "lvl1_prod_dsc", "prod_nm", "ccy"]).isEmpty()
+    assert not non_revolving_balances(repaired, "2024-12-31").isEmpty()
     assert repair_snapshots(repaired, read_table(spark, awkward_dir, "fx_rates")).where("size(repaired) > 0").isEmpty()
 
 
