@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import add_all, constant
 from tallyhouse.functions.dates import end_of_month, month_index
 from tallyhouse.functions.money import cents
-from tallyhouse.operators.ranking import top_k
+from tallyhouse.operators.running import with_running_total
 from tallyhouse.operators.series import MONTH
 from tallyhouse.plans.accounts import LABELS, PERIOD, category_totals, is_category, read_accounts, with_customer
 from tallyhouse.plans.ledger import read_volumes
@@ -89,11 +89,15 @@ def score_movements(movements: DataFrame) -> DataFrame:
     )
 
 
-def unusual_months(accounts: DataFrame, volumes: DataFrame, per_period: int = 25) -> DataFrame:
-    """The most unusual customers of each period, in order, with the moves behind their scores."""
-    scored = score_movements(materialize(monthly_movements(accounts, volumes)))
-    worst = top_k(scored, [MONTH], [F.desc("score"), "uen"], per_period, "position")
-    return worst.select(end_of_month(MONTH).alias(PERIOD), "position", "uen", "score", "main_cause", *MOVES)
+def unusual_months(accounts: DataFrame, volumes: DataFrame, min_score: float = 0.0) -> DataFrame:
+    """Every customer month that scores at least ``min_score``, ranked in its period, with the moves behind its score.
+
+    A period holds the whole book, so its positions are counted in slices rather than by one window.
+    """
+    scored = score_movements(materialize(monthly_movements(accounts, volumes))).where(F.col("score") >= min_score)
+    counted = scored.withColumns({"calmness": -F.col("score"), "one": F.lit(1)})
+    ranked = with_running_total(counted, MONTH, ["calmness", "uen"], "one", "position")
+    return ranked.select(end_of_month(MONTH).alias(PERIOD), "position", "uen", "score", "main_cause", *MOVES)
 
 
 def _learn_normal_movements(movements: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +114,9 @@ def _learn_normal_movements(movements: DataFrame) -> tuple[np.ndarray, np.ndarra
     return means.round(6), np.linalg.inv(covariances).round(6)
 
 
-def unusual_customer_months(spark: SparkSession, data_dir: str, *, per_period: int = 25) -> DataFrame:
-    """Rank the customer months that should be checked before publishing."""
-    return unusual_months(read_accounts(spark, data_dir), read_volumes(spark, data_dir), per_period)
+def unusual_customer_months(spark: SparkSession, data_dir: str, *, min_score: float = 0.0) -> DataFrame:
+    """Rank the customer months that should be checked before publishing.
+
+    All are ranked unless ``min_score`` says otherwise. A score is a distance in standard deviations; 5 is rare.
+    """
+    return unusual_months(read_accounts(spark, data_dir), read_volumes(spark, data_dir), min_score)

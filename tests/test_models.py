@@ -176,8 +176,30 @@ def test_a_planted_unit_error_is_ranked_with_its_cause(spark, large_dir):
     factor = F.when(is_hit, 100).otherwise(1)
     accounts = read_accounts(spark, large_dir).withColumn("balance", F.col("balance") * factor)
     ranked = unusual_months(accounts, read_volumes(spark, large_dir)).where("rpt_prd_end_dt = '2024-03-31'").collect()
-    assert sorted(row.position for row in ranked) == list(range(1, 26))
-    assert {row.uen: row.main_cause for row in ranked if row.uen in victims} == dict.fromkeys(victims, "crd_bal")
+    assert sorted(row.position for row in ranked) == list(range(1, len(ranked) + 1))
+    worst = [row for row in ranked if row.position <= 25]
+    assert {row.uen: row.main_cause for row in worst if row.uen in victims} == dict.fromkeys(victims, "crd_bal")
+
+
+def test_a_bad_load_shows_every_customer_that_it_hit(spark, large_dir, as_if_large):
+    steady = """
+        SELECT uen FROM account_universe
+        WHERE lvl1_prod_dsc IN ('loans', 'deposits') AND rpt_prd_end_dt BETWEEN '2024-01-31' AND '2024-03-31'
+        GROUP BY uen
+        HAVING count(*) = 3 * count(DISTINCT prod_id) AND count(*) = count(DISTINCT (prod_id, rpt_prd_end_dt))
+            AND bool_and(coalesce(balance, 0) > 20000) FILTER (lvl1_prod_dsc = 'loans')
+        ORDER BY uen LIMIT 100
+    """
+    victims = {uen for (uen,) in query(large_dir, steady)}
+    # Made up for the test: one month of these customers' loans is loaded in cents instead of dollars.
+    is_hit = F.col("uen").isin(*victims) & F.expr("rpt_prd_end_dt = '2024-03-31' AND lvl1_prod_dsc = 'loans'")
+    factor = F.when(is_hit, 100).otherwise(1)
+    accounts = read_accounts(spark, large_dir).withColumn("balance", F.col("balance") * factor)
+    unusual = unusual_months(accounts, read_volumes(spark, large_dir), min_score=5)
+    ranked = unusual.where("rpt_prd_end_dt = '2024-03-31'").orderBy("position").collect()
+    assert len(victims) == 100 and victims <= {row.uen for row in ranked} and len(ranked) < 200
+    assert [row.position for row in ranked] == list(range(1, len(ranked) + 1))
+    assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
 
 
 def test_a_broken_relation_scores_above_a_larger_ordinary_move(spark):
