@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +13,11 @@ from tallyhouse.functions.columns import named, quoted
 from tallyhouse.functions.text import KEY_SEPARATOR, NULL_STAND_IN, key_part
 from tallyhouse.operators.skew import hot_keys, is_among, origin, overloaded_keys
 from tallyhouse.session import BROADCAST_MAX_BYTES, setting, shuffle_width
-from tallyhouse.sources.workspace import materialize_and_measure
+from tallyhouse.sources.workspace import materialize, materialize_and_measure
 
 JOIN_KEY = "join_key"
 
 _SALT = "_salt"
-_SALTS_PER_TASK = 4
 
 # Salting copies right rows, so it suits only joins that never return a right row on its own.
 _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
@@ -31,7 +32,7 @@ def skew_join(
     match_nulls: bool = False,
     conditions: Sequence[Column] = (),
 ) -> DataFrame:
-    """Join on ``keys`` and any further conditions, spreading each hot value of the first key over all tasks.
+    """Join on ``keys`` and any further conditions, spreading each hot value of the first key by its size.
 
     Spark splits a skewed join by itself only when both sides come straight from a shuffle, which leaves out
     the common case of joining an aggregate back to the rows that it came from.
@@ -57,9 +58,10 @@ def with_group_totals(rows: DataFrame, key: str, /, **totals: Column) -> DataFra
 
 def fan_out_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Left join with many rows per key on both sides, balanced by the size of each key's output."""
-    left, right = (side.groupBy(key).agg(F.count("*").alias(name)) for name, side in (("m", rows), ("n", other)))
-    output_rows = F.col("m").cast("double") * F.coalesce("n", F.lit(1))
-    loads = left.join(right, key, "left").select(key, output_rows.alias("load"))
+    other = materialize(other)
+    sides = rows.select(key, F.lit(True).alias("is_left")).union(other.select(key, F.lit(False)))
+    output_rows = F.count_if("is_left").cast("double") * F.greatest(F.count_if(~F.col("is_left")), F.lit(1))
+    loads = sides.groupBy(key).agg(output_rows.alias("load"))
     rows, other, keys = _salted(rows, other, [key], overloaded_keys(loads, key))
     # A fixed width, because Spark would size the tasks by their small input rather than their large output.
     return _join(rows.repartition(shuffle_width(rows.sparkSession), *keys), other, keys, "left")
@@ -107,15 +109,18 @@ def _size_as_text(rows: DataFrame) -> Column:
 
 
 def _salted(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: list
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: Mapping[Any, int]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides and their join keys, once each hot left row has one of many salts and each hot right row all."""
+    """Both sides and their join keys, once each hot left row has one of its key's salts and each right row all."""
     if not hot:
         return rows, other, list(keys)
-    salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
-    is_hot = is_among(keys[0], hot)
-    one_salt = F.when(is_hot, F.pmod(F.xxhash64(origin(rows), *rows.columns), salts).cast("int")).otherwise(0)
-    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    # Rounded up to powers of two, the salts of any number of keys are a few set lookups away.
+    by_salts = defaultdict(list)
+    for value, pieces in hot.items():
+        by_salts[1 << (pieces - 1).bit_length()].append(value)
+    salts = F.coalesce(*(F.when(is_among(keys[0], values), count) for count, values in by_salts.items()))
+    one_salt = F.coalesce(F.pmod(F.xxhash64(origin(rows), *rows.columns), salts).cast("int"), F.lit(0))
+    all_salts = F.explode(F.sequence(F.lit(0), F.coalesce(salts - 1, F.lit(0))))
     return rows.withColumn(_SALT, one_salt), other.withColumn(_SALT, all_salts), [*keys, _SALT]
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import accumulate
 from math import ceil
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation
@@ -20,23 +21,29 @@ _HOT_KEYS_PER_TASK = 4
 _MIN_ROWS_PER_TASK = 10_000
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key``, null included, that have too many rows for one task."""
+def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
+    """The values of ``key``, null included, that have too many rows for one task, and the pieces that each needs."""
     return overloaded_keys(rows.groupBy(key).agg(F.count("*").alias("load")), key)
 
 
-def overloaded_keys(loads: DataFrame, key: str) -> list:
-    """The hot keys among rows of ``(key, load)``: at most four per shuffle task, however large the data."""
+def overloaded_keys(loads: DataFrame, key: str) -> dict[Any, int]:
+    """The hot keys among rows of ``(key, load)``: at most four per shuffle task, however large the data.
+
+    Each comes with the number of pieces at which it would no longer be hot.
+    """
     spark = loads.sparkSession
-    most = _HOT_KEYS_PER_TASK * shuffle_width(spark)
+    most, min_load = _HOT_KEYS_PER_TASK * shuffle_width(spark), setting(spark, HOT_KEY_MIN_ROWS)
     overall = Observation()
     heaviest = (
         loads.observe(overall, F.sum("load").alias("load"))
-        .where(F.col("load") > setting(spark, HOT_KEY_MIN_ROWS))
+        .where(F.col("load") > min_load)
         .orderBy(F.desc("load"))
         .take(most)
     )
-    return [row[key] for row in heaviest if row["load"] * most > overall.get["load"]]
+    if not heaviest:
+        return {}
+    bearable = max(overall.get["load"] / most, min_load)
+    return {row[key]: ceil(row["load"] / bearable) for row in heaviest if row["load"] > bearable}
 
 
 def in_ranges(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
@@ -77,7 +84,7 @@ def origin(rows: DataFrame) -> Column:
     return rows.metadataColumn("_metadata")["row_index"] if _has_file_positions(rows) else F.spark_partition_id()
 
 
-def is_among(key: str, values: list) -> Column:
+def is_among(key: str, values: Collection) -> Column:
     """Whether the key is one of the values. Unlike ``isin`` it matches null and is never null itself."""
     listed = F.col(key).isin([value for value in values if value is not None])
     return F.col(key).isNull() | listed if None in values else F.col(key).isNotNull() & listed

@@ -7,44 +7,47 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.lists import distinct_list, union_of
-from tallyhouse.functions.money import cents, from_cents
-from tallyhouse.operators.unions import union_all
+from tallyhouse.functions.money import amounts, cents
 from tallyhouse.plans.accounts import PERIOD, PRODUCT_LEVELS, read_accounts
 from tallyhouse.sources.sinks import overwrite_table
 
+_COUNTED = {"account_cnt": "acct_id", "customer_cnt": "uen"}
+
 
 def hierarchy_totals(accounts: DataFrame) -> DataFrame:
     """Per period, the accounts, customers and balances under every node, from the grand total at depth 0.
 
     ``depth`` tells a subtotal from a level that is null in the data. A rollup with distinct counts would copy
     every row fifteen times. Here holders are counted by the set of leaves that they hold, and only these few
-    counts are handed up the hierarchy, once to each node above the set.
+    counts are handed up the hierarchy, once to each node above the set. One scan serves all three groupings: by
+    account, by customer and, for the balances, by leaf.
     """
-    leaf, balance = F.array(*PRODUCT_LEVELS), cents("balance")
-
-    def holders(key: str, name: str) -> DataFrame:
-        held = accounts.where(F.col(key).isNotNull()).groupBy(PERIOD, key).agg(distinct_list(leaf).alias("leaves"))
-        return held.groupBy(PERIOD, "leaves").agg(F.count("*").alias(name))
-
-    balances = (
-        accounts.groupBy(PERIOD, *PRODUCT_LEVELS)
-        .agg(F.sum(balance).alias("bal_cad"), F.sum(balance * F.col("exg_rate_val")).alias("bal_usd"))
-        .select(PERIOD, F.array(leaf).alias("leaves"), "bal_cad", "bal_usd")
+    leaf = F.array(*PRODUCT_LEVELS)
+    measures = F.explode(F.lit([*_COUNTED, "balances"])).alias("measure")
+    groups = {**{name: F.col(key) for name, key in _COUNTED.items()}, "balances": leaf}
+    group_of = {name: F.when(F.col("measure") == name, group) for name, group in groups.items()}
+    balance = F.when(F.col("measure") == "balances", cents("balance"))
+    held = (
+        accounts.select("*", measures)
+        .groupBy(PERIOD, *named(group_of))
+        .agg(
+            distinct_list(leaf).alias("leaves"),
+            F.sum(balance).cast("decimal(28,0)").alias("bal_cad"),
+            F.sum(balance * F.col("exg_rate_val")).alias("bal_usd"),
+        )
     )
+    sums = [F.sum(name).alias(name) for name in ("bal_cad", "bal_usd")]
     totals = (
-        union_all(holders("acct_id", "account_cnt"), holders("uen", "customer_cnt"), balances)
+        held.groupBy(PERIOD, "leaves")
+        .agg(*(F.count(name).alias(name) for name in _COUNTED), *sums)
         .withColumn("node", F.explode(union_of(F.transform("leaves", _nodes_down_to))))
         .groupBy(PERIOD, "node")
-        .agg(
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("account_cnt", "customer_cnt")),
-            *(from_cents(F.sum(name)).alias(name) for name in ("bal_cad", "bal_usd")),
-        )
+        .agg(*(F.sum(name).alias(name) for name in _COUNTED), *sums)
     )
     levels = [F.get("node", place).alias(level) for place, level in enumerate(PRODUCT_LEVELS)]
-    return totals.select(
-        PERIOD, F.size("node").alias("depth"), *levels, "account_cnt", "customer_cnt", "bal_cad", "bal_usd"
-    )
+    return totals.select(PERIOD, F.size("node").alias("depth"), *levels, *_COUNTED, *amounts("bal_cad", "bal_usd"))
 
 
 def _nodes_down_to(leaf: Column) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import joins
 from tallyhouse.operators.as_of import Timeline
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.hierarchy import _double_reach, _first_state, roll_up_hierarchy
@@ -33,9 +34,9 @@ def skewed(spark):
 
 
 def test_hot_keys_are_those_too_large_for_a_task(spark, skewed):
-    assert hot_keys(skewed, "key") == [0]
-    assert hot_keys(skewed.union(skewed), "key") == [0, None]
-    assert hot_keys(skewed, "id") == []
+    assert hot_keys(skewed, "key") == {0: 2}
+    assert hot_keys(skewed.union(skewed), "key") == {0: 4, None: 2}
+    assert hot_keys(skewed, "id") == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -105,6 +106,14 @@ def test_a_fan_out_join_is_balanced_by_its_output(spark, as_if_large):
     assert largest_task_share(joined) < 0.3
 
 
+def test_a_mildly_hot_key_is_copied_by_its_load_and_not_by_the_width_of_the_shuffle(spark, monkeypatch):
+    side = spark.range(200).selectExpr("1 AS key", "id")
+    monkeypatch.setattr(joins, "_join", lambda rows, copied, *_: copied)
+    with settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        # An output of 40,000 rows needs two pieces of 20,000.
+        assert fan_out_join(side, side.withColumnRenamed("id", "other_id"), "key").count() == 2 * 200
+
+
 def test_a_fan_out_join_also_spreads_hot_keys_without_a_match(skewed, as_if_large):
     joined = fan_out_join(skewed, skewed.where("key = 7").select("key"), "key")
     assert largest_task_share(joined) < 0.25

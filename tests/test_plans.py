@@ -11,13 +11,17 @@ from tallyhouse.plans.balances.last_report import at_last_report
 from tallyhouse.plans.balances.rolling import rolling_rollup
 from tallyhouse.plans.deposits.concentration import top_depositors
 from tallyhouse.plans.ledger import read_volumes
+from tallyhouse.plans.maintenance.backfill import rollup_backfill
+from tallyhouse.plans.maintenance.close import month_end_close
 from tallyhouse.plans.maintenance.publishing import publish_snapshots
+from tallyhouse.plans.products.hierarchy import hierarchy_totals
 from tallyhouse.plans.products.lookup import normalized_product_lookup
 from tallyhouse.plans.validation.spot_checks import validate_deposit_balances
 from tallyhouse.plans.volumes.monthly import current_and_trailing_volume
+from tallyhouse.plans.volumes.trailing import trailing_metric_running_join
 from tallyhouse.plans.volumes.wide import wide_volumes
 from tallyhouse.sources.files import Folder
-from tests.support import physical_plan, settings
+from tests.support import physical_plan, plans_run, settings
 
 
 def shape(result):
@@ -30,6 +34,10 @@ def scan_detail(result, name):
     return re.search(rf"{name}: (.*?[]>])(,|$)", physical_plan(result), re.MULTILINE)[1]
 
 
+def scans_of(table, plans):
+    return re.findall(rf"FileScan .*/{table}\.parquet.*", "\n".join(plans))
+
+
 @pytest.fixture
 def accounts(spark, small_dir):
     return read_accounts(spark, small_dir)
@@ -45,6 +53,27 @@ def test_the_last_report_needs_no_self_join(accounts):
     assert shape(at_last_report(accounts)) == (1, 2, 0)
 
 
+def test_the_product_hierarchy_is_read_once(accounts):
+    assert shape(hierarchy_totals(accounts)) == (1, 3, 0)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "most"),
+    [(trailing_metric_running_join, "postings", 3), (rollup_backfill, "account_universe", 1)],
+)
+def test_jobs_in_several_steps_read_their_source_few_times(spark, small_dir, as_if_large, job, table, most):
+    with plans_run(spark) as plans:
+        job(spark, small_dir)
+    assert 0 < len(scans_of(table, plans)) <= most
+
+
+def test_a_close_reads_the_history_of_the_snapshots_once(spark, small_dir):
+    with plans_run(spark) as plans:
+        month_end_close(spark, small_dir)
+    reads_one_month = [f"EqualTo({PERIOD}" in scan for scan in scans_of("account_universe", plans)]
+    assert sorted(reads_one_month) == [False, True]
+
+
 def test_wide_volumes_need_no_shuffle(spark, small_dir):
     assert shape(wide_volumes(read_volumes(spark, small_dir))) == (1, 0, 0)
 
