@@ -25,24 +25,24 @@ def data_availability() -> Column:
 def at_last_report(accounts: DataFrame) -> DataFrame:
     """One row per customer: its balances on its latest date, against the 365 days that end with that date.
 
-    Balances without values stay null. The rows are summed per period first, so the window that finds the
-    latest date sees one row per month even for a customer with millions of accounts.
+    Balances without values stay null, as does everything of a customer without a valid date. The rows are summed per
+    period first, so the window that finds the latest date sees one row per month even for millions of accounts.
     """
     return last_report_of_months(customer_months(accounts))
 
 
 def last_report_of_months(monthly: DataFrame) -> DataFrame:
     """``at_last_report`` from rows that are already summed to ``customer_months``."""
-    age = F.datediff(F.max(PERIOD).over(Window.partitionBy("uen")), PERIOD)
-    is_latest = F.col("age") == 0
+    age = F.datediff(LAST_PERIOD, PERIOD)
+    is_latest, is_recent = age == 0, age < TRAILING_YEAR_DAYS
     totals = (
-        monthly.withColumn("age", age)
-        .where(F.col("age") < TRAILING_YEAR_DAYS)
+        monthly.withColumn(LAST_PERIOD, F.max(PERIOD).over(Window.partitionBy("uen")))
+        .where(is_recent | F.col(LAST_PERIOD).isNull())
         .groupBy("uen")
         .agg(
             *(sum_if(is_latest, name).alias(name) for name in BALANCES),
-            *(F.sum(name).alias(f"rolling_{name}") for name in BALANCES),
-            union_of(F.collect_list("products")).alias("rolling_prd_list"),
+            *(sum_if(is_recent, name).alias(f"rolling_{name}") for name in BALANCES),
+            union_of(F.collect_list(F.when(is_recent, F.col("products")))).alias("rolling_prd_list"),
             F.max(PERIOD).alias(LAST_PERIOD),
         )
     )
