@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallyhouse.catalog import JOBS, specification
-from tests.support import assert_meets_specification, physical_plan, settings
+from tests.support import assert_meets_specification, plans_run, settings
 
 every_specified_job = pytest.mark.parametrize(
     "job", [pytest.param(job, id=name) for name, job in JOBS.items() if specification(job)]
@@ -14,9 +14,10 @@ every_specified_job = pytest.mark.parametrize(
 
 @every_specified_job
 def test_on_sample_tables(spark, small_dir, job):
-    result = job(spark, small_dir)
-    assert_meets_specification(job, result, small_dir)
-    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+    with plans_run(spark) as plans:
+        assert_meets_specification(job, job(spark, small_dir), small_dir)
+    assert any("FileScan" in plan for plan in plans)
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", "".join(plans))
 
 
 @every_specified_job
