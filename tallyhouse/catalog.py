@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from tallyhouse.models.segments import customer_segments
 from tallyhouse.plans.balances.averages import trailing_average_balances
 from tallyhouse.plans.balances.bridge import customer_balance_bridge
 from tallyhouse.plans.balances.calendar_year import borrower_linkage_target, calendar_year_comparison
+from tallyhouse.plans.balances.categories import product_category_rollup
 from tallyhouse.plans.balances.currencies import all_currency_balances, current_balances_by_currency
 from tallyhouse.plans.balances.flat_rate import account_metrics_report, customer_yoy_by_currency
 from tallyhouse.plans.balances.last_report import last_report_rollup
@@ -36,7 +38,9 @@ from tallyhouse.plans.maintenance.corrections import account_snapshot_upsert, re
 from tallyhouse.plans.maintenance.feed import account_feed_ingest
 from tallyhouse.plans.maintenance.history import account_attribute_history
 from tallyhouse.plans.maintenance.publishing import publish_period_partitions
+from tallyhouse.plans.maintenance.reclose import corrected_month_reclose
 from tallyhouse.plans.maintenance.repairs import repaired_account_snapshots, rollup_repair_impact
+from tallyhouse.plans.maintenance.store import monthly_store_update
 from tallyhouse.plans.products.adoption import (
     adoption_cohort_retention,
     approx_trailing_product_holders,
@@ -44,7 +48,7 @@ from tallyhouse.plans.products.adoption import (
 )
 from tallyhouse.plans.products.baskets import frequent_product_bundles, product_pair_affinity
 from tallyhouse.plans.products.hierarchy import distinct_product_levels, product_hierarchy_totals
-from tallyhouse.plans.products.holdings import product_adoption_lists, products_gained_and_lost
+from tallyhouse.plans.products.holdings import product_adoption_counts, product_adoption_lists, products_gained_and_lost
 from tallyhouse.plans.products.lookup import normalized_product_lookup, product_lookup_coverage
 from tallyhouse.plans.quality.exchange_rates import currency_assumption_audit, exchange_rate_audit
 from tallyhouse.plans.quality.labels import label_spelling_audit
@@ -99,6 +103,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         trailing_average_balances,
         customer_balance_bridge,
         customer_month_summaries,
+        product_category_rollup,
     ),
     "volumes": (
         incoming_volume_monthly,
@@ -115,6 +120,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     ),
     "products": (
         product_adoption_lists,
+        product_adoption_counts,
         distinct_product_levels,
         normalized_product_lookup,
         product_lookup_coverage,
@@ -174,6 +180,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         account_feed_ingest,
         account_snapshot_upsert,
         restated_balance_refresh,
+        corrected_month_reclose,
+        monthly_store_update,
         publish_period_partitions,
         account_attribute_history,
         unify_source_layouts,
@@ -204,5 +212,5 @@ JOBS: dict[str, Job] = {job.__name__: job for jobs in SUBJECTS.values() for job
 
 def specification(job: Job) -> str | None:
     """DuckDB SQL that states the job's result under its default parameters, where SQL can state it."""
-    sql = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    sql = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return sql.read_text(encoding="utf-8") if sql.is_file() else None

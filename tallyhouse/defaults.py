@@ -5,6 +5,9 @@ from datetime import date
 # The month being closed.
 AS_OF = date(2024, 12, 31)
 
+# What each run of the monthly store knows: the rows from before a UTC time, or all of them.
+STORE_CUT_OFFS = ("2025-01-10", "2025-02-10", "all")
+
 # The two month-ends, a year apart, at which published figures are validated, and the customer looked up.
 VALIDATION_START = date(2023, 9, 30)
 VALIDATION_END = date(2024, 9, 30)

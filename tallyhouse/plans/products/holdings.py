@@ -25,6 +25,12 @@ def named_holdings(accounts: DataFrame) -> DataFrame:
     return with_customer(accounts).where("prod_nm IS NOT NULL")
 
 
+def product_counts(extract: DataFrame) -> DataFrame:
+    """The number of rows per customer, period and product name. Null, and a date that is not valid, form groups too."""
+    require_columns(extract, LIST_COLUMNS)
+    return with_date(extract, EXTRACT_PERIOD).groupBy(*LIST_COLUMNS).agg(F.count("*").alias("row_cnt"))
+
+
 def product_lists(extract: DataFrame, with_counts: bool = False) -> DataFrame:
     """Per customer and period, the names of all its rows as one sorted, comma-separated text.
 
@@ -32,7 +38,6 @@ def product_lists(extract: DataFrame, with_counts: bool = False) -> DataFrame:
     gathered, so the aggregate holds each name once however many accounts share it. ``with_counts`` keeps the text
     that short too, as in ``Savings (3)``, for books in which one customer's names would not fit in a value.
     """
-    require_columns(extract, LIST_COLUMNS)
 
     def entry(pair: Column) -> Column:
         name, count = pair["value"], pair["count"]
@@ -40,9 +45,8 @@ def product_lists(extract: DataFrame, with_counts: bool = False) -> DataFrame:
             return F.format_string("%s (%d)", name, count)
         return F.concat(name, F.repeat(F.concat(F.lit(LIST_SEPARATOR), name), (count - 1).cast("int")))
 
-    counted = with_date(extract, EXTRACT_PERIOD).groupBy("uen", EXTRACT_PERIOD, "prod_nm").count()
-    names = F.array_join(F.transform(tally("prod_nm", "count"), entry), LIST_SEPARATOR)
-    return counted.groupBy("uen", EXTRACT_PERIOD).agg(names.alias("product_list"))
+    names = F.array_join(F.transform(tally("prod_nm", "row_cnt"), entry), LIST_SEPARATOR)
+    return product_counts(extract).groupBy("uen", EXTRACT_PERIOD).agg(names.alias("product_list"))
 
 
 def product_changes(accounts: DataFrame, as_of: DateLike) -> DataFrame:
@@ -73,6 +77,11 @@ def product_adoption_lists(
     return overwrite_table(product_lists(read_table(spark, data_dir, "borrower_balances"), with_counts), output)
 
 
+def product_adoption_counts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Write the products that each customer holds in each period as one count per name, for customers of any size."""
+    return overwrite_table(product_counts(read_table(spark, data_dir, "borrower_balances")), output)
+
+
 def products_gained_and_lost(spark: SparkSession, data_dir: str, *, as_of: DateLike = AS_OF) -> DataFrame:
     """Name the products that each customer took up, kept and dropped over the year."""
     return product_changes(read_accounts(spark, data_dir), as_of)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.accounts import PERIOD, PRODUCT_LEVELS, read_accounts
 from tallyhouse.plans.balances.bridge import yearly_bridge
 from tallyhouse.plans.balances.calendar_year import borrower_linkage, calendar_year_comparison, compare_calendar_years
+from tallyhouse.plans.balances.categories import product_category_rollup
 from tallyhouse.plans.balances.currencies import non_revolving_balances
 from tallyhouse.plans.balances.flat_rate import account_metrics, year_over_year_by_currency
 from tallyhouse.plans.balances.last_report import at_last_report
@@ -268,8 +269,26 @@ def test_distinct_values_take_any_columns(spark, awkward_dir):
 
 
 def test_load_controls_flag_a_doubled_a_missing_and_a_short_month(spark):
-    sizes = {1: 10, 2: 11, 3: 21, 5: 16, 6: 9}
+    sizes = {1: 10, 2: 11, 3: 21, 5: 16, 6: 4}
     rows = [{PERIOD: date(2024, month, 28)} for month, size in sizes.items() for _ in range(size)]
     loads = frame(spark, f"src_stm_cd string, {PERIOD} date, uen string, balance double, exg_rate_val double", rows)
     statuses = [row.status for row in load_controls(loads).orderBy(PERIOD).collect()]
     assert statuses == ["no_history", "ok", "too_many", "missing", "ok", "too_few"]
+
+
+def test_the_last_report_keeps_a_customer_without_a_readable_date(spark):
+    columns = f"uen string, {PERIOD} string, lvl1_prod_dsc string, prod_nm string, balance double, exg_rate_val double"
+    periods = [("undated", "31/12/2024"), ("mixed", "?"), ("mixed", "2024-12-31")]
+    rows = [{"uen": uen, PERIOD: text} for uen, text in periods]
+    accounts = frame(spark, columns, rows, lvl1_prod_dsc="deposits", prod_nm="Savings", balance=2.0, exg_rate_val=1.0)
+    assert_same_rows(
+        at_last_report(accounts)["uen", "rolling_dep_bal_cad", "rolling_prd_list", "data_availability_indicator"],
+        [("undated", None, [], 0), ("mixed", 2.0, ["Savings"], 1)],
+    )
+
+
+def test_the_category_rollup_takes_the_categories_to_report_in_any_spelling(spark, awkward_dir):
+    chosen = product_category_rollup(spark, awkward_dir, as_of="2024-12-03", categories=["LOANS ", "default_value"])
+    everything = product_category_rollup(spark, awkward_dir)
+    assert_same_rows(chosen, everything.where("category IN ('loans', 'default_value')"))
+    assert chosen.select("category").distinct().count() == 2
