@@ -107,7 +107,8 @@ def _fill_runs(batches: Batches, depth: int) -> Iterator[tuple]:
     """Give the runs their bytes. Equal runs travel once, with their count and the places that they cover."""
     for batch in in_slices(batches, 1 << 22):
         filled: dict[bytes, list] = {}
-        for key, offset, text, runs in zip(*(batch[name].to_pylist() for name in ("key", "offset", "text")), batch["runs"]):
+        keys, offsets, texts = (batch[name].to_pylist() for name in ("key", "offset", "text"))
+        for key, offset, text, runs in zip(keys, offsets, texts, batch["runs"]):
             for first, suffixes, bucket, part in zip(*(field.to_numpy().tolist() for field in runs.values.flatten())):
                 content = text[first : first + suffixes + depth - 1]
                 start, end = offset + first, offset + first + len(content)
@@ -123,7 +124,8 @@ def _fill_runs(batches: Batches, depth: int) -> Iterator[tuple]:
 def _sort_buckets(batches: Batches, depth: int) -> Iterator[tuple]:
     """Find how many bytes at either end of each run lie in no repeated window; null if none is repeated.
 
-    All windows of a run overlap in its anchor, so the repeated ones cover one stretch of it.
+    All windows of a run overlap in its anchor, so the repeated ones cover one stretch of it. In a part of a bucket,
+    the first copy of each run keeps its text, to be dealt again.
     """
     for batch in _whole_buckets(batches):
         copies, part = numbers(batch, "copies", "part")
@@ -136,9 +138,10 @@ def _sort_buckets(batches: Batches, depth: int) -> Iterator[tuple]:
         position, firsts = spread(0, suffixes), borders(suffixes)[:-1]
         head = np.minimum.reduceat(np.where(repeated, position, depth), firsts)[run]
         tail = (suffixes - 1 - np.maximum.reduceat(np.where(repeated, position, 0), firsts))[run]
-        unfinished = pc.if_else(part > 0, batch["text"], None)
-        columns = batch["places"], pa.array(head, mask=head == depth), pa.array(tail), unfinished
-        yield tuple(column.filter((head < depth) | (part > 0)) for column in columns)
+        is_unfinished = (part > 0) & run_heads(np.maximum.accumulate(run))
+        again = pc.if_else(is_unfinished, batch["text"], None)
+        columns = batch["places"], pa.array(head, mask=head == depth), pa.array(tail), again
+        yield tuple(column.filter((head < depth) | is_unfinished) for column in columns)
 
 
 def _whole_buckets(batches: Batches) -> Iterator[pa.RecordBatch]:

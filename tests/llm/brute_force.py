@@ -108,7 +108,8 @@ def jaccard_components(rows, width=5, percent=75):
 
 def token_ids(rows, file):
     tokenizer = Tokenizer.from_str(read_tokenizer(file))
-    return [each.ids for each in tokenizer.encode_batch_fast([text or "" for _, text in rows], add_special_tokens=False)]
+    texts = [text or "" for _, text in rows]
+    return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def token_index(rows, file, end_id):
