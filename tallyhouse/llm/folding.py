@@ -34,7 +34,19 @@ HOMOGLYPHS = {
 }
 
 # Digits and signs that are written for letters.
-SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "!": "i", "$": "s", "@": "a"}
+SUBSTITUTES = {
+    "0": "o",
+    "1": "i",
+    "3": "e",
+    "4": "a",
+    "5": "s",
+    "7": "t",
+    "8": "b",
+    "9": "g",
+    "!": "i",
+    "$": "s",
+    "@": "a",
+}
 
 _DROPPED, _SPACE, _UNKNOWN = 0, ord(" "), -1
 _PLAIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}

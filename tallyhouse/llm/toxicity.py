@@ -58,13 +58,14 @@ def learn_lexicon(
     an L1 penalty, which drops the candidates that merely keep company with abuse.
 
     Labels with a null, or without a document, are skipped; of conflicting ones, toxic wins. Copies of a text count
-    once. Unless both classes occur, the lexicon is empty and everything scores 0.
+    once, as do texts that share an id. Unless both classes occur, the lexicon is empty and everything scores 0.
     """
     known = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     with scratch_tables(documents.sparkSession) as store:
         chosen = F.broadcast(bounded_sample(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), sample_size))
         labelled = keyed_texts(documents, "binary").join(chosen, "doc_id")
-        distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+        one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+        distinct = one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic"))
         sample = store(map_batches(distinct, _fold_texts, "text string, toxic boolean"))
         candidates = dict.fromkeys(_candidate_terms(sample, max_entries, store), 1.0)
         if not candidates:
@@ -160,8 +161,9 @@ def _fit_weights(sample: DataFrame, candidates: Lexicon) -> dict[str, float]:
     weights, background = np.full(len(candidates.weights), 0.1), 0.01
     for _ in range(_FITTING_STEPS):
         load = np.bincount(document, weights[term] * exposure, len(toxic))
+        slope = 2 * load[document] * exposure
         surprise = toxic / np.expm1(np.minimum(background + load**2, 30))
-        up, down = (np.bincount(term, exposure * (2 * load * pull)[document], len(weights)) for pull in (surprise, ~toxic))
+        up, down = (np.bincount(term, slope * pull[document], len(weights)) for pull in (surprise, ~toxic))
         weights *= np.clip(up / (down + _PENALTY), 0.1, 10) ** 0.1
         background = max(background * np.sqrt(surprise.sum() / (~toxic).sum()), 1e-6)
     fitted = zip(candidates.weights, weights.round(4).tolist())
