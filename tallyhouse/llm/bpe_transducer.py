@@ -31,7 +31,11 @@ START: State = (BETWEEN, _NEW_WORD)
 # The front end that can be compiled, as the tokenizer's file states it.
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 _SPLIT_PATTERN = "|".join(_CONTRACTIONS) + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _SPLIT_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
@@ -97,7 +101,7 @@ class WordTransducer:
         return 0
 
     def _stays_apart(self, left: int, right: int) -> bool:
-        """Undo the merges of two tokens, latest first, and see whether one across their border would have come first."""
+        """Undo the merges of two tokens, latest first, and see that none across their border would come before."""
         limit = len(self._halves)
         while left != _NO_TOKEN:
             if self._merged.get((left, right), limit) < limit:
@@ -128,7 +132,8 @@ class TextTransducer:
         """Set special tokens apart and compose accents: the two steps that look at more than one character."""
         parts = self._special.split(text)
         nfc = normalizers.NFC()
-        return SPECIAL.join(part if unicodedata.is_normalized("NFC", part) else nfc.normalize_str(part) for part in parts)
+        composed = (part if unicodedata.is_normalized("NFC", part) else nfc.normalize_str(part) for part in parts)
+        return SPECIAL.join(composed)
 
     def step(self, state: State, character: str) -> tuple[State, int]:
         """The next state, and the number of tokens emitted on the way."""

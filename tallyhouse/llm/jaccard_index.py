@@ -83,7 +83,8 @@ def _entries(batches: Batches, similarity: Similarity) -> Iterator[tuple]:
         parts = partition(hashed_shingle_sets(batch["text"], similarity.width), reach, similarity)
         spare = 2 * parts.segments - (similarity.max_distance(size, size)[parts.set_of] + 1)
         placements, positions = owners(parts.segments), spread(0, parts.segments)
-        for whole, signatures, segment in (True, parts.subsets(), ...), (False, parts.deletions(), parts.segment_of_token):
+        subsets = True, parts.subsets(), np.arange(len(placements))
+        for whole, signatures, segment in subsets, (False, parts.deletions(), parts.segment_of_token):
             placement = placements[segment]
             owner = parts.set_of[placement]
             yield (

@@ -27,7 +27,7 @@ class Mixture:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        weights = [weight for target in self.targets.values() if isinstance(target, Mapping) for weight in target.values()]
+        weights = [each for target in self.targets.values() if isinstance(target, Mapping) for each in target.values()]
         if not self.targets or not 0 < self.budget <= 1 or min(weights, default=0) < 0:
             raise ValueError("a mixture needs a target, no negative weights, and a budget above 0 and at most 1")
 
@@ -54,8 +54,9 @@ def mixing_plan(documents: DataFrame, mixture: Mixture = Mixture(), traits: Colu
     columns = _cell(traits, mixture).alias("cell"), _tokens(traits).alias("n_tokens"), _draw(mixture).alias("draw")
     rows = stored(documents.select(F.col("doc_id").cast("long"), *columns))
     probability = F.coalesce("rate", F.lit(0.0))
+    is_drawn = F.col("draw") < probability
     return rows.join(_rates(rows, mixture), "cell", "left").select(
-        "doc_id", "cell.*", "n_tokens", probability.alias("probability"), (F.col("draw") < probability).alias("selected")
+        "doc_id", "cell.*", "n_tokens", probability.alias("probability"), is_drawn.alias("selected")
     )
 
 

@@ -66,7 +66,8 @@ class VectorIndex:
         sample = bounded_sample(vectors, sample_size, "vector").toArrow()["vector"].combine_chunks()
         points = _matrix(sample) if len(sample) else np.zeros((1, commonest["length"] if commonest else 1))
         tree = KMeansTree.fit(points, branching, leaf_size)
-        rows = stored(map_batches(vectors.distinct(), _assign, "vec_id long, vector array<double>, leaf int", tree=tree))
+        columns = "vec_id long, vector array<double>, leaf int"
+        rows = stored(map_batches(vectors.distinct(), _assign, columns, tree=tree))
         sizes = np.zeros(len(tree.children), np.int64)
         for leaf, count in rows.groupBy("leaf").count().collect():
             sizes[leaf] = count
@@ -75,7 +76,7 @@ class VectorIndex:
         return cls(rows, _Layout(tree, sizes, block_rows))
 
     def search(self, queries: DataFrame, k: int, visits: int | None) -> DataFrame:
-        """``query_id, rank, vec_id, score`` from ``visits`` leaves, or more until they hold ``k`` rows; None for all."""
+        """``query_id, rank, vec_id, score`` from ``visits`` leaves, or enough to hold ``k`` rows; None visits all."""
         return self._search(self._askable(queries), k, visits).select("query_id", "rank", "vec_id", "score")
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, size: int = CALIBRATION_QUERIES) -> Calibration:
@@ -163,7 +164,8 @@ def _route(batches: Batches, layout: _Layout, visits: int | None, k: int) -> Ite
             heads = run_heads(blocks)
             lists = pa.ListArray.from_arrays(borders(run_lengths(heads)), np.repeat(leaves, block_counts[leaves]))
             copies = batch.take(np.full(len(lists), row))
-            yield blocks[heads], np.ones(len(lists), bool), pa.nulls(len(lists)), copies["vec_id"], copies["vector"], lists
+            is_query, no_leaf = np.ones(len(lists), bool), pa.nulls(len(lists))
+            yield blocks[heads], is_query, no_leaf, copies["vec_id"], copies["vector"], lists
 
 
 def _search_blocks(batches: Batches, k: int) -> Iterator[tuple]:
@@ -192,7 +194,7 @@ def _nearest_in_block(block: pa.RecordBatch, queries: pa.RecordBatch, k: int) ->
     visited, visitors = visited[order], queries["leaves"].value_parent_indices().to_numpy()[order]
     rough = np.full((len(asked), len(points)), np.inf)
     for leaf in np.unique(visited):
-        rows, who = slice(*np.searchsorted(leaves, [leaf, leaf + 1])), slice(*np.searchsorted(visited, [leaf, leaf + 1]))
+        rows, who = (slice(*np.searchsorted(ordered, [leaf, leaf + 1])) for ordered in (leaves, visited))
         rough[visitors[who], rows] = norms[rows] - 2 * asked[visitors[who]] @ points[rows].T
     rough[query_ids[:, None] == ids] = np.inf
     last = min(k, len(points)) - 1

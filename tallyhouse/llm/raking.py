@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import constant
 from tallyhouse.llm.staging import stored
 from tallyhouse.operators.joins import with_group_totals
 
@@ -27,7 +28,11 @@ _TINY = 1e-200
 
 
 def rake(
-    cells: DataFrame, targets: Mapping[str, Target], budget: float, local_cells: int = LOCAL_CELLS, tolerance: float = TOLERANCE
+    cells: DataFrame,
+    targets: Mapping[str, Target],
+    budget: float,
+    local_cells: int = LOCAL_CELLS,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Rates at which to sample cells so that ``budget`` of all tokens stays, in the target shares.
 
@@ -56,7 +61,8 @@ def _goal(name: str) -> str:
 def _goals(cells: DataFrame, name: str, target: Target, tokens: float) -> DataFrame:
     """The tokens wanted for each value of one target."""
     values = cells.groupBy(F.col(name).alias("_value")).agg(F.sum("n_tokens").alias("n_tokens"))
-    weighted = stored(values.select("_value", F.when(F.col("n_tokens") > 0, _weight(target)).otherwise(0.0).alias("weight")))
+    weight = F.when(F.col("n_tokens") > 0, _weight(target)).otherwise(0.0)
+    weighted = stored(values.select("_value", weight.alias("weight")))
     total = weighted.agg(F.sum("weight")).first()[0]
     return weighted.select("_value", (F.col("weight") * (tokens / total if total else 0.0)).alias(_goal(name)))
 
@@ -65,8 +71,8 @@ def _weight(target: Target) -> Column:
     if not isinstance(target, Mapping):
         return F.pow("n_tokens", float(target))
     named = {str(value): float(weight) for value, weight in target.items() if value is not None}
-    weights = F.map_from_arrays(F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())).cast("array<double>"))
-    return F.when(F.col("_value").isNull(), float(target.get(None, 0))).otherwise(F.coalesce(weights[F.col("_value")], F.lit(0.0)))
+    weight = F.coalesce(constant(named, "map<string,double>")[F.col("_value")], F.lit(0.0))
+    return F.when(F.col("_value").isNull(), float(target.get(None, 0))).otherwise(weight)
 
 
 def _rake_in_memory(cells: DataFrame, names: Sequence[str], tolerance: float) -> tuple[DataFrame, float]:
@@ -82,7 +88,8 @@ def _rake_in_memory(cells: DataFrame, names: Sequence[str], tolerance: float) ->
             rates = np.exp(np.minimum(log_weights, 0))
         if (change := np.abs(rates - before).max(initial=0)) <= tolerance:
             break
-    return stored(cells.sparkSession.createDataFrame(table.select(names).append_column("rate", pa.array(rates)))), change
+    fitted = table.select(names).append_column("rate", pa.array(rates))
+    return stored(cells.sparkSession.createDataFrame(fitted)), change
 
 
 def _rake_in_spark(cells: DataFrame, names: Sequence[str], tolerance: float) -> tuple[DataFrame, float]:

@@ -11,6 +11,7 @@ from string import ascii_letters, ascii_uppercase, digits, hexdigits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import indicator
 from tallyhouse.llm.corpus import keyed_texts
 from tallyhouse.llm.expressions import let, located_matches
 
@@ -36,7 +37,12 @@ class CharacterClass:
 
 
 FORMS = (
-    Form("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Form(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     Form("access", r"AKIA[A-Z0-9]{16,}"),
     Form("hex", r"[0-9a-f]{24,}"),
 )
@@ -101,7 +107,7 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
             gained = F.get(increments, F.get(counts, entering))
             lost = F.coalesce(F.get(increments, F.get(counts, leaving) - 1), F.lit(0))
             total = before["total"] + F.when(entering == leaving, 0).otherwise(gained - lost)
-            counts = F.transform(counts, lambda n, i: n + (i == entering).cast("int") - i.eqNullSafe(leaving).cast("int"))
+            counts = F.transform(counts, lambda n, code: n + indicator(code == entering) - indicator(code == leaving))
             return state(counts, total, F.when(position >= window - 1, F.least(before["lowest"], total)))
 
         empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0), F.lit(None))

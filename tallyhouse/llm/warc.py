@@ -59,7 +59,8 @@ def write_warc(
     """
     folder = output_folder(pages.sparkSession, output)
     url = F.coalesce(F.nullif(F.col("url").cast("string"), F.lit("")), F.lit("about:blank")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("long"), url.alias("url"), whole_text("html").cast("binary").alias("text"))
+    payload = whole_text("html").cast("binary")
+    rows = pages.select(F.col("page_id").cast("long"), url.alias("url"), payload.alias("text"))
     rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
     groups = rows.where(F.length("text") >= min_revisit_bytes).groupBy("digest")
     originals = groups.agg(F.count("*").alias("copies"), F.max(F.struct("page_id", "url")).alias("original"))
@@ -100,7 +101,7 @@ def page_index(rows: DataFrame) -> DataFrame:
     payload, page = ["payload_bytes", "payload_digest"], ["page_id", "record_type", "url"]
     records = stored(sized.select(*page, *payload, "record_id", "refers_to_record"))
     responses = records.where(is_response)
-    targets = responses.select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *payload)
+    targets = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *payload)
     revisits = records.where(F.col("record_type") == "revisit").drop(*payload)
     resolved = revisits.join(stored(targets.distinct()), "refers_to_record", "left")
     pages = resolved.unionByName(responses, allowMissingColumns=True)
