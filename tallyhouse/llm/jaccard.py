@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import ROW_KEY, filter_by_key, keyed_texts, row_key, unused_name
-from tallyhouse.llm.jaccard_index import allocate_probes, build_index, is_indexed
+from tallyhouse.llm.jaccard_candidates import relabel, unconnected_candidates
+from tallyhouse.llm.jaccard_index import allocate_probes, build_index
 from tallyhouse.llm.jaccard_screen import SET_KEY, linkable_sets, profile_sets
 from tallyhouse.llm.pigeonhole import Similarity
 from tallyhouse.llm.shingles import shingle_set
-from tallyhouse.llm.staging import Store, broadcast_if_small, scratch_tables, stored
+from tallyhouse.llm.staging import Store, scratch_tables, stored
 from tallyhouse.llm.tasks import Batches, in_slices, map_batches
 from tallyhouse.operators.components import connected_components
 
@@ -88,43 +89,18 @@ def _link(sets: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFr
     probes = store(allocate_probes(index))
     links = stored(_verify(probes.select("node", F.col("leader").alias("other")), sets, similarity))
     components = store(connected_components(links.select("a", "b")))
-    more_links = stored(_verify(_unconnected_candidates(index, probes, components, store), sets, similarity))
+    remaining = unconnected_candidates(sets, index, probes, components, similarity, store)
+    more_links = stored(_verify(remaining, sets, similarity))
     if more_links.isEmpty():
         return links, components
     ends = more_links.select("a", "b")
     for end in "ab":
-        ends = _relabel(ends, end, components)
+        ends = relabel(ends, end, components)
     merged = store(connected_components(ends))
-    components = _relabel(components, "component", merged).unionByName(merged).distinct()
+    components = relabel(components, "component", merged).unionByName(merged).distinct()
     return links.unionByName(more_links), components
 
 
-def _unconnected_candidates(index: DataFrame, probes: DataFrame, components: DataFrame, store: Store) -> DataFrame:
-    """``node, other`` for every probe and member of a list that lie in different components so far."""
-    members = index.where(is_indexed()).select(*probes.columns)
-    both = probes.withColumn("probes", F.lit(True)).unionByName(members.withColumn("probes", F.lit(False)))
-    both = _relabel(both.withColumn("component", F.col("node")), "component", broadcast_if_small(components))
-    lists = both.groupBy("signature").agg(
-        (F.bool_or("probes") & (F.min("component") != F.max("component"))).alias("is_open"),
-        F.max(F.when(F.col("node") == F.col("leader"), F.col("component"))).alias("led"),
-    )
-    open_lists = broadcast_if_small(store(lists.where("is_open").drop("is_open")))
-    both = store(both.join(open_lists, "signature").withColumn("is_led", F.col("component") == F.col("led")))
-    # The leader's component, usually most of a list, is offered only to the probes from outside it.
-    offered_to = F.explode(F.when(F.col("is_led"), F.lit([False])).otherwise(F.lit([False, True])))
-    member = F.struct("node", "size", "reach", "component").alias("member")
-    offers = both.where(~F.col("probes")).select("signature", "whole", member, offered_to.alias("is_led"))
-    fits = (F.col("member.size") <= F.least("size", "reach")) & (F.col("size") <= F.col("member.reach"))
-    pairs = both.where("probes").join(offers, ["signature", "whole", "is_led"])
-    apart = pairs.where(fits & (F.col("component") != F.col("member.component")))
-    return apart.select("node", F.col("member.node").alias("other"))
-
-
-def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    joined = rows.join(components.select("node", "component").toDF(column, "label"), column, "left")
-    return joined.withColumn(column, F.coalesce("label", column)).drop("label")
-
-
 def _verify(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     ends = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
     pairs = candidates.where(F.col("node") != F.col("other")).select(*ends).distinct()

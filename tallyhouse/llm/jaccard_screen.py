@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import borders, owners
+from tallyhouse.llm.arrays import borders
 from tallyhouse.llm.census import Holdings, count_shared
 from tallyhouse.llm.corpus import ROW_KEY
 from tallyhouse.llm.pigeonhole import Similarity, partition
@@ -44,7 +44,7 @@ def linkable_sets(texts: DataFrame, profiles: DataFrame, similarity: Similarity,
     sets = store(once.withColumn("node", F.monotonically_increasing_id()))
 
     shared = count_shared(sets.select("node", "text"), partial(_tokens, rule=similarity), _tokens_in(sets))
-    reach = F.expr(f"(shared * {100 + similarity.percent}) DIV {similarity.percent} - size")
+    reach = similarity.reach(F.col("size"), F.col("shared"))
     bounded = sets.join(shared.withColumnRenamed("holder", "node"), "node").withColumn("reach", reach)
     return store(bounded.where(100 * F.col("reach") >= similarity.percent * F.col("size")).drop("shared"))
 

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import borders, bucket_of, owners, scramble, spread
 from tallyhouse.llm.shingles import HashedSets
@@ -37,6 +39,10 @@ class Similarity:
         """In how many tokens two linked sets of these sizes can differ."""
         return (size + other_size) * (100 - self.percent) // (100 + self.percent)
 
+    def reach(self, size: Column, shared: Column) -> Column:
+        """The size of the largest set that can link to one of ``size`` by at most ``shared`` of its tokens."""
+        return F.floor(shared.cast("long") * (100 + self.percent) / self.percent) - size
+
 
 class Partition(NamedTuple):
     """Sets cut into segments. A placement is one set in one band."""

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.arrays import borders, eight_bytes_at, owners, run_heads, scramble, spread
+from tallyhouse.llm.arrays import borders, bucket_of, eight_bytes_at, owners, run_heads, scramble, spread
 
 
 class HashedSets(NamedTuple):
@@ -21,6 +21,12 @@ class HashedSets(NamedTuple):
         low, high = (_sums(values, self.sizes).view(np.int64) for values in (self.tokens, scramble(self.tokens)))
         return low, high
 
+    def parities(self, words: int) -> np.ndarray:
+        """A row of 64-bit words for each set, in which each token flips one bit. Rows differ no more than sets do."""
+        bits = 64 * words
+        flips = np.bincount(owners(self.sizes) * bits + bucket_of(self.tokens, bits), minlength=len(self.sizes) * bits)
+        return np.packbits(flips & 1).view(np.int64).reshape(-1, words)
+
 
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     """The distinct stretches of ``width`` words. Fewer words make one shingle, and no words none."""
