@@ -9,6 +9,7 @@ work-efficient prefix scan (Ladner and Fischer, 1980) yields the count after eve
 from __future__ import annotations
 
 from array import array
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -66,12 +67,13 @@ class TransitionTable:
             counts[lanes] += emitted
             done += 1
             lanes = lanes[lengths[lanes] > done]
+        transition = lru_cache(maxsize=1 << 16)(self._compile)
         for lane in lanes:
-            state, count = self._state(states[lane]), 0
+            state, count = int(states[lane]), int(counts[lane])
             for symbol in symbols[starts[lane] + done : starts[lane] + lengths[lane]].tolist():
-                state, emitted = self.transducer.step(state, chr(symbol))
+                state, emitted = divmod(transition(state << _SYMBOL_BITS | symbol), 1 << _COUNT_BITS)
                 count += emitted
-            states[lane], counts[lane] = self._number(state), counts[lane] + count
+            states[lane], counts[lane] = state, count
         return states, counts
 
     def _clear(self) -> None:
