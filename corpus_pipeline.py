@@ -6,6 +6,8 @@ the stage before it kept. All but the last return documents with their columns u
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.decontamination import drop_contaminated
@@ -15,6 +17,7 @@ from tallyhouse.llm.queries import TRAINING_PACKING, TRAINING_TOKENIZER, trainin
 from tallyhouse.llm.staging import scratch_tables, stored
 from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tallyhouse.llm.toxicity import drop_toxic
+from tallyhouse.session import build_session
 from tallyhouse.sources.tables import read_table
 
 
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return stored(export(spark, docs, sf_dir, output))
+
+
+def main() -> None:
+    """Run the pipeline under ``spark-submit``, and say how much it wrote."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="DIR", help="the folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, metavar="DIR", help="where to write the training files")
+    options = parser.parse_args()
+    index = run(build_session("corpus pipeline"), options.data, options.output)
+    index.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
