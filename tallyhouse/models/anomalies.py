@@ -117,6 +117,6 @@ def _learn_normal_movements(movements: DataFrame) -> tuple[np.ndarray, np.ndarra
 def unusual_customer_months(spark: SparkSession, data_dir: str, *, min_score: float = 0.0) -> DataFrame:
     """Rank the customer months that should be checked before publishing.
 
-    All are ranked unless ``min_score`` says otherwise. A score is a distance in standard deviations; 5 is rare.
+    All are ranked unless ``min_score`` says otherwise. A score is a distance in standard deviations.
     """
     return unusual_months(read_accounts(spark, data_dir), read_volumes(spark, data_dir), min_score)

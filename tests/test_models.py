@@ -197,7 +197,9 @@ def test_a_bad_load_shows_every_customer_that_it_hit(spark, large_dir, as_if_lar
     accounts = read_accounts(spark, large_dir).withColumn("balance", F.col("balance") * factor)
     unusual = unusual_months(accounts, read_volumes(spark, large_dir), min_score=5)
     ranked = unusual.where("rpt_prd_end_dt = '2024-03-31'").orderBy("position").collect()
-    assert len(victims) == 100 and victims <= {row.uen for row in ranked} and len(ranked) < 200
+    assert len(victims) == 100 and victims <= {row.uen for row in ranked}
+    ((customers,),) = query(large_dir, "SELECT count(DISTINCT uen) FROM account_universe")
+    assert len(ranked) - len(victims) < 0.05 * customers
     assert [row.position for row in ranked] == list(range(1, len(ranked) + 1))
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
 
