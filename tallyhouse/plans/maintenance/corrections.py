@@ -6,6 +6,7 @@ out of order and more than once, so the newest one per account month stands.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,19 +68,21 @@ def replacement_rows(winners: DataFrame) -> DataFrame:
     return winners.where("NOT is_deleted").drop("is_deleted", *RECENCY)
 
 
-def store_corrected(accounts: DataFrame, winners: DataFrame, folder: Folder) -> DataFrame:
-    """Keep a copy of the snapshots with the winners merged in, and return it. The winners carry all its columns.
+def corrected(accounts: DataFrame, winners: DataFrame) -> DataFrame:
+    """The snapshots with the winners merged in. The winners must carry all their columns."""
+    return lookup_join(accounts, winners.select(*TARGET), TARGET, "left_anti").unionByName(replacement_rows(winners))
+
+
+def store_corrected(
+    accounts: DataFrame, winners: DataFrame, folder: Folder, merge: Callable[..., DataFrame] = corrected
+) -> DataFrame:
+    """Keep ``merge(accounts, winners)`` as a table by period, and return it.
 
     A period is written again, once, only if its source files or its winners have changed since the last run.
     """
     versions = joint_versions(file_versions(accounts, PERIOD), content_versions(winners, PERIOD))
     table = PartitionedTable(folder, accounts.schema, PERIOD)
-
-    def merged(periods: list[str]) -> DataFrame:
-        own, standing = dated_on(accounts, PERIOD, periods), dated_on(winners, PERIOD, periods)
-        return lookup_join(own, standing.select(*TARGET), TARGET, "left_anti").unionByName(replacement_rows(standing))
-
-    table.refresh(versions, merged)
+    table.refresh(versions, lambda periods: merge(*(dated_on(rows, PERIOD, periods) for rows in (accounts, winners))))
     return table.read()
 
 
@@ -88,11 +91,13 @@ def merge_corrections(accounts: DataFrame, corrections: DataFrame, folder: Folde
 
     ``origin`` compares each row with ``accounts``.
     """
-    winners = log_corrections(corrections, folder)
-    known = _replaced_rows(accounts.select(*TARGET), winners).distinct().withColumn("origin", F.lit("updated"))
-    winners = materialize(winners.join(known, list(TARGET), "left").fillna({"origin": "inserted"}))
+
+    def with_origins(rows: DataFrame, winners: DataFrame) -> DataFrame:
+        known = _replaced_rows(rows.select(*TARGET), winners).distinct().withColumn("origin", F.lit("updated"))
+        return corrected(rows, materialize(winners.join(known, list(TARGET), "left").fillna({"origin": "inserted"})))
+
     source = accounts.select(*TARGET, *VALUES, F.lit("kept").alias("origin"))
-    return store_corrected(source, winners, folder / "snapshots")
+    return store_corrected(source, log_corrections(corrections, folder), folder / "snapshots", with_origins)
 
 
 def customer_totals(accounts: DataFrame) -> DataFrame:
