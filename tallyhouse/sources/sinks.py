@@ -54,12 +54,13 @@ def _overwrite_when_complete(rows: DataFrame, folder: Folder) -> None:
     stage = TemporaryFolder(folder.parent(), "_next")
     try:
         rows.write.mode("append").parquet(stage.path)
-        layout = no_rows(folder.spark, rows.schema).write.option(_MARK_SUCCESS, False)
-        layout.mode("overwrite").parquet(folder.path)
-        for name in sorted(stage.names(), key=lambda name: name == "_SUCCESS"):
-            stage.hand_over(name, folder)
-    finally:
+    except BaseException:
         stage.remove()
+        raise
+    no_rows(folder.spark, rows.schema).write.option(_MARK_SUCCESS, False).mode("overwrite").parquet(folder.path)
+    for name in sorted(stage.names(), key=lambda name: name == "_SUCCESS"):
+        stage.hand_over(name, folder)
+    stage.remove()
 
 
 def write_partitions(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> None:
