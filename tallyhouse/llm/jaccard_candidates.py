@@ -2,8 +2,8 @@
 
 Only sets in different components need to meet. A short list offers its members to each probe from another component.
 A crowded one would still pair every near miss with the whole group, so it is split by the sets' rarest tokens: in any
-fixed order of tokens, two sets have no more in common than what follows their first shared token. Pairs that still
-meet are compared by parity bitmaps (Sandes, Teodoro and Melo, 2020) before any text is fetched for them.
+fixed order of tokens, two sets have no more in common than their first shared token and what follows it. Pairs that
+still meet are compared by parity bitmaps (Sandes, Teodoro and Melo, 2020) before any text is fetched for them.
 """
 
 from __future__ import annotations

@@ -45,7 +45,8 @@ def hashed_shingle_sets(texts: pa.BinaryArray, width: int) -> HashedSets:
     for shift, weight in enumerate(scramble(np.arange(1, width + 1)) | 1):
         sums += padded[shift : shift + len(sums)] * weight
     sizes = np.maximum(counts - width + 1, np.minimum(counts, 1))
-    tokens, edges = sums[spread(starts[:-1], sizes)], borders(sizes)
+    # Without the scrambling, a sum of shingles would not depend on the order of the words.
+    tokens, edges = scramble(sums[spread(starts[:-1], sizes)]), borders(sizes)
     for start, end in zip(edges.tolist(), edges[1:].tolist()):
         tokens[start:end].sort()
     distinct = run_heads(tokens)
