@@ -65,7 +65,7 @@ def winnow(texts: DataFrame, window: int) -> DataFrame:
     start = F.col("start")
     hashed = texts.withColumn("hashes", let(F.col("words"), hash_grams))
     # The outer form keeps Spark from adding a filter that would split and hash every text a second time.
-    windows = hashed.withColumn("start", F.explode_outer(F.sequence(F.lit(0), F.size("hashes") - grams)))
+    windows = hashed.withColumn("start", F.explode_outer(F.sequence(F.lit(0), F.array_size("hashes") - grams)))
     left, *inside = (F.get("hashes", start + shift) for shift in range(-1, grams))
     least = reduce(F.least, inside)
     return windows.where((start == 0) | (inside[-1] == least) | (left < least)).select(
