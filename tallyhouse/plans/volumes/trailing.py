@@ -18,7 +18,6 @@ from tallyhouse.periods import DateLike, as_date, trailing_year_start
 from tallyhouse.plans.ledger import CREDIT
 from tallyhouse.sources.sinks import overwrite_table
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.workspace import materialize
 
 TOTAL = "total_sum_last_12_months"
 
@@ -64,7 +63,8 @@ def with_running_totals(ledger: DataFrame, metric: TrailingMetric) -> DataFrame:
     """
     order = [metric.date_column, metric.tie_breaker]
     qualifying = dated_between(ledger.where(metric.is_labelled()), metric.date_column, metric.start)
-    steps = materialize(qualifying.select(metric.key, *order, cents(metric.amount_column).alias("_step")))
+    # A table rather than a checkpoint, because its rows have places by which exact copies can be parted.
+    steps = overwrite_table(qualifying.select(metric.key, *order, cents(metric.amount_column).alias("_step")))
     reached = with_running_total(steps, metric.key, order, "_step", TOTAL).select(metric.key, TOTAL).distinct()
     totals = reached.select(metric.key, *amounts(TOTAL))
     return fan_out_join(with_date(ledger, metric.date_column), totals, metric.key).select(*ledger.columns, TOTAL)
