@@ -1,7 +1,7 @@
 """Counting how many of each holder's items some other holder has too, at twelve shuffled bytes an item.
 
-Items travel packed, as a row each would take several times the corpus. They are compared by a part of their hash, so
-a count can be slightly too high but never too low, which is the safe side for a filter.
+Items and counts travel packed, as a row each would take several times the corpus. Items are compared by a part of their
+hash, so a count can be slightly too high but never too low, which is the safe side for a filter.
 """
 
 from __future__ import annotations
@@ -10,18 +10,21 @@ from collections.abc import Callable, Iterable, Iterator
 from math import ceil
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import bucket_of, flat_bytes, run_heads, run_lengths, scramble
+from tallyhouse.llm.arrays import borders, bucket_of, flat_bytes, run_heads, run_lengths, scramble
 from tallyhouse.llm.tasks import Batches, map_batches
 from tallyhouse.session import shuffle_width
 
 Holdings = Iterable[tuple[np.ndarray, np.ndarray]]
 
-_ITEMS_PER_TASK = 2_000_000
+_MIN_ITEMS_PER_TASK, _MAX_ITEMS_PER_TASK = 100_000, 2_000_000
 _ITEMS_PER_PACKING = 1_000_000
 
+# Holders, each with a 32-bit number: a part of an item's hash or, once that is settled, a count of shared items.
+_PACKET = "shard int, is_count boolean, holders binary, numbers binary"
+
 # Stands for all the holders of an item that one task has already seen twice.
 _SEVERAL = -1
 
@@ -32,31 +35,40 @@ def count_shared(rows: DataFrame, holdings: Callable[[Batches], Holdings], items
     ``holdings`` turns a task's rows into arrays of holders and of 64-bit item hashes, about ``items`` in all. An item
     that a task sees twice is settled there and sent once, so the commonest item weighs no more than the tasks do.
     """
-    shards = max(shuffle_width(rows.sparkSession), ceil(items / _ITEMS_PER_TASK))
-    columns = "shard int, holders binary, marks binary, settled binary, counts binary"
-    packets = map_batches(rows, _pack, columns, holdings=holdings, shards=shards)
-    counts = map_batches(packets.repartitionById(shards, "shard"), _count_shard, "holder long, shared long")
-    return counts.where(F.col("holder") != _SEVERAL).groupBy("holder").agg(F.sum("shared").alias("shared"))
-
+    per_task = np.clip(items / shuffle_width(rows.sparkSession), _MIN_ITEMS_PER_TASK, _MAX_ITEMS_PER_TASK)
+    shards = max(ceil(items / per_task), 1)
+    sent = map_batches(rows, _send_items, _PACKET, holdings=holdings, shards=shards)
+    answered = map_batches(sent.repartitionById(shards, "shard"), _match_items, _PACKET, shards=shards)
+    return map_batches(answered.repartitionById(shards, "shard"), _add_counts, "holder long, shared long")
 
-def _pack(batches: Batches, holdings: Callable[[Batches], Holdings], shards: int) -> Iterator[tuple]:
-    def by_shard(hashes: np.ndarray, *columns: np.ndarray) -> list[list[bytes]]:
-        cuts = np.searchsorted(bucket_of(hashes, shards), np.arange(1, shards))
-        return [[part.tobytes() for part in np.split(column, cuts)] for column in columns]
 
+def _send_items(batches: Batches, holdings: Callable[[Batches], Holdings], shards: int) -> Iterator[tuple]:
     for holders, items in _gathered(holdings(batches)):
         order = np.argsort(items)
         holders, items = holders[order], items[order]
         heads = run_heads(items)
         alone = heads & np.append(heads[1:], True)
-        settled, counts = np.unique(holders[~alone], return_counts=True)
-        order = np.argsort(scramble(settled))
-        holders, items = np.where(alone, holders, _SEVERAL)[heads], items[heads]
-        yield (
-            np.arange(shards),
-            *by_shard(items, holders, items.astype(np.uint32)),
-            *by_shard(scramble(settled[order]), settled[order], counts[order]),
-        )
+        yield _packets(bucket_of(items[heads], shards), False, np.where(alone, holders, _SEVERAL)[heads], items[heads])
+        yield _count_packets(holders[~alone], shards)
+
+
+def _match_items(batches: Batches, shards: int) -> Iterator[tuple]:
+    packets = []
+    for batch in batches:
+        is_count = batch["is_count"].to_numpy(zero_copy_only=False)
+        packets.append(batch.filter(~is_count))
+        yield batch.filter(is_count).columns
+    holders, marks = _unpacked(packets)
+    ordered = np.sort(marks.astype(np.uint64) << 32 | np.arange(len(marks), dtype=np.uint64))
+    holders, heads = holders[ordered.astype(np.uint32)], run_heads(ordered >> 32)
+    has_several = np.logical_or.reduceat(run_heads(holders) & ~heads, np.flatnonzero(heads))
+    yield _count_packets(holders[np.repeat(has_several, run_lengths(heads)) & (holders != _SEVERAL)], shards)
+
+
+def _add_counts(batches: Batches) -> Iterator[tuple]:
+    holders, counts = _unpacked(list(batches))
+    distinct, which = np.unique(holders, return_inverse=True)
+    yield distinct, np.bincount(which, counts).astype(np.int64)
 
 
 def _gathered(holdings: Holdings) -> Holdings:
@@ -71,16 +83,25 @@ def _gathered(holdings: Holdings) -> Holdings:
         yield tuple(map(np.concatenate, zip(*waiting)))
 
 
-def _count_shard(batches: Batches) -> Iterator[tuple]:
-    packets = list(batches)
-    if not packets:
-        return
-    holders, marks, settled, counts = (
-        np.concatenate([flat_bytes(batch[column])[0] for batch in packets]).view(kind)
-        for column, kind in (("holders", np.int64), ("marks", np.uint32), ("settled", np.int64), ("counts", np.int64))
-    )
-    ordered = np.sort(marks.astype(np.uint64) << 32 | np.arange(len(marks), dtype=np.uint64))
-    holders, heads = holders[ordered.astype(np.uint32)], run_heads(ordered >> 32)
-    has_several = np.logical_or.reduceat(run_heads(holders) & ~heads, np.flatnonzero(heads))
-    found, found_counts = np.unique(holders[np.repeat(has_several, run_lengths(heads))], return_counts=True)
-    yield np.concatenate([found, settled]), np.concatenate([found_counts, counts])
+def _count_packets(holders: np.ndarray, shards: int) -> tuple:
+    holders, counts = np.unique(holders, return_counts=True)
+    shard = bucket_of(scramble(holders), shards)
+    order = np.argsort(shard)
+    return _packets(shard[order], True, holders[order], counts[order])
+
+
+def _packets(shard: np.ndarray, is_count: bool, holders: np.ndarray, numbers: np.ndarray) -> tuple:
+    """One row for each run of entries that go to the same shard."""
+    heads = run_heads(shard)
+    edges = borders(run_lengths(heads)).astype(np.int32)
+
+    def packed(values: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(edges * values.itemsize), pa.py_buffer(values)]
+        return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+
+    return shard[heads], np.full(len(edges) - 1, is_count), packed(holders), packed(numbers.astype(np.uint32))
+
+
+def _unpacked(packets: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    holders, numbers = (b"".join(flat_bytes(batch[name])[0] for batch in packets) for name in ("holders", "numbers"))
+    return np.frombuffer(holders, np.int64), np.frombuffer(numbers, np.uint32)
