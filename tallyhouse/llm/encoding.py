@@ -10,14 +10,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import flat_bytes
+from tallyhouse.llm.tasks import text_slices
 
-# About 150 MB of remembered words in each Python worker.
-_REMEMBERED_WORDS = 1_200_000
-_LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 2_000
+# Room for about 1.3 million words and their ids in each Python worker.
+_REMEMBERED_BYTES = 1 << 25
 
 
 def read_tokenizer(file: str) -> str:
@@ -40,7 +40,7 @@ class Encoder:
         largest_id = max(largest_id, *self._tokenizer.get_vocab().values())
         self.id_type = np.dtype(np.uint16 if largest_id < 1 << 16 else np.uint32)
         self._by_word = _encodes_by_word(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts end to end, and the borders between the texts."""
@@ -50,25 +50,26 @@ class Encoder:
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         pieces = pieces.dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, ends = flat_bytes(pa.array(self._encode_pieces(distinct), pa.binary()).take(pieces.indices))
+        ids, ends = flat_bytes(self._encode_distinct(pieces.dictionary).take(pieces.indices))
         return ids.view(self.id_type), ends[np.searchsorted(cuts, edges)] // self.id_type.itemsize
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
+    def _encode_distinct(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        piece_of_word = pc.index_in(self._words, value_set=pieces)
+        rows = np.full(len(pieces), -1)
+        rows[piece_of_word.drop_null().to_numpy()] = pc.indices_nonzero(piece_of_word.is_valid()).to_numpy()
+        new = pieces.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, *map(self._ask_library, (new[part] for part in text_slices(new, 1 << 14)))])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             # Frequent words were met early, so the later half is the one to forget.
-            for _ in range(len(self._known) // 2):
-                self._known.popitem()
-        encoded = list(map(self._known.get, pieces))
-        new = [index for index, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            indexes = new[first : first + _WORDS_PER_CALL]
-            words = [pieces[index].decode(errors="replace") for index in indexes]
-            for index, result in zip(indexes, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                encoded[index] = array(self.id_type.char, result.ids).tobytes()
-                if len(pieces[index]) <= _LONGEST_REMEMBERED:
-                    self._known[pieces[index]] = encoded[index]
-        return encoded
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
+        return ids.take(rows)
+
+    def _ask_library(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        texts = [piece.decode(errors="replace") for piece in pieces.to_pylist()]
+        results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([array(self.id_type.char, result.ids).tobytes() for result in results], pa.binary())
 
 
 @lru_cache(maxsize=1)

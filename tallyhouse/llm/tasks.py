@@ -24,11 +24,15 @@ Batches = Iterable[pa.RecordBatch]
 # Temporary arrays take many times the memory of the text that they describe, so text is worked off in slices.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so that it need not be installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small unless the session says otherwise, and send this package to the executors once."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
     if spark.sparkContext in _supplied:
         return
     package, content = Path(__file__).parents[1], io.BytesIO()
@@ -43,7 +47,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, step: Callable[..., Iterable[Sequence]], columns: str, /, **arguments) -> DataFrame:
     """Run ``step(batches, **arguments)`` in each task. It yields one array or list for each of ``columns``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     layout = to_arrow_schema(schema)
 

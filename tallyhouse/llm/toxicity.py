@@ -14,7 +14,7 @@ from tallyhouse.llm.corpus import bounded_sample, keyed_texts, whole_text
 from tallyhouse.llm.folding import fold
 from tallyhouse.llm.lexicon import Lexicon, Matcher, length_factor, pattern_of
 from tallyhouse.llm.staging import Store, scratch_tables
-from tallyhouse.llm.tasks import Batches, in_slices, map_batches, ship_library
+from tallyhouse.llm.tasks import Batches, in_slices, map_batches, prepare_workers
 
 THRESHOLD = 0.3
 
@@ -77,7 +77,7 @@ def learn_lexicon(
 
 
 def _score(spark: SparkSession, lexicon: Lexicon) -> Column:
-    ship_library(spark)
+    prepare_workers(spark)
 
     def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = Matcher(lexicon)
