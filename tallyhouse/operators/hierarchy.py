@@ -4,7 +4,7 @@ Every node points to the ancestor ``reach`` steps above it, or to its root if th
 total of its descendants fewer than ``reach`` steps below. A pass doubles the reach: each node hands its total
 to the ancestor that it points to, and takes over that ancestor's pointer. A depth of a million takes twenty
 passes, and the state stays at one row per node, never one per ancestor and descendant. Totals are aggregated
-before they are shuffled, and adaptive execution splits the join on an ancestor with very many descendants.
+before they are shuffled, and the joins are salted on an ancestor with too many descendants for one task.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.iteration import keep
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.unions import union_all
+from tallyhouse.session import HOT_KEY_MIN_ROWS, setting
 
 
 def roll_up_hierarchy(nodes: DataFrame) -> DataFrame:
@@ -32,16 +34,16 @@ def roll_up_hierarchy(nodes: DataFrame) -> DataFrame:
         # Depths leave no gaps: without a node at the deepest level seen, the open nodes lead only to loops.
         if not measured["open"] or not measured["deepest"]:
             break
-        state = _double_reach(state, reach)
+        state = _double_reach(state, reach, measured["open"] > setting(nodes.sparkSession, HOT_KEY_MIN_ROWS))
     results = {"root": "ancestor", "depth": "steps", "size": "size", "total": "total"}
     has_root = F.col("steps") < reach
     return state.select("node", "value", *(F.when(has_root, F.col(old)).alias(new) for new, old in results.items()))
 
 
 def _first_state(nodes: DataFrame) -> DataFrame:
-    listed = nodes.select(F.col("node").alias("listed"))
+    listed = nodes.select(F.col("node").alias("parent"), F.col("node").alias("listed"))
     # A node without a parent looks itself up, which keeps all the nulls from meeting in one task.
-    linked = nodes.join(listed, F.coalesce("parent", "node") == F.col("listed"), "left")
+    linked = skew_join(nodes.withColumn("parent", F.coalesce("parent", "node")), listed, ["parent"])
     ancestor = F.coalesce("listed", "node")
     return linked.select(
         "node",
@@ -54,11 +56,10 @@ def _first_state(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _double_reach(state: DataFrame, reach: int) -> DataFrame:
-    is_open = F.col("steps") == reach
-    open_nodes = state.where(is_open)
+def _follow_pointers(open_nodes: DataFrame, state: DataFrame, may_have_hubs: bool) -> DataFrame:
     pointers = state.select("node", "ancestor", "steps").toDF("ancestor", "next_ancestor", "next_steps")
-    moved = open_nodes.join(pointers, "ancestor").select(
+    joined = skew_join(open_nodes, pointers, ["ancestor"]) if may_have_hubs else open_nodes.join(pointers, "ancestor")
+    return joined.select(
         "node",
         "value",
         F.col("next_ancestor").alias("ancestor"),
@@ -66,6 +67,12 @@ def _double_reach(state: DataFrame, reach: int) -> DataFrame:
         "size",
         "total",
     )
+
+
+def _double_reach(state: DataFrame, reach: int, may_have_hubs: bool) -> DataFrame:
+    is_open = F.col("steps") == reach
+    open_nodes = state.where(is_open)
+    moved = _follow_pointers(open_nodes, state, may_have_hubs)
     handed_up = open_nodes.select(F.col("ancestor").alias("node"), "size", "total")
     return (
         union_all(state.where(~is_open), moved, handed_up)

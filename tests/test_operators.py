@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import joins
 from tallyhouse.operators.as_of import Timeline
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.hierarchy import _double_reach, _first_state, roll_up_hierarchy
+from tallyhouse.operators.hierarchy import _first_state, _follow_pointers, roll_up_hierarchy
 from tallyhouse.operators.joins import fan_out_join, lookup_join, normalized_join, skew_join, with_group_totals
 from tallyhouse.operators.quantiles import quantile_buckets
 from tallyhouse.operators.ranking import greatest_per_key, top_k
@@ -245,7 +245,8 @@ def test_components_equal_those_found_by_merging_sets(spark, hub_degree):
     assert sorted(sorted(nodes) for _, nodes in members) == expected
 
 
-def test_a_hierarchy_equals_the_one_walked_step_by_step(spark):
+@pytest.mark.parametrize("hot_rows", [20, 20_000], ids=["salted", "plain"])
+def test_a_hierarchy_equals_the_one_walked_step_by_step(spark, hot_rows):
     random = Random(6)
     parents = {0: None, **{node: node - 1 for node in range(1, 130)}}
     parents |= {node: random.choice([0, 0, random.randrange(130)]) for node in range(130, 300)}
@@ -263,20 +264,17 @@ def test_a_hierarchy_equals_the_one_walked_step_by_step(spark):
         for node, path in paths.items()
     ] + [(node, node, None, None, None, None) for node in parents.keys() - paths.keys()]
     nodes = spark.createDataFrame(list(parents.items()), "node long, parent long").withColumn("value", F.col("node"))
-    assert_same_rows(roll_up_hierarchy(nodes).withColumn("total", F.col("total").cast("long")), expected)
+    with settings(spark, {HOT_KEY_MIN_ROWS: hot_rows}):
+        assert_same_rows(roll_up_hierarchy(nodes).withColumn("total", F.col("total").cast("long")), expected)
 
 
-def test_spark_splits_the_join_on_an_owner_of_a_third_of_all_nodes(spark, as_if_large):
+def test_an_owner_of_a_third_of_all_nodes_is_spread_without_adaptive_skew_joins(spark, as_if_large, uncoalesced):
     nodes = spark.range(90_000, numPartitions=8).selectExpr("id node", "if(id % 3 = 0, 1, id div 2) parent", "1 value")
-    scaled_down = {
-        "spark.sql.shuffle.partitions": 16,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, scaled_down):
-        one_pass = _double_reach(materialize(_first_state(nodes)), 1)
-        assert len(one_pass.collect()) == 90_000
-    assert "skew=true" in physical_plan(one_pass)
+    with settings(spark, {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.skewJoin.enabled": False}):
+        state = materialize(_first_state(nodes))
+        plain, salted = (materialize(_follow_pointers(state, state, hubs)) for hubs in (False, True))
+    assert salted.count() == 90_000 and largest_task_share(plain) > 0.33
+    assert max(largest_task_share(state), largest_task_share(salted)) < 0.2
 
 
 def test_monthly_series_count_calendar_months_rather_than_rows(spark):
