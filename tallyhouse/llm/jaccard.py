@@ -2,7 +2,8 @@
 
 Equal sets become one node. Candidates come from the partition filter and are verified on the words themselves. So
 that a large group is never paired with itself, each set first tries only the leaders of the lists that it probes.
-Then all remaining candidates are tried, but only between sets that are not yet connected.
+Then all remaining candidates are tried, but only between sets that are not yet connected. A caller who needs every
+link, and not just the groups, can have all candidates tried.
 """
 
 from __future__ import annotations
@@ -23,24 +24,30 @@ from tallyhouse.llm.shingles import shingle_set
 from tallyhouse.llm.staging import Store, scratch_tables, stored
 from tallyhouse.llm.tasks import Batches, in_slices, map_batches
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.joins import skew_join
 
 
 class NearDuplicates(NamedTuple):
     """The result of ``jaccard_join``."""
 
     members: DataFrame
-    """``doc_id, text_hash, n_shingles, class_id, component_id, is_first`` for every row."""
+    """``doc_id, text_hash, n_shingles, class_id, component_id, is_first`` for every row, and ``n_links`` on request."""
 
     links: DataFrame
-    """``class_id, other_class_id, intersection, union``: verified links, enough to connect every component."""
+    """``class_id, other_class_id, intersection, union``: verified links, at least enough to connect each component."""
 
 
-def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) -> NearDuplicates:
+def jaccard_join(
+    documents: DataFrame, similarity: Similarity = Similarity(), every_link: bool = False
+) -> NearDuplicates:
     """Group the documents that are linked, directly or through others, by similar sets of shingles.
 
     ``class_id`` is the smallest id with the same set and ``component_id`` the smallest that links can reach.
     ``is_first`` marks the row with that id, and of rows that share it the one with the least text hash.
 
+    With ``every_link``, ``links`` holds each linked pair of classes once, and ``n_links`` counts the other rows that
+    a row links to, its own copies included. Copies are never paired, but near copies then make a pair each.
+
     A text with fewer words than a shingle is one shingle. One that is null or has no words links to nothing and is
     its own component. Texts are read whole, and a similarity exactly at the threshold links. Every row is answered,
     repeated or not; a null id counts as the largest, so only a group without any id has a null ``component_id``.
@@ -51,19 +58,22 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     row = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *ROW_KEY)
     with scratch_tables(documents.sparkSession) as store:
         sets = linkable_sets(texts, profiles, similarity, store)
-        links, components = _link(sets, similarity, store)
+        links, components = (_link_all if every_link else _link)(sets, similarity, store)
         classes = profiles.where(F.col("size") > 0).groupBy(*SET_KEY).agg(F.min(row).alias("class_first"))
         classes = stored(classes.join(sets.select(*SET_KEY, "node").join(components, "node"), SET_KEY, "left"))
     linked = classes.where(F.col("component").isNotNull())
     firsts = stored(linked.groupBy("component").agg(F.min("class_first").alias("first")))
     unlinked = classes.where(F.col("component").isNull()).withColumn("first", F.col("class_first"))
     first = F.coalesce("first", row)
+    if every_link:
+        profiles = _with_link_counts(profiles, linked.select(*SET_KEY, "node"), links)
     members = profiles.join(linked.join(firsts, "component").unionByName(unlinked), SET_KEY, "left").select(
         *ROW_KEY,
         F.col("size").alias("n_shingles"),
         F.coalesce("class_first", row)["doc_id"].alias("class_id"),
         first["doc_id"].alias("component_id"),
         (first == row).alias("is_first"),
+        *(["n_links"] if every_link else []),
     )
     ids = linked.select("node", "class_first.doc_id")
     links = links.join(ids.toDF("a", "class_id"), "a").join(ids.toDF("b", "other_class_id"), "b")
@@ -101,6 +111,26 @@ def _link(sets: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFr
     return links.unionByName(more_links), components
 
 
+def _link_all(sets: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, DataFrame]:
+    """As ``_link``, but no candidate is spared for being connected already."""
+    index = build_index(sets, similarity, store)
+    unconnected = sets.select("node", F.col("node").alias("component")).limit(0)
+    candidates = unconnected_candidates(sets, index, store(allocate_probes(index)), unconnected, similarity, store)
+    links = stored(_verify(candidates, sets, similarity))
+    return links, store(connected_components(links.select("a", "b")))
+
+
+def _with_link_counts(profiles: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``n_links``: the other rows with the same set, and all rows of the sets that link to it."""
+    copies = stored(profiles.where(F.col("size") > 0).groupBy(*SET_KEY).count())
+    ends = links.select("a", "b").union(links.select("b", "a")).toDF("node", "partner")
+    sizes = copies.join(nodes, SET_KEY).select(F.col("node").alias("partner"), "count")
+    partners = skew_join(ends, sizes, ["partner"], "inner").groupBy("node").agg(F.sum("count").alias("count"))
+    reached = copies.unionByName(partners.join(nodes, "node").drop("node"))
+    counts = stored(reached.groupBy(*SET_KEY).agg((F.sum("count") - 1).alias("n_links")))
+    return skew_join(profiles, counts, SET_KEY).fillna({"n_links": 0})
+
+
 def _verify(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     ends = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
     pairs = candidates.where(F.col("node") != F.col("other")).select(*ends).distinct()

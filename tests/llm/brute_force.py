@@ -88,12 +88,24 @@ def contamination(rows, items, window=10):
         yield doc_id, len(text), runs_of(hit), sorted(map(str, found - {None}))
 
 
+def shingles_of(text, width):
+    words = tuple(re.findall(rb"[^\x20\x09-\x0D]+", utf8(text).lower()))
+    return {words[i : i + width] for i in range(max(len(words) - width + 1, bool(words)))}
+
+
+def jaccard_links(rows, width=5, percent=75):
+    """``(position, later position, intersection, union)`` for each two rows that link."""
+    for (a, one), (b, other) in combinations(enumerate(shingles_of(text, width) for _, text in rows), 2):
+        shared = len(one & other)
+        if shared and 100 * shared >= percent * (union := len(one) + len(other) - shared):
+            yield a, b, shared, union
+
+
 def jaccard_components(rows, width=5, percent=75):
     """``(id, n_shingles, component_id)``."""
     sets, holders = [], defaultdict(list)
     for row, (_, text) in enumerate(rows):
-        words = tuple(re.findall(rb"[^\x20\x09-\x0D]+", utf8(text).lower()))
-        sets.append({words[i : i + width] for i in range(max(len(words) - width + 1, bool(words)))})
+        sets.append(shingles_of(text, width))
         for shingle in sets[-1]:
             holders[shingle].append(row)
     group = [{row} for row in range(len(rows))]

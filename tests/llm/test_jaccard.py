@@ -1,5 +1,6 @@
 """The Jaccard join, against comparing all pairs."""
 
+from collections import Counter
 from math import comb
 from random import Random
 
@@ -118,8 +119,24 @@ def test_a_large_group_of_near_copies_is_not_paired_with_itself(spark, monkeypat
     assert sum(verified) < 0.04 * comb(len(rows), 2)
 
 
-def test_an_empty_table(spark, small_batches):
-    assert [part.collect() for part in jaccard_join(table(spark, []))] == [[], []]
+def test_every_link_is_listed_between_classes_and_counted_between_rows(spark, as_if_large, small_batches):
+    random = Random(6)
+    original = prose(random, 150)
+    texts = [text for _, text in families(random, 60)] + [edited(random, original, n % 7) for n in range(90)]
+    rows = list(enumerate(texts)) + odd_rows(2000)
+    result, links = jaccard_join(table(spark, rows), every_link=True), list(brute_force.jaccard_links(rows))
+    copies = {later for _, later, intersection, union in links if intersection == union}
+    listed = [(*sorted(ends), intersection, union) for *ends, intersection, union in result.links.collect()]
+    assert_same_rows(listed, [link for link in links if copies.isdisjoint(link[:2])])
+    counts, groups = Counter(end for link in links for end in link[:2]), brute_force.jaccard_components(rows)
+    members = result.members.select("doc_id", "n_shingles", "component_id", "n_links")
+    assert_same_rows(members, [(*group, counts[position]) for position, group in enumerate(groups)])
+    assert len(listed) > len(rows) and len(copies) > 20
+
+
+@pytest.mark.parametrize("every_link", [False, True])
+def test_an_empty_table(spark, small_batches, every_link):
+    assert [part.collect() for part in jaccard_join(table(spark, []), every_link=every_link)] == [[], []]
 
 
 def test_the_report_on_the_samples(spark, small_dir, sample_documents):
