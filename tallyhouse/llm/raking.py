@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import constant
+from tallyhouse.functions.columns import constant, sum_if
 from tallyhouse.llm.staging import stored
 from tallyhouse.operators.joins import with_group_totals
 
@@ -43,6 +43,8 @@ def rake(
     """
     names = list(targets)
     total = cells.agg(F.sum("n_tokens")).first()[0] or 0
+    is_wanted = F.array_min(F.array(*(_weight(target, F.col(name)) for name, target in targets.items()))) > 0
+    cells = cells.withColumn("_supply", F.when(is_wanted, F.col("n_tokens")).otherwise(0))
     for name, target in targets.items():
         goals = _goals(cells, name, target, budget * total)
         cells = cells.join(goals, F.col(name).eqNullSafe(F.col("_value"))).drop("_value")
@@ -60,19 +62,34 @@ def _goal(name: str) -> str:
 
 def _goals(cells: DataFrame, name: str, target: Target, tokens: float) -> DataFrame:
     """The tokens wanted for each value of one target."""
-    values = cells.groupBy(F.col(name).alias("_value")).agg(F.sum("n_tokens").alias("n_tokens"))
-    weight = F.when(F.col("n_tokens") > 0, _weight(target)).otherwise(0.0)
-    weighted = stored(values.select("_value", weight.alias("weight")))
-    total = weighted.agg(F.sum("weight")).first()[0]
-    return weighted.select("_value", (F.col("weight") * (tokens / total if total else 0.0)).alias(_goal(name)))
-
-
-def _weight(target: Target) -> Column:
+    sums = F.sum("n_tokens").alias("n_tokens"), F.sum("_supply").alias("supply")
+    values = cells.groupBy(F.col(name).alias("_value")).agg(*sums)
+    weight = F.when(F.col("n_tokens") > 0, _weight(target, F.col("_value"))).otherwise(0.0)
+    weighted = stored(values.select("_value", "supply", weight.alias("weight")))
+    level = _tokens_per_weight(weighted.where(F.col("weight") > 0), tokens)
+    return weighted.select("_value", (F.col("weight") * level).alias(_goal(name)))
+
+
+def _tokens_per_weight(values: DataFrame, tokens: float) -> float:
+    """The level at which the values add up to ``tokens``, when those that run short give only their ``supply``."""
+    level, limit = 0.0, F.col("supply") / F.col("weight")
+    while True:
+        has_more = limit > level
+        sums = F.zeroifnull(sum_if(~has_more, "supply")), sum_if(has_more, "weight")
+        given, weight, next_limit = values.agg(*sums, F.min(F.when(has_more, limit))).first()
+        if weight is None:
+            return level
+        level = (tokens - given) / weight
+        if level <= next_limit:
+            return level
+
+
+def _weight(target: Target, value: Column) -> Column:
     if not isinstance(target, Mapping):
         return F.pow("n_tokens", float(target))
-    named = {str(value): float(weight) for value, weight in target.items() if value is not None}
-    weight = F.coalesce(constant(named, "map<string,double>")[F.col("_value")], F.lit(0.0))
-    return F.when(F.col("_value").isNull(), float(target.get(None, 0))).otherwise(weight)
+    named = {str(name): float(weight) for name, weight in target.items() if name is not None}
+    weight = F.coalesce(constant(named, "map<string,double>")[value], F.lit(0.0))
+    return F.when(value.isNull(), float(target.get(None, 0))).otherwise(weight)
 
 
 def _rake_in_memory(cells: DataFrame, names: Sequence[str], tolerance: float) -> tuple[DataFrame, float]:

@@ -40,10 +40,25 @@ def test_three_sets_of_shares_are_met_at_once(spark):
     assert sum(row.n_tokens * row.probability for row in plan) == pytest.approx(0.15 * sum(row[-1] for row in rows))
 
 
-def test_a_value_with_too_few_tokens_is_kept_whole(spark):
+def test_a_value_with_too_few_tokens_is_kept_whole_and_the_others_make_up_for_it(spark):
     cells = table(spark, [("rare", "en", 10), ("common", "en", 990)], CELLS)
     rates = rake(cells.select("source", "n_tokens"), {"source": 0.0}, 0.5)
-    assert_same_rows(rates, [("rare", 1.0), ("common", 250 / 990)])
+    assert_same_rows(rates, [("rare", 1.0), ("common", 490 / 990)])
+
+
+def test_a_long_tail_of_small_sources_does_not_shrink_the_budget(spark):
+    sizes = {(str(rank), lang): 10**7 // rank**2 for rank in range(1, 500) for lang in ("en", "fr", "unwanted")}
+    cells = spark.createDataFrame([(*cell, size) for cell, size in sizes.items()], CELLS)
+    rates = rake(cells, {"lang": {"en": 1, "fr": 1}, "source": 0.5}, 0.4).collect()
+    kept = Counter()
+    for source, lang, rate in ((row.source, row.lang, row.rate) for row in rates):
+        kept[source] += sizes[source, lang] * rate
+    assert kept.total() == pytest.approx(0.4 * sum(sizes.values())) and kept["499"] == 2 * sizes["499", "en"]
+
+
+def test_a_budget_beyond_the_wanted_tokens_keeps_them_all(spark):
+    cells = spark.createDataFrame([("a", "en", 10), ("b", "en", 90), ("unwanted", "en", 900)], CELLS).drop("lang")
+    assert_same_rows(rake(cells, {"source": {"a": 9, "b": 1}}, 0.5), [("a", 1.0), ("b", 1.0)])
 
 
 def test_cells_too_many_for_memory_are_raked_alike_by_spark(spark):
