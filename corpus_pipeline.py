@@ -7,6 +7,7 @@ the stage before it kept. All but the last return documents with their columns u
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +15,11 @@ from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.jaccard import drop_near_duplicates
 from tallyhouse.llm.mixing import mix
 from tallyhouse.llm.queries import TRAINING_PACKING, TRAINING_TOKENIZER, training_lexicon
-from tallyhouse.llm.staging import scratch_tables, stored
+from tallyhouse.llm.staging import kept_table, scratch_tables, stored
 from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tallyhouse.llm.toxicity import drop_toxic
 from tallyhouse.session import build_session
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.tables import read_table
 
 
@@ -54,17 +56,28 @@ STAGES = [
     ("token_ids", write_token_ids),
 ]
 
+# What a stage reads besides its documents.
+SIDE_TABLES = {"toxicity": ["labels"], "decontamination": ["benchmark"]}
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, keep_stages: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet in the shared folder and reading it again.
 
     The training files go to ``output`` or, without one, to a folder that lasts as long as the application.
+
+    With a ``keep_stages`` folder, the documents that each stage keeps stay there under its name, and a later run skips
+    the stages whose input files are unchanged. A stopped run thus resumes, and a new benchmark does not repeat the
+    search for near duplicates. A change of code or parameters is not noticed, so it needs a new folder.
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, export) = STAGES
     with scratch_tables(spark) as store:
-        for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
+        for name, stage in filters:
+            if keep_stages is None:
+                docs = store(stage(spark, docs, sf_dir))
+            else:
+                inputs = [docs, *(read_table(spark, sf_dir, table) for table in SIDE_TABLES.get(name, ()))]
+                docs = kept_table(Folder(spark, keep_stages) / name, inputs, partial(stage, spark, docs, sf_dir))
         return stored(export(spark, docs, sf_dir, output))
 
 
@@ -73,8 +86,9 @@ def main() -> None:
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, metavar="DIR", help="the folder of documents, labels and benchmark")
     parser.add_argument("--output", required=True, metavar="DIR", help="where to write the training files")
+    parser.add_argument("--keep-stages", metavar="DIR", help="where to keep each stage's documents for later runs")
     options = parser.parse_args()
-    index = run(build_session("corpus pipeline"), options.data, options.output)
+    index = run(build_session("corpus pipeline"), options.data, options.output, options.keep_stages)
     index.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import is_small
 from tallyhouse.session import changed_settings
 from tallyhouse.sources.files import Folder, TemporaryFolder
-from tallyhouse.sources.sinks import read_stored
+from tallyhouse.sources.sinks import overwrite_table, read_stored
+from tallyhouse.sources.tables import file_versions
 from tallyhouse.sources.workspace import output_folder, shared_folder
 
+log = logging.getLogger(__name__)
+
 Store = Callable[[DataFrame], DataFrame]
 
 # Once a table is written, nothing reads the shuffles behind it again.
@@ -39,6 +43,21 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         folder.remove()
 
 
+def kept_table(folder: Folder, inputs: Sequence[DataFrame], build: Callable[[], DataFrame]) -> DataFrame:
+    """The table in a folder, which ``build`` first replaces unless it was finished from the same input files."""
+    versions = (file_versions(table.withColumn("_part", F.lit("all")), "_part").get("all", "none") for table in inputs)
+    # The mark lies inside the folder, so replacing the table also takes the old mark away.
+    mark = f"_FROM-{'_'.join(versions)}"
+    if folder.contains(mark):
+        log.info("%s is up to date", folder.path)
+    else:
+        rows = build()
+        with changed_settings(folder.spark, _RELEASE_SHUFFLES):
+            overwrite_table(rows, folder.path)
+        folder.mark(mark)
+    return folder.spark.read.parquet(folder.path)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table, marked for broadcast if it measures within the limit and left to a shuffle if not."""
     return F.broadcast(table) if is_small(table) else table

@@ -1,14 +1,16 @@
 """The five stages together. The corpus and its insults are made up for the tests."""
 
+from functools import partial
 from random import Random
 
 import corpus_pipeline
+from tallyhouse.llm import staging
 from tallyhouse.llm.queries import TRAINING_TOKENIZER
 from tallyhouse.llm.shards import read_manifest
 from tallyhouse.llm.token_files import read_token_files
 from tests.llm import brute_force
 from tests.llm.corpora import edited, odd_rows, prose, table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stopping
 
 
 def write_corpus(spark, folder, texts, toxic, benchmark):
@@ -49,5 +51,29 @@ def test_each_stage_drops_what_was_planted_for_it_and_hands_on_the_rest(spark, t
     assert_same_rows(index, read_token_files(read_manifest(spark, f"{tmp_path}/tokens"), with_ids=False))
 
 
+def test_kept_stages_are_repeated_only_if_unfinished_or_their_input_changed(spark, tmp_path, monkeypatch):
+    folder, names = write_corpus(spark, tmp_path, [(n, "") for n in range(8)], [], []), [*dict(corpus_pipeline.STAGES)]
+    called = []
+
+    def drop_one(position, spark, docs, *rest):
+        called.append(names[position])
+        return docs.where(docs.doc_id != position)
+
+    def rerun():
+        called.clear()
+        left = corpus_pipeline.run(spark, folder, keep_stages=f"{tmp_path}/stages").select("doc_id").collect()
+        return called, sorted(doc_id for (doc_id,) in left)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(drop_one, n)) for n, name in enumerate(names)])
+    with stopping(staging, "overwrite_table", after=1, once_done=True):
+        rerun()
+    assert rerun() == (names[1:], [5, 6, 7])
+    assert rerun() == (["token_ids"], [5, 6, 7])
+    table(spark, [(1, "new item")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet", "append")
+    assert rerun() == (["decontamination", "mixing", "token_ids"], [5, 6, 7])
+    table(spark, [(8, "late document")]).write.parquet(f"{folder}/documents.parquet", "append")
+    assert rerun() == (names, [5, 6, 7, 8])
+
+
 def test_an_empty_corpus(spark, tmp_path, small_batches):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
