@@ -4,6 +4,9 @@ Of the k-grams in each window of words, only the one with the least hash is kept
 keep the same one, so every shared window shows as a shared fingerprint, while neighbouring windows mostly agree and
 leave about two fingerprints in seven words. Each shared fingerprint is then extended to the windows around it, and
 these are compared word for word, so that a hash collision can never make a hit.
+
+Winnowing guarantees matches of one length. Items shorter than a window therefore take a second pass, in which all of
+them are fingerprinted by as many opening words as the shortest has, and each hit is extended to the item's length.
 """
 
 from __future__ import annotations
@@ -49,11 +52,11 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     return filter_by_key(documents, keys, "left_anti")
 
 
-def winnow(texts: DataFrame, window: int) -> DataFrame:
+def winnow(texts: DataFrame, window: int, following: int = 0) -> DataFrame:
     """``key, start, fingerprint, context`` for each fingerprint of the rows ``key, words``.
 
     ``start`` is the first window that keeps the fingerprint, the rightmost least hash winning, and ``context`` holds
-    the words of all windows that can keep it.
+    the words of all windows that can keep it, and ``following`` more.
     """
     gram = (window + 1) // 2
     grams = window - gram + 1
@@ -72,7 +75,7 @@ def winnow(texts: DataFrame, window: int) -> DataFrame:
         "key",
         "start",
         F.coalesce(least, F.lit(0)).alias("fingerprint"),
-        F.slice("words", start + 1, window + grams - 1).alias("context"),
+        F.slice("words", start + 1, window + grams - 1 + following).alias("context"),
     )
 
 
@@ -83,10 +86,12 @@ def _matches(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFra
     words = F.regexp_extract_all(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
     texts = documents.select(row_key().alias("key"), words.alias("words"))
     items = stored(benchmark.select(F.col("item_id").cast("string").alias("key"), words.alias("words")))
-    # Winnowing guarantees matches of one length, so each length of short items takes a pass of its own.
-    length = F.least(F.size("words"), F.lit(window))
-    lengths = sorted(size for (size,) in items.select(length).distinct().collect() if size) or [window]
-    hits = reduce(DataFrame.unionByName, (_occurrences(texts, items.where(length == n), n) for n in lengths))
+    length = F.size("words")
+    hits = _occurrences(texts, items.where(length >= window), window)
+    short_items = items.where(length.between(1, window - 1))
+    shortest, longest = short_items.agg(F.min(length), F.max(length)).first()
+    if shortest:
+        hits = hits.unionByName(_whole_occurrences(texts, short_items, shortest, longest))
     covered = F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1)))
     spans = let(F.sort_array(F.array_distinct("covered")), _runs)
     found = hits.groupBy("key").agg(covered.alias("covered"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
@@ -98,16 +103,24 @@ def _occurrences(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
     fingerprints = stored(item_prints.select("fingerprint").distinct())
     passages = stored(_extend(item_prints, window).select("passage", F.col("key").alias("item_id")).distinct())
     shared = winnow(texts, window).join(broadcast_if_small(fingerprints), "fingerprint", "left_semi")
-    hits = _extend(shared, window).join(broadcast_if_small(passages), "passage")
-    return hits.select("key", "start", (F.col("start") + window).alias("end"), "item_id")
+    return _extend(shared, window).join(broadcast_if_small(passages), "passage").drop("passage")
+
+
+def _whole_occurrences(texts: DataFrame, items: DataFrame, shortest: int, longest: int) -> DataFrame:
+    openings = items.select(F.size("words").alias("key"), F.slice("words", 1, shortest).alias("words"))
+    fingerprints = stored(winnow(openings, shortest).select("fingerprint", F.col("key").alias("length")).distinct())
+    passages = stored(items.select(F.concat_ws(" ", "words"), "key").toDF("passage", "item_id").distinct())
+    shared = winnow(texts, shortest, longest - shortest).join(broadcast_if_small(fingerprints), "fingerprint")
+    extended = _extend(shared.where(F.size("context") >= F.col("length")), F.col("length"))
+    return extended.join(broadcast_if_small(passages), "passage").drop("passage")
 
 
-def _extend(fingerprints: DataFrame, window: int) -> DataFrame:
-    """``key, start, passage`` for the windows in each fingerprint's context."""
+def _extend(fingerprints: DataFrame, window: Column | int) -> DataFrame:
+    """``key, start, end, passage`` for the windows in each fingerprint's context."""
     shift = F.col("shift")
     shifted = fingerprints.withColumn("shift", F.explode_outer(F.sequence(F.lit(0), F.size("context") - window)))
-    passage = F.concat_ws(" ", F.slice("context", shift + 1, window))
-    return shifted.select("key", (F.col("start") + shift).alias("start"), passage.alias("passage"))
+    start, passage = F.col("start") + shift, F.concat_ws(" ", F.slice("context", shift + 1, window))
+    return shifted.select("key", start.alias("start"), (start + window).alias("end"), passage.alias("passage"))
 
 
 def _runs(positions: Column) -> Column:

@@ -15,10 +15,13 @@ from tests.support import assert_meets_specification, assert_same_rows, plans_ru
 ITEMS = "item_id long, text string"
 
 
+def plain_rows(found):
+    return [(doc_id, words, list(map(tuple, spans)), ids) for doc_id, words, spans, ids in found.collect()]
+
+
 def assert_as_brute_force(spark, rows, items, window=10):
-    found = find_contamination(table(spark, rows), table(spark, items, ITEMS), window).collect()
-    plain = [(doc_id, words, list(map(tuple, spans)), ids) for doc_id, words, spans, ids in found]
-    assert_same_rows(plain, brute_force.contamination(rows, items, window))
+    found = find_contamination(table(spark, rows), table(spark, items, ITEMS), window)
+    assert_same_rows(plain_rows(found), brute_force.contamination(rows, items, window))
 
 
 def test_odd_rows_and_planted_passages(spark):
@@ -54,6 +57,20 @@ def test_empty_tables(spark, rows, items):
     assert_as_brute_force(spark, rows, items)
 
 
+@pytest.mark.parametrize("shortest", [1, 4])
+def test_short_items_of_all_lengths_share_one_pass_over_the_corpus(spark, tmp_path, shortest):
+    random = Random(shortest)
+    rows = [(n, " ".join(random.choices("abcdef", k=random.randrange(40)))) for n in range(200)]
+    quoted = (text.split() for _, text in rows if len(text) > 30)
+    parts = [part for size in range(shortest, 12) for part in (slice(size), slice(2, 2 + size), slice(-size, None))]
+    items = [(n, " ".join(words[part])) for n, (words, part) in enumerate(zip(quoted, parts))]
+    table(spark, rows).write.parquet(f"{tmp_path}/corpus")
+    with plans_run(spark) as plans:
+        found = find_contamination(spark.read.parquet(f"{tmp_path}/corpus"), table(spark, items, ITEMS))
+    assert sum(plan.count(f"{tmp_path}/corpus") for plan in plans) == 2
+    assert_same_rows(plain_rows(found), brute_force.contamination(rows, items))
+
+
 def test_the_report_on_the_samples_stays_in_the_jvm(spark, small_dir, sample_documents):
     items = stored_rows(small_dir, "benchmark", "item_id", "text")
     expected = [
