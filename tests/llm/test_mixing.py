@@ -97,6 +97,36 @@ def test_topics_follow_vocabulary_and_not_language(spark):
     assert len(found) == len({topic for _, topic in found}) == 2
 
 
+def among_many(spark, texts, rare):
+    """60,000 English documents that take turns at some texts, and a few rare rows."""
+    text = F.lit(texts)[F.col("id") % len(texts)]
+    common = spark.range(100, 60_100).select("id", text, F.lit("common"), F.lit("en"))
+    return spark.createDataFrame(rare, DOCUMENTS).union(common)
+
+
+def test_a_subject_with_one_document_among_many_gets_its_own_topic(spark):
+    random = Random(4)
+    documents = among_many(spark, [prose(random, 10)], [(n, prose(random, 10), f"rare {n}", "en") for n in range(5)])
+    found = documents.select("source", learn_topics(documents, topics=6)["topic"]).distinct().collect()
+    assert len(found) == len({topic for _, topic in found}) == 6
+
+
+def test_languages_with_one_document_among_many_are_allowed_for(spark):
+    random = Random(5)
+    rare = [(n, prose(random, 10), "rare", f"language {n}") for n in range(20)]
+    documents = among_many(spark, [prose(random, 10), prose(random, 10)], rare)
+    found = documents.select("source", learn_topics(documents)["topic"]).distinct().collect()
+    assert sorted(source for source, _ in found) == ["common", "common", "rare"]
+    assert len({topic for _, topic in found}) == 3
+
+
+def test_topics_do_not_depend_on_the_order_of_rows_or_on_their_tasks(spark, small_batches):
+    random = Random(6)
+    rows = [(n, prose(random, 60), "web", ["en", "fr", None][n % 3]) for n in range(500)]
+    documents, reordered = table(spark, rows, DOCUMENTS), table(spark, rows[::-1], DOCUMENTS).repartition(7)
+    assert_same_rows(*(documents.select("doc_id", learn_topics(corpus)["topic"]) for corpus in (documents, reordered)))
+
+
 def test_the_samples_are_flattened_by_the_stated_exponents(spark, large_dir):
     plan = source_mixture(spark, large_dir).collect()
     for trait, exponent in Mixture().targets.items():
