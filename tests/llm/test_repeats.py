@@ -3,6 +3,7 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -62,6 +63,21 @@ def test_a_passage_in_most_documents_is_sorted_in_parts_without_loss(spark, as_i
     assert len(passes) > 1
 
 
+def test_runs_that_are_dealt_again_keep_their_bytes_wherever_they_lie_in_a_batch():
+    texts = [f"run number {n:05}".encode() for n in range(3 * repeats._RUNS_PER_SORT)]
+    runs = [{"bucket": n, "part": 1, "text": text, "copies": 1, "places": [n]} for n, text in enumerate(texts)]
+    results = repeats._sort_buckets([pa.RecordBatch.from_pylist(runs)], depth=16)
+    assert [text for *_, again in results for text in again.to_pylist()] == texts
+
+
+def test_frequent_passages_are_removed_exactly_when_a_batch_holds_many_buckets(spark):
+    random = Random(3)
+    passages = [prose(random, 12) for _ in range(20)]
+    rows = list(enumerate(f"{prose(random, 9)} {passage} {prose(random, 9)}" for passage in passages * 60))
+    result = remove_repeats(table(spark, rows), 50, bucket_runs=16)
+    assert_same_rows(plain(result), brute_force.without_repeats(rows, 50))
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(table(spark, [])).collect() == []
 
