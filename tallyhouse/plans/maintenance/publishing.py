@@ -9,12 +9,28 @@ from tallyhouse.functions.money import book_total, from_cents
 from tallyhouse.operators.series import dated_on
 from tallyhouse.operators.skew import clustered
 from tallyhouse.periods import DateLike, month_end
-from tallyhouse.plans.accounts import PERIOD, read_accounts
+from tallyhouse.plans.accounts import PERIOD, PRODUCT_LEVELS, read_accounts
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import require_same_columns
 from tallyhouse.sources.sinks import read_stored, write_partitions
 from tallyhouse.sources.workspace import output_folder
 
+# What a snapshot row says about its product, and so repeats for every account that holds it.
+_PRODUCT_LABELS = (
+    "src_stm_cd",
+    "ac_tp_cd",
+    "prod_id",
+    "prod_cd",
+    "prod_nm",
+    "prod_tp",
+    "rsk_tp_prod_tp_cd",
+    "rsk_tp_prod_cd",
+    "rsk_tp_prod_nm",
+    "comc_fcy_prod_cd",
+    "comc_prod_nm",
+    *PRODUCT_LEVELS,
+)
+
 
 def publish_snapshots(accounts: DataFrame, folder: Folder) -> DataFrame:
     """Replace the periods that ``accounts`` holds, and return the whole table as any reader would find it.
@@ -22,7 +38,8 @@ def publish_snapshots(accounts: DataFrame, folder: Folder) -> DataFrame:
     A customer's rows of a period lie together in one file, and each file is in customer order, so a lookup skips
     most of it by its statistics. Only a customer too large for one task spans several files.
     """
-    write_partitions(clustered(accounts, PERIOD, "uen", "acct_id"), folder, [PERIOD])
+    labels = [name for name in _PRODUCT_LABELS if name in accounts.columns]
+    write_partitions(clustered(accounts, PERIOD, "uen", "acct_id", labels), folder, [PERIOD])
     if not any(name.startswith(f"{PERIOD}=") for name in folder.names()):
         return read_stored(folder, accounts.schema)
     published = accounts.sparkSession.read.parquet(folder.path)

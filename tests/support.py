@@ -114,6 +114,21 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
         yield plans
 
 
+def plan_metric(result: DataFrame, operator: str, metric: str) -> list[int]:
+    """Run the result, and return a metric of each operator of that name, from the last operator to the first."""
+
+    def below(node):
+        if node.nodeName() == operator:
+            yield node.metrics().apply(metric).value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    result.collect()
+    return list(below(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def largest_task_share(result: DataFrame) -> float:
     """The share of the rows that the fullest task of the last stage produces."""
     tasks = Counter(task for task, *_ in result.select(F.spark_partition_id(), "*").collect())

@@ -96,6 +96,16 @@ def test_a_month_of_published_snapshots_reads_only_its_partition(spark, accounts
     assert "= 2024-12-31" in scan_detail(balances, "PartitionFilters")
 
 
+def test_publishing_leaves_the_product_labels_out_of_its_one_shuffle_and_sort(spark, accounts, tmp_path):
+    with settings(spark, {"spark.sql.debug.maxToStringFields": 100}), plans_run(spark) as plans:
+        publish_snapshots(accounts, Folder(spark, tmp_path))
+    (shuffled,) = re.findall(r"- Exchange .*\n.*Project \[(.*)", plans[-1])
+    passed_on = re.findall(r"(\w+)#\d+L?,", re.sub("CASE WHEN .* END", "", shuffled))
+    assert "balance" in passed_on and not [name for name in passed_on if "prod" in name]
+    assert plans[-1].count("- Sort ") == 1
+    assert len(scans_of("account_universe", plans)) <= 3
+
+
 @pytest.mark.parametrize(("job", "shuffles"), [(normalized_product_lookup, 0), (all_currency_balances, 1)])
 def test_measured_lookups_are_broadcast_whatever_the_estimates_say(spark, small_dir, job, shuffles):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
