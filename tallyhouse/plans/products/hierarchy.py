Sort narrower rows for the product hierarchy totals

Symptom: product_hierarchy_totals spills to disk when a scan task reads many rows.
Evidence: To collect each holder's leaves, the scan stage sorts three copies of every row. Each copy carried all four level names, the name of its grouping and the amounts, and one also carried the levels twice more as arrays.
Fix: Give each copy only what its grouping needs, with its leaf named once as an escaped path that is turned back into levels after the holders are counted. It is still one scan and three shuffles, with the same results.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 681 -> 606 s, shuffle 1.34 -> 0.94 GB, spill 1.11 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 109 -> 107 MB; at 6 GB of input CPU 2553 -> 1999 s, shuffle 8.12 -> 5.60 GB, spill 8.87 -> 3.26 GB, read 1.37 -> 1.37 GB, longest task 48 -> 37 s, peak JVM execution memory of a task 180 -> 189 MB; with hot keys, at 1 GB of input CPU 648 -> 389 s, shuffle 1.34 -> 0.94 GB, spill 1.12 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 35 -> 17 s, peak JVM execution memory of a task 109 -> 107 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.lists import distinct_list, union_of
 from tallyhouse.functions.money import amounts, cents
+from tallyhouse.functions.paths import from_path, to_path
 from tallyhouse.plans.accounts import PERIOD, PRODUCT_LEVELS, read_accounts
 from tallyhouse.sources.sinks import overwrite_table
 
@@ -23,26 +24,36 @@ def hierarchy_totals(accounts: DataFrame) -> DataFrame:
     every row fifteen times. Here holders are counted by the set of leaves that they hold, and only these few
     counts are handed up the hierarchy, once to each node above the set. One scan serves all three groupings: by
     account, by customer and, for the balances, by leaf.
+
+    To collect the sets, a task sorts a copy of each of its rows for each grouping. So a copy holds only what its
+    grouping needs, and names its leaf once, as a path.
     """
-    leaf = F.array(*PRODUCT_LEVELS)
     measures = F.explode(F.lit([*_COUNTED, "balances"])).alias("measure")
-    groups = {**{name: F.col(key) for name, key in _COUNTED.items()}, "balances": leaf}
-    group_of = {name: F.when(F.col("measure") == name, group) for name, group in groups.items()}
-    balance = F.when(F.col("measure") == "balances", cents("balance"))
+    groups = {**_COUNTED, "balances": "leaf"}
+    group_of = {name: F.when(F.col("measure") == name, F.col(key)) for name, key in groups.items()}
+    is_summed = F.col("measure") == "balances"
+    values = {
+        "leaf": F.when(~is_summed, F.col("leaf")),
+        "cents": F.when(is_summed, cents("balance")),
+        "rate": F.when(is_summed, F.col("exg_rate_val")),
+    }
     held = (
-        accounts.select("*", measures)
-        .groupBy(PERIOD, *named(group_of))
+        accounts.withColumn("leaf", to_path(PRODUCT_LEVELS))
+        .select("*", measures)
+        .select(PERIOD, *named(group_of), *named(values))
+        .groupBy(*groups, PERIOD)
         .agg(
-            distinct_list(leaf).alias("leaves"),
-            F.sum(balance).cast("decimal(28,0)").alias("bal_cad"),
-            F.sum(balance * F.col("exg_rate_val")).alias("bal_usd"),
+            distinct_list(F.coalesce("leaf", "balances")).alias("leaves"),
+            F.sum("cents").cast("decimal(28,0)").alias("bal_cad"),
+            F.sum(F.col("cents") * F.col("rate")).alias("bal_usd"),
         )
     )
+    leaves = F.transform("leaves", lambda path: from_path(path, len(PRODUCT_LEVELS)))
     sums = [F.sum(name).alias(name) for name in ("bal_cad", "bal_usd")]
     totals = (
         held.groupBy(PERIOD, "leaves")
         .agg(*(F.count(name).alias(name) for name in _COUNTED), *sums)
-        .withColumn("node", F.explode(union_of(F.transform("leaves", _nodes_down_to))))
+        .withColumn("node", F.explode(union_of(F.transform(leaves, _nodes_down_to))))
         .groupBy(PERIOD, "node")
         .agg(*(F.sum(name).alias(name) for name in _COUNTED), *sums)
     )
