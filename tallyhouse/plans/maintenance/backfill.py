Partition the backfill by customer once for all steps

Symptom: rollup_backfill shuffled 139 MB to read 68 MB of snapshots.
Evidence: The stored customer months were not partitioned by customer, so each of the four quarterly steps shuffled fifteen months of them again, about 20 MB a time.
Fix: Partition the monthly sums by customer before storing them and keep that partitioning, so that each step's windows run in place. Sums still come first, so a large customer is one row a month, and steps are written and resumed as before.
Effect: at 1 GB of input CPU 606 -> 404 s, shuffle 1.47 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 151 -> 75 MB; at 6 GB of input CPU 2051 -> 1195 s, shuffle 9.46 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.11 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 470 -> 201 MB; with hot keys, at 1 GB of input CPU 584 -> 420 s, shuffle 1.47 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 151 -> 75 MB.

@@ -20,7 +20,7 @@ from tallyhouse.plans.accounts import BALANCES, PERIOD
 from tallyhouse.plans.balances.summaries import read_customer_months
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.partitioned import PartitionedTable
-from tallyhouse.sources.workspace import materialize, output_folder
+from tallyhouse.sources.workspace import materialize_by, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -86,8 +86,9 @@ def backfill(
     """Write the unfinished as-of months from ``first`` through ``last``, and return that range of the history.
 
     Months are written in time order, ``months_per_step`` at a time, and marked when finished. The customer months
-    are summed once for all steps, but every step reads the year before it again, so small steps lose less in a stop
-    and large steps read less in all. With ``redo``, finished months in the range are replaced too.
+    are summed and partitioned by customer once for all steps, but every step reads the year before it again, so small
+    steps lose less in a stop and large steps read less in all. With ``redo``, finished months in the range are
+    replaced too.
     """
     months = month_ends(first, last)
     if not months or months_per_step < 1:
@@ -96,7 +97,7 @@ def backfill(
     marks = {month: f"{history.partition_name(month)}/{_FINISHED}" for month in months}
     pending = [month for month in months if redo or not folder.contains(marks[month])]
     if len(pending) > months_per_step:
-        monthly = materialize(dated_between(monthly, PERIOD, month_end(pending[0], -12), pending[-1]))
+        monthly = materialize_by(dated_between(monthly, PERIOD, month_end(pending[0], -12), pending[-1]), "uen")
     for start in range(0, len(pending), months_per_step):
         step = pending[start : start + months_per_step]
         history.replace(step, rollup_history(monthly, step))

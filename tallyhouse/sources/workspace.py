@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.functions.columns import named
-from tallyhouse.session import is_single_machine
+from tallyhouse.session import changed_settings, is_single_machine
 from tallyhouse.sources.files import Folder, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -43,6 +43,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_by(rows: DataFrame, key: str) -> DataFrame:
+    """``materialize`` the rows partitioned by a key, so that later windows over the key need no shuffle.
+
+    A key's rows all go to one task, so they must be few, such as one per month.
+    """
+    # The checkpoint of an adaptive plan forgets how its rows are partitioned.
+    with changed_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(rows.repartition(key))
+
+
 def materialize_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize`` the rows, and compute some aggregates over them in the same Spark job."""
     observation = Observation()

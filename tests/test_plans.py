@@ -67,6 +67,13 @@ def test_jobs_in_several_steps_read_their_source_few_times(spark, small_dir, as_
     assert 0 < len(scans_of(table, plans)) <= most
 
 
+@pytest.mark.parametrize("months_per_step", [3, 6, 12])
+def test_a_backfill_shuffles_by_customer_once_for_all_its_steps(spark, small_dir, months_per_step):
+    with plans_run(spark) as plans:
+        rollup_backfill(spark, small_dir, months_per_step=months_per_step)
+    assert len(re.findall(r"Exchange hashpartitioning\(uen#\d+, \d+\)", "".join(plans))) == 1
+
+
 def test_a_close_reads_the_history_of_the_snapshots_once(spark, small_dir):
     with plans_run(spark) as plans:
         month_end_close(spark, small_dir)

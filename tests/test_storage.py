@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import JOBS
 from tallyhouse.plans.accounts import PERIOD, read_accounts
+from tallyhouse.plans.balances.summaries import customer_months
 from tallyhouse.plans.maintenance import backfill, close
 from tallyhouse.plans.maintenance.feed import account_feed_ingest, load_feed
 from tallyhouse.plans.maintenance.publishing import publish_period_partitions
@@ -64,6 +65,13 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(session("yarn", None))
 
 
+def test_storing_rows_by_key_leaves_the_session_adaptive_even_if_it_fails(spark):
+    assert_same_rows(workspace.materialize_by(spark.range(5), "id"), spark.range(5))
+    with pytest.raises(PySparkException):
+        workspace.materialize_by(spark.range(5).selectExpr("if(id < 4, id, raise_error('lost')) AS id"), "id")
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 class TestPartitionedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
@@ -196,6 +204,22 @@ class TestBackfill:
         after = backfill.rollup_backfill(spark, awkward_dir, **quarter)
         assert_same_rows(after, [row for row in before if row[PERIOD].month != 2])
 
+    def test_null_keys_repeats_and_gaps_give_the_same_history_in_steps_as_in_one_go(self, spark, tmp_path):
+        accounts = spark.createDataFrame(
+            [
+                *[("a", date(2023, 1, 31), "deposits", "Savings", 10.0, 0.75)] * 2,
+                ("a", date(2024, 4, 30), "loans", None, 5.0, None),
+                ("a ", date(2024, 12, 31), "deposits", "", -1.0, 0.5),
+                ("", date(2023, 2, 28), None, None, None, None),
+                (None, date(2024, 4, 30), "deposits", "Savings", 7.0, 0.75),
+            ],
+            f"uen string, {PERIOD} date, lvl1_prod_dsc string, prod_nm string, balance double, exg_rate_val double",
+        )
+        year = (customer_months(accounts), "2024-01-31", "2024-12-31")
+        in_steps = backfill.backfill(*year, Folder(spark, tmp_path / "steps"))
+        assert_same_rows(in_steps, backfill.backfill(*year, Folder(spark, tmp_path / "once"), months_per_step=12))
+        assert dict(in_steps.groupBy("uen").count().collect()) == {"a": 10, "a ": 1, "": 2}
+
 
 class TestClose:
     def test_a_stopped_close_runs_only_the_unfinished_job(self, spark, awkward_dir, tmp_path, monkeypatch):
